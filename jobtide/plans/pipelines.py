@@ -164,11 +164,13 @@ def run_jobs_etl(spark: SparkSession, wh: Warehouse, log: RunLog, postings: Data
     return logged_run(log, JOBS_ETL, config, body)
 
 
+# Reports rebuilt from the replicas, computed as the replica-based reports
+# have always computed them (squared city counts, text-compared buckets).
 REPLICA_REPORTS = {
-    "city_with_most_jobs": lambda rj, rp: reports.city_with_most_jobs_legacy(rj, rp),
+    "city_with_most_jobs_legacy": lambda rj, rp: reports.city_with_most_jobs_legacy(rj, rp),
     "common_employment_type": lambda rj, rp: reports.common_employment_type(rj),
     "job_location_type": lambda rj, rp: reports.job_location_type(rj),
-    "job_yearly_comparison": lambda rj, rp: reports.job_yearly_comparison_legacy(rj),
+    "job_yearly_comparison_legacy": lambda rj, rp: reports.job_yearly_comparison_legacy(rj),
 }
 
 

@@ -1,9 +1,309 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Reference SQL (DuckDB dialect) stating what jobs return.
 
 Each text reads the landed tables as views under their own names
 (``postings``, ``gazetteer``, ``city_population``, ``feed_pages``,
-``run_log``) and restates a job's result independently of the Spark plan,
-so tests can compare the two.
+``run_log``) and restates a job's result directly from its definition,
+written independently of the Spark plans (plain windows and joins where the
+Spark job avoids them for scale), so tests can compare the two.
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# Shared definitions: parsed gazetteer, cleaned jobs and cleaned population.
+_SETTLEMENT = "'(?i)(city|town|village|municipality)'"
+_STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+_DATE = ("CASE WHEN regexp_full_match({x}, "
+         "'(\\d{{4}}-\\d{{2}}-\\d{{2}})([T ](\\d{{2}}:\\d{{2}}:\\d{{2}})(Z|[+-]\\d{{2}}:\\d{{2}})?)?') "
+         "THEN TRY_CAST(regexp_extract({x}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) || ' ' || "
+         "coalesce(nullif(regexp_extract({x}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ](\\d{{2}}:\\d{{2}}:\\d{{2}})', 1), ''), "
+         "'00:00:00') AS TIMESTAMP) END")
+_LK = "trim(lower({x}), ' \t\n\r')"
+_TRIAGE = ("CASE WHEN {x} IS NULL OR upper({x}) IN ('NA', 'NONE') THEN 'missing' "
+           "WHEN contains(lower({x}), 'remote') THEN 'remote' ELSE 'lookup' END")
+
+BASE = f"""
+WITH gparts AS (
+  SELECT query, address,
+         list_transform(string_split(address, ','), lambda p: {_STRIP.format(x='p')}) AS parts
+  FROM gazetteer
+), gaz AS (
+  SELECT query, address,
+    CASE WHEN len(parts) > 2 AND regexp_matches(parts[-3], {_SETTLEMENT}) THEN parts[-3]
+         WHEN len(parts) > 2 AND regexp_matches(parts[-2], {_SETTLEMENT}) THEN parts[-2]
+         ELSE parts[1] END AS city,
+    parts[-1] AS country
+  FROM gparts
+), keyed AS (
+  SELECT *, lower(role) AS job_title FROM postings WHERE role IS NOT NULL
+), latest AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY id, job_title
+                             ORDER BY fetched_at DESC, fetch_id DESC, page DESC) = 1
+), triaged AS (
+  SELECT *, {_TRIAGE.format(x='location')} AS triage FROM latest
+), clean_jobs AS (
+  SELECT t.id AS job_id, t.job_title, lower(t.company_name) AS company_name,
+         lower(t.company_num_employees) AS company_num_employees,
+         lower(t.employment_type) AS employment_type, lower(t.location) AS job_location,
+         t.remote, t.logo, t.url, lower(t.text) AS job_description,
+         {_DATE.format(x='t.date_posted')} AS date_posted,
+         list_transform(t.keywords, lambda k: lower(k)) AS keywords, lower(t.source) AS source,
+         lower(g.city) AS resolved_city, lower(g.country) AS resolved_country,
+         CASE WHEN t.triage <> 'lookup' THEN t.triage
+              WHEN g.query IS NOT NULL THEN 'resolved' ELSE 'unknown' END AS location_status
+  FROM triaged t
+  LEFT JOIN gaz g ON t.triage = 'lookup' AND g.query = {_LK.format(x='t.location')}
+), clean_population AS (
+  SELECT c.population, c.pop2024, c.pop2023, lower(c.city) AS city,
+         lower(c.country) AS country, c.growthRate AS growthrate, lower(c.type) AS type,
+         c.rank, lower(c.city || ', ' || c.country) AS location,
+         lower(g.city) AS resolved_city, lower(g.country) AS resolved_country
+  FROM city_population c
+  JOIN gaz g ON g.query = {_LK.format(x="(c.city || ', ' || c.country)")}
+), serving_jobs AS (
+  SELECT date_posted, job_id, remote, resolved_city AS city, resolved_country AS country,
+         company_name, employment_type, job_title, job_description, job_location, keywords
+  FROM clean_jobs
+), serving_population AS (
+  SELECT population, pop2024, pop2023, resolved_city AS city, resolved_country AS country,
+         growthrate, type, rank
+  FROM clean_population
+), replica_jobs AS (
+  SELECT date_posted, job_id, remote, company_name, employment_type, job_title,
+         job_description, resolved_city AS job_location, keywords
+  FROM clean_jobs
+), replica_population AS (
+  SELECT population, pop2024, pop2023, resolved_city AS city, country, growthrate, type, rank
+  FROM clean_population
+), largest AS (
+  SELECT resolved_city, resolved_country, rank, population FROM clean_population
+  QUALIFY row_number() OVER (PARTITION BY resolved_city, resolved_country
+                             ORDER BY population DESC, rank) = 1
+), yearly AS (
+  SELECT *, CASE
+      WHEN year(date_posted) * 12 + month(date_posted) BETWEEN 2023 * 12 + 6 AND 2024 * 12 + 6
+        THEN 'current_year'
+      WHEN year(date_posted) * 12 + month(date_posted) BETWEEN 2022 * 12 + 6 AND 2023 * 12 + 6
+        THEN 'last_year' END AS yr,
+    concat_ws('', CAST(year(date_posted) AS VARCHAR), '-', CAST(month(date_posted) AS VARCHAR))
+      AS job_year_month
+  FROM clean_jobs
+), yearly_legacy AS (
+  SELECT *, CASE WHEN job_year_month >= '2023-6' AND job_year_month <= '2024-6' THEN 'current_year'
+                 WHEN job_year_month >= '2022-6' AND job_year_month <= '2023-6' THEN 'last_year'
+                 ELSE 'null' END AS bucket
+  FROM yearly
+)
+"""
+
+_QUERIES = {
+    "clean_jobs": "SELECT * FROM clean_jobs",
+    "clean_population": "SELECT * FROM clean_population",
+    "serving_jobs": "SELECT * FROM serving_jobs",
+    "serving_population": "SELECT * FROM serving_population",
+    "replica_jobs": "SELECT * FROM replica_jobs",
+    "replica_population": "SELECT * FROM replica_population",
+    "largest_per_city": "SELECT * FROM largest",
+    "jobs_per_location": """
+        SELECT p.population, p.pop2024, p.pop2023, p.city, p.country, p.growthrate, p.type,
+               p.rank, count(*) AS num_of_jobs
+        FROM serving_jobs j JOIN serving_population p ON j.city = p.city AND j.country = p.country
+        GROUP BY ALL""",
+    "join_city_country": """
+        SELECT j.job_id, j.job_title, p.city, p.country, p.rank, p.population
+        FROM serving_jobs j JOIN serving_population p ON j.city = p.city AND j.country = p.country""",
+    "join_city": """
+        SELECT j.job_id, j.job_title, p.city, p.country, p.rank, p.population
+        FROM replica_jobs j JOIN replica_population p ON j.job_location = p.city""",
+    "city_with_most_jobs": """
+        SELECT p.city, p.rank, count(*) AS num_of_job
+        FROM serving_jobs j JOIN serving_population p ON j.city = p.city AND j.country = p.country
+        WHERE p.rank <= 10 GROUP BY p.city, p.rank""",
+    "self_join_city": """
+        WITH m AS (SELECT j.job_id, p.city, p.rank FROM replica_jobs j
+                   JOIN replica_population p ON j.job_location = p.city)
+        SELECT a.city, a.rank, count(*) AS num_of_job
+        FROM m a JOIN m b ON a.city = b.city GROUP BY a.city, a.rank""",
+    "city_with_most_jobs_legacy": """
+        WITH m AS (SELECT j.job_id, p.city, p.rank FROM replica_jobs j
+                   JOIN replica_population p ON j.job_location = p.city)
+        SELECT a.city, a.rank, count(*) AS num_of_job
+        FROM m a JOIN m b ON a.city = b.city WHERE a.rank <= 10 GROUP BY a.city, a.rank""",
+    "city_job_counts": """
+        SELECT j.city, j.country, count(*) AS num_of_job FROM serving_jobs j
+        WHERE EXISTS (SELECT 1 FROM serving_population p
+                      WHERE p.city = j.city AND p.country = j.country)
+        GROUP BY j.city, j.country""",
+    "city_job_counts_legacy": """
+        WITH m AS (SELECT j.job_id, p.city, p.rank FROM replica_jobs j
+                   JOIN replica_population p ON j.job_location = p.city)
+        SELECT a.city, count(*) AS num_of_job FROM m a JOIN m b ON a.city = b.city
+        GROUP BY a.city""",
+    "common_employment_type":
+        "SELECT employment_type, count(*) AS num_of_job FROM clean_jobs GROUP BY 1",
+    "job_location_type": """
+        SELECT CASE WHEN remote THEN 'remote work' WHEN NOT remote THEN 'office work' END
+               AS work_location, count(*) AS num_of_job FROM clean_jobs GROUP BY 1""",
+    "job_yearly_comparison": """
+        SELECT year(date_posted) AS job_post_year, month(date_posted) AS job_post_month, yr,
+               count(*) OVER (PARTITION BY yr) AS num_of_yearly_job FROM yearly""",
+    "job_yearly_comparison_legacy": """
+        SELECT year(date_posted) AS job_post_year, month(date_posted) AS yr,
+               count(*) OVER (PARTITION BY bucket) AS num_of_yearly_job FROM yearly_legacy""",
+    "label_year_bucket": "SELECT job_id, job_title, date_posted, yr FROM yearly",
+    "label_year_bucket_legacy":
+        "SELECT job_id, job_title, job_year_month, bucket AS yr FROM yearly_legacy",
+    "partition_count": """
+        SELECT job_id, job_title, yr, count(*) OVER (PARTITION BY yr) AS bucket_total
+        FROM yearly""",
+    "label_work_mode": """
+        SELECT job_id, job_title,
+               CASE WHEN remote THEN 'remote work' WHEN NOT remote THEN 'office work' END
+               AS work_location FROM clean_jobs""",
+    "date_parts": """
+        SELECT job_id, job_title, year(date_posted) AS job_post_year,
+               month(date_posted) AS job_post_month FROM clean_jobs""",
+    "concat_keys": "SELECT job_id, job_title, job_year_month FROM yearly",
+    "running_count": """
+        SELECT employment_type, date_posted, job_id, job_title,
+               count(*) OVER (PARTITION BY employment_type
+                              ORDER BY date_posted ASC NULLS LAST, job_id, job_title
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
+        FROM clean_jobs""",
+    "remote_trend": """
+        WITH m AS (
+          SELECT year(date_posted) AS year, month(date_posted) AS month, count(*) AS total,
+                 count(*) FILTER (WHERE remote) AS remote
+          FROM clean_jobs WHERE date_posted IS NOT NULL GROUP BY 1, 2)
+        SELECT year, month, total, remote, remote / total AS share,
+               remote / total - lag(remote / total) OVER (ORDER BY year, month) AS change
+        FROM m""",
+    "common_roles": """
+        SELECT job_title, count(*) AS num_of_job FROM clean_jobs GROUP BY 1
+        ORDER BY num_of_job DESC, job_title LIMIT 10""",
+    "top_cities_population": """
+        WITH c AS (SELECT resolved_city, resolved_country, count(*) AS num_of_job
+                   FROM clean_jobs WHERE location_status = 'resolved' GROUP BY 1, 2
+                   ORDER BY num_of_job DESC, resolved_city, resolved_country LIMIT 10)
+        SELECT c.resolved_city AS city, c.resolved_country AS country, c.num_of_job,
+               l.population
+        FROM c LEFT JOIN largest l USING (resolved_city, resolved_country)""",
+    "jobs_per_capita": """
+        WITH c AS (SELECT resolved_city, resolved_country, count(*) AS num_of_job
+                   FROM clean_jobs WHERE location_status = 'resolved' GROUP BY 1, 2)
+        SELECT c.resolved_city AS city, c.resolved_country AS country, c.num_of_job,
+               l.population, c.num_of_job * 1000000.0 / l.population AS jobs_per_million
+        FROM c JOIN largest l USING (resolved_city, resolved_country)""",
+    "group_count": """
+        SELECT resolved_city, resolved_country, count(*) AS num_rows, count(job_id) AS num_ids
+        FROM clean_jobs GROUP BY 1, 2""",
+    "group_max": """
+        SELECT employment_type, max(date_posted) AS max_date_posted FROM clean_jobs GROUP BY 1""",
+    "filter_has_location": """
+        SELECT job_id, job_title, job_location FROM clean_jobs
+        WHERE job_location IS NOT NULL AND job_location <> 'none'""",
+    "filter_resolved": """
+        SELECT job_id, job_title, location_status, resolved_city, resolved_country
+        FROM clean_jobs WHERE location_status <> 'unknown'""",
+    "filter_onsite": """
+        SELECT id, fetch_id, location FROM postings
+        WHERE remote = false AND location IS NOT NULL AND NOT contains(lower(location), 'remote')""",
+    "top_by_stored_rank":
+        "SELECT rank, city, country, population FROM serving_population WHERE rank <= 10",
+    "triage_location": f"""
+        SELECT DISTINCT location, {_TRIAGE.format(x='location')} AS location_status
+        FROM postings""",
+    "gazetteer_lookup": f"""
+        SELECT d.location, g.address FROM (SELECT DISTINCT location FROM postings
+            WHERE location IS NOT NULL AND {_TRIAGE.format(x='location')} = 'lookup') d
+        LEFT JOIN gaz g ON g.query = {_LK.format(x='d.location')}""",
+    "parse_address": "SELECT query, city, country FROM gaz",
+    "string_tests": f"""
+        SELECT query, CAST(len(string_split(address, ',')) AS INTEGER) AS n_parts,
+               parts[1] AS first_part, parts[-1] AS last_part,
+               list_bool_or(list_transform(parts, lambda p: regexp_matches(p, {_SETTLEMENT})))
+                 AS has_keyword
+        FROM gparts""",
+    "location_map": f"""
+        SELECT d.job_location,
+               CASE WHEN {_TRIAGE.format(x='d.job_location')} <> 'lookup'
+                      THEN {_TRIAGE.format(x='d.job_location')}
+                    WHEN g.query IS NOT NULL THEN 'resolved' ELSE 'unknown' END AS location_status,
+               CASE WHEN {_TRIAGE.format(x='d.job_location')} = 'lookup' THEN lower(g.city) END
+                 AS resolved_city,
+               CASE WHEN {_TRIAGE.format(x='d.job_location')} = 'lookup' THEN lower(g.country) END
+                 AS resolved_country
+        FROM (SELECT DISTINCT lower(location) AS job_location FROM postings
+              WHERE location IS NOT NULL) d
+        LEFT JOIN gaz g ON g.query = {_LK.format(x='d.job_location')}""",
+    "unresolved_locations": f"""
+        SELECT 'posting' AS origin, {_LK.format(x='location')} AS location, count(*) AS num_rows
+        FROM postings WHERE {_TRIAGE.format(x='location')} = 'lookup'
+          AND {_LK.format(x='location')} NOT IN (SELECT query FROM gaz)
+        GROUP BY 2
+        UNION ALL
+        SELECT 'population', {_LK.format(x="(city || ', ' || country)")}, count(*)
+        FROM city_population
+        WHERE {_LK.format(x="(city || ', ' || country)")} NOT IN (SELECT query FROM gaz)
+        GROUP BY 2""",
+    "parse_timestamp": f"""
+        SELECT DISTINCT date_posted, {_DATE.format(x='date_posted')} AS parsed FROM postings""",
+    "dedupe_by_key": """
+        SELECT id, fetch_id, page, fetched_at, role, location FROM postings
+        QUALIFY row_number() OVER (PARTITION BY id
+                                   ORDER BY fetched_at DESC, fetch_id DESC, page DESC) = 1""",
+    "high_water_mark": "SELECT max(fetched_at) AS max_fetched_at FROM postings",
+    "next_run_id": """
+        SELECT n.pipeline_name, coalesce(max(r.run_id), 0) + 1 AS next_run_id
+        FROM (VALUES ('jobs_etl'), ('jobs_replicate'), ('population_prep'), ('backfill'))
+             n(pipeline_name)
+        LEFT JOIN run_log r USING (pipeline_name) GROUP BY 1""",
+    "run_history": """
+        SELECT pipeline_name, run_id,
+               min(timestamp) FILTER (WHERE status = 'start') AS started_at,
+               max(timestamp) FILTER (WHERE status IN ('success', 'fail')) AS ended_at,
+               coalesce(arg_max(status, (timestamp, status = 'fail'))
+                          FILTER (WHERE status IN ('success', 'fail')), 'running')
+                 AS final_status,
+               count(*) FILTER (WHERE status = 'start') AS num_starts
+        FROM run_log GROUP BY 1, 2""",
+    "join_location_map": f"""
+        SELECT p.id, p.fetch_id, p.location,
+               CASE WHEN p.location IS NULL THEN NULL
+                    WHEN {_TRIAGE.format(x='p.location')} <> 'lookup'
+                      THEN {_TRIAGE.format(x='p.location')}
+                    WHEN g.query IS NOT NULL THEN 'resolved' ELSE 'unknown' END AS location_status,
+               lower(g.city) AS resolved_city, lower(g.country) AS resolved_country
+        FROM postings p LEFT JOIN gaz g
+          ON {_TRIAGE.format(x='p.location')} = 'lookup' AND g.query = {_LK.format(x='p.location')}""",
+    "validate_postings": f"""
+        SELECT DISTINCT * FROM (SELECT id, fetch_id, page, CASE
+            WHEN role IS NULL OR regexp_full_match(role, '\\s*') THEN 'no_role'
+            WHEN date_posted IS NULL OR date_posted = '' THEN 'no_date'
+            WHEN {_DATE.format(x='date_posted')} IS NULL THEN 'bad_date'
+            WHEN url IS NULL THEN 'no_url' END AS reason
+        FROM postings) WHERE reason IS NOT NULL""",
+    "flatten_results": """
+        SELECT page_id, CAST(u.pos AS INTEGER) AS position, next IS NOT NULL AS has_more,
+               u.r.id, u.r.role, u.r.company_name, u.r.company_num_employees,
+               u.r.employment_type, u.r.location, u.r.remote, u.r.logo, u.r.url, u.r.text,
+               u.r.date_posted, u.r.keywords, u.r.source
+        FROM feed_pages, LATERAL (SELECT unnest(results) AS r,
+                                         generate_subscripts(results, 1) AS pos) u
+        WHERE results IS NOT NULL""",
+    "approx_top_locations": """
+        SELECT location, count(*) AS est_count FROM postings WHERE location IS NOT NULL
+        GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM postings)""",
+}
+
+
+
+def _with_base(body: str) -> str:
+    """Prefix the shared definitions; a body's own WITH list continues them."""
+    text = body.strip()
+    if text.upper().startswith("WITH "):
+        return BASE + ", " + text[5:]
+    return BASE + text
+
+
+REFERENCE_SQL: dict[str, str] = {name: _with_base(body) for name, body in _QUERIES.items()}
