@@ -96,14 +96,17 @@ def upsert_frame(target: DataFrame, batch: DataFrame, key: list[str],
     newer, so a late delivery never overwrites a later one; merging is then
     order-independent and replaying a batch changes nothing.
     """
-    batch = batch.select(*target.columns)
+    columns = target.columns
     if keep_newer:
         if not order:
             raise ValueError("keep_newer needs order columns")
-        return latest_per_key(target.unionByName(batch), key, order)
+        merged = latest_per_key(target.unionByName(batch.select(*columns)), key, order)
+        return merged.select(*columns)
     if order:
         batch = latest_per_key(batch, key, order)
-    return target.join(batch.select(*key), key, "left_anti").unionByName(batch)
+    batch = batch.select(*columns)
+    kept = target.join(batch.select(*key), key, "left_anti").select(*columns)
+    return kept.unionByName(batch)
 
 
 def load_upsert(wh: Warehouse, name: str, batch: DataFrame, key: list[str],

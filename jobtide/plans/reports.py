@@ -248,33 +248,34 @@ def join_city_country(s_jobs: DataFrame, s_pop: DataFrame) -> DataFrame:
             .select("job_id", "job_title", "city", "country", "rank", "population"))
 
 
-def self_join_city(r_jobs: DataFrame, r_pop: DataFrame) -> DataFrame:
+def self_join_city(r_jobs: DataFrame, r_pop: DataFrame, max_rank: int | None = None) -> DataFrame:
     """Row count of the city match joined to itself on city, per city and rank.
 
     With ``n`` jobs and ``m`` population rows named ``c``, the match has
     ``n`` rows for each rank of ``c`` and ``n*m`` rows for ``c``, so each
     (city, rank) yields ``n * n * m``. It is computed from the counts; the
-    quadratic join is never built.
+    quadratic join is never built. ``max_rank`` keeps only ranks up to it.
     """
     n, m = _city_name_counts(r_jobs, r_pop)
-    ranks = r_pop.where(F.col("city").isNotNull()).select("city", "rank")
-    return (ranks.join(m, "city").join(n, "city")
+    ranks = r_pop.where(F.col("city").isNotNull())
+    if max_rank is not None:
+        ranks = ranks.where(F.col("rank") <= max_rank)
+    listed = sized_broadcast(ranks.select("city", "rank").join(m, "city"))
+    return (n.join(listed, "city")
             .select("city", "rank",
                     (F.col("n") * F.col("n") * F.col("m")).cast("bigint").alias("num_of_job")))
 
 
 def city_with_most_jobs_legacy(r_jobs: DataFrame, r_pop: DataFrame, n_top: int = 10) -> DataFrame:
     """The city report as its many-to-many self-join counts it: ``n*n*m`` per top rank."""
-    per_rank = self_join_city(r_jobs, r_pop)
-    top = r_pop.where(F.col("rank") <= n_top).select("rank")
-    return (per_rank.join(top, "rank", "left_semi").select("city", "rank", "num_of_job")
+    return (self_join_city(r_jobs, r_pop, max_rank=n_top)
             .orderBy(F.col("num_of_job").desc_nulls_first(), "rank"))
 
 
 def city_job_counts_legacy(r_jobs: DataFrame, r_pop: DataFrame) -> DataFrame:
     """The older city report's squared counts: ``(n*m)^2`` per city name."""
     n, m = _city_name_counts(r_jobs, r_pop)
-    return (m.join(n, "city")
+    return (n.join(sized_broadcast(m), "city")
             .select("city", ((F.col("n") * F.col("m")) * (F.col("n") * F.col("m")))
                     .cast("bigint").alias("num_of_job"))
             .orderBy(F.col("num_of_job").desc_nulls_first(), "city"))
