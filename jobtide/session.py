@@ -72,6 +72,23 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+_checked_sizes: dict[tuple, int] = {}
+
+
+def bounded_rows(df: DataFrame, max_rows: int) -> int:
+    """Row count of ``df``, counting at most ``max_rows + 1`` rows.
+
+    The result is remembered for the session under the plan's semantic hash
+    and the exact input files, so a dimension read by many jobs is checked
+    once, and a rewritten input (new files) is checked again.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
+           tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked_sizes:
+        _checked_sizes[key] = df.limit(max_rows + 1).count()
+    return _checked_sizes[key]
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
@@ -80,6 +97,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     planner shuffles both sides (adaptive execution may still broadcast it
     once runtime sizes are known).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if bounded_rows(df, max_rows) <= max_rows:
         return F.broadcast(df)
     return df
