@@ -37,19 +37,18 @@ def address_parts(address: str | Column) -> Column:
     return F.transform(F.split(col_of(address), ","), strip_ws)
 
 
-def address_country(address: str | Column) -> Column:
-    """Country of an address: its last part."""
-    return F.element_at(address_parts(address), -1)
+def country_from_parts(parts: Column) -> Column:
+    """Country of an address given its parts: the last part."""
+    return F.element_at(parts, -1)
 
 
-def address_city(address: str | Column) -> Column:
-    """City of an address.
+def city_from_parts(parts: Column) -> Column:
+    """City of an address given its parts.
 
     The first part, unless the address has more than two parts: then the
     third-last part if it names a settlement, else the second-last part if
     that does. A one-part address is its own city.
     """
-    parts = address_parts(address)
     n = F.size(parts)
     third_last = F.try_element_at(parts, F.lit(-3))
     second_last = F.try_element_at(parts, F.lit(-2))
@@ -58,5 +57,15 @@ def address_city(address: str | Column) -> Column:
             .otherwise(F.element_at(parts, 1)))
 
 
+def address_country(address: str | Column) -> Column:
+    """Country of an address: its last part."""
+    return country_from_parts(address_parts(address))
+
+
+def address_city(address: str | Column) -> Column:
+    """City of an address (see :func:`city_from_parts`)."""
+    return city_from_parts(address_parts(address))
+
+
 def has_settlement_word(part: Column) -> Column:
     return part.rlike(SETTLEMENT_PATTERN)

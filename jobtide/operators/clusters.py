@@ -9,9 +9,10 @@ belongs to (at most two), and labels spread by alternating minimum
 aggregations: each group takes the least label of its members, each id the
 least label of its groups. Both steps are grouped aggregations with
 map-side partial aggregation, so a group holding a third of all ids costs
-no more than any other. Iteration stops when no label changes; lineage is
-cut with a reliable checkpoint each round so a lost executor recomputes at
-most one round.
+no more than any other. The edge list is checkpointed once, so rounds never
+rescan the postings. Iteration stops when no label changes; lineage is cut
+with a reliable checkpoint each round so a lost executor recomputes at most
+one round.
 """
 
 from __future__ import annotations
@@ -49,6 +50,7 @@ def link_groups(latest: DataFrame) -> DataFrame:
 def connected_labels(ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Least id of each id's component, by min-label propagation over groups."""
     checkpoint_root(ids.sparkSession)
+    edges = edges.checkpoint(eager=True)
     labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         group_min = (edges.join(labels, "id").groupBy("grp")

@@ -1,50 +1,27 @@
 """Loading into keyed tables: insert, overwrite, upsert, replicate, create-as.
 
-Each load checks its batch with one distributed aggregate (null keys,
-repeated keys, conflicts) before anything is written, then commits a new
-snapshot through :class:`jobtide.sources.warehouse.Warehouse`. An upsert is
+Each load writes the table's next snapshot through
+:class:`jobtide.sources.warehouse.Warehouse`, which reads back the written
+key columns and makes the snapshot visible only if every key is present and
+unique, so a null, repeated or conflicting key fails the load without
+changing the table, and the batch plan is computed only once. An upsert is
 an anti-join of the current snapshot against the batch keys plus the batch:
 one shuffle on the key, and the previous snapshot stays readable throughout.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.cleaning import conform_schema, latest_per_key
-from jobtide.sources.warehouse import Warehouse, key_of, with_key
-
-
-class LoadKeyError(ValueError):
-    """Base class of key violations found before a load writes anything."""
-
-
-class NullKeyError(LoadKeyError):
-    pass
-
-
-class DuplicateKeyError(LoadKeyError):
-    pass
-
-
-class KeyConflictError(LoadKeyError):
-    pass
-
-
-def key_problems(batch: DataFrame, key: list[str]) -> tuple[int, int]:
-    """Number of rows with a null key part and of keys repeated in ``batch``."""
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
-    per_key = batch.groupBy(*key).agg(F.count("*").alias("_n"),
-                                       F.max(any_null).alias("_null"))
-    row = per_key.agg(F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("nulls"),
-                      F.count_if(~F.col("_null") & (F.col("_n") > 1)).alias("repeats")).first()
-    return int(row["nulls"]), int(row["repeats"])
+from jobtide.sources.warehouse import (
+    DuplicateKeyError, KeyConflictError, LoadKeyError, NullKeyError, Warehouse, key_of,
+    key_problems, with_key)
 
 
 def check_keys(batch: DataFrame, key: list[str], allow_repeats: bool = False) -> None:
+    """Raise if ``batch`` has a null key part, or (unless allowed) a repeated key."""
     nulls, repeats = key_problems(batch, key)
     if nulls:
         raise NullKeyError(f"{nulls} rows have a null key part of {key}")
@@ -63,14 +40,11 @@ def load_insert(wh: Warehouse, name: str, batch: DataFrame, key: list[str]) -> i
     Fails, writing nothing, if a batch key is null, repeats in the batch or
     is already in the table.
     """
-    check_keys(batch, key)
     if not wh.exists(name):
-        return wh.commit(name, batch, key)
+        return wh.commit(name, batch, key, duplicate_error=KeyConflictError)
     target = wh.read(name)
-    clashes = key_conflicts(target, batch, key).limit(1).count()
-    if clashes:
-        raise KeyConflictError(f"batch keys of {key} are already present in {name!r}")
-    return wh.commit(name, target.unionByName(batch.select(*target.columns)), key)
+    return wh.commit(name, target.unionByName(batch.select(*target.columns)), key,
+                     duplicate_error=KeyConflictError)
 
 
 def load_overwrite(wh: Warehouse, name: str, rows: DataFrame,
@@ -80,8 +54,6 @@ def load_overwrite(wh: Warehouse, name: str, rows: DataFrame,
     With a key, a null or repeated key fails the load before anything is
     written.
     """
-    if key:
-        check_keys(rows, key)
     return wh.commit(name, rows, key)
 
 
@@ -115,9 +87,9 @@ def load_upsert(wh: Warehouse, name: str, batch: DataFrame, key: list[str],
     """Merge ``batch`` into table ``name`` and commit the result as a new snapshot.
 
     A null key always fails; a repeated key fails unless ``order`` says which
-    row wins. The new snapshot is swapped in only once it is fully written.
+    row wins. The new snapshot is swapped in only once it is fully written and
+    its keys are checked.
     """
-    check_keys(batch, key, allow_repeats=order is not None)
     if not wh.exists(name):
         first = latest_per_key(batch, key, order) if order else batch
         return wh.commit(name, first, key, max_records_per_file)

@@ -17,16 +17,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.locations import (
-    LOOKUP, RESOLVED, UNKNOWN, address_city, address_country, address_parts,
+    LOOKUP, RESOLVED, UNKNOWN, address_parts, city_from_parts, country_from_parts,
     has_settlement_word, triage_status)
 from jobtide.functions.text import lookup_key
 from jobtide.session import sized_broadcast
 
 
+def _with_parts(gazetteer: DataFrame) -> DataFrame:
+    return gazetteer.select("query", "address", address_parts("address").alias("_parts"))
+
+
 def parse_address(gazetteer: DataFrame) -> DataFrame:
     """City and country of every gazetteer address, letter case as written."""
-    return gazetteer.select("query", address_city("address").alias("city"),
-                            address_country("address").alias("country"))
+    parts = F.col("_parts")
+    return _with_parts(gazetteer).select("query", city_from_parts(parts).alias("city"),
+                                         country_from_parts(parts).alias("country"))
 
 
 def string_tests(gazetteer: DataFrame) -> DataFrame:
@@ -42,10 +47,11 @@ def string_tests(gazetteer: DataFrame) -> DataFrame:
 
 def resolved_places(gazetteer: DataFrame) -> DataFrame:
     """Gazetteer keyed by query, with the lower-cased city and country of its address."""
-    return gazetteer.select(
+    parts = F.col("_parts")
+    return _with_parts(gazetteer).select(
         F.col("query").alias("_gaz_query"), F.col("address").alias("_gaz_address"),
-        F.lower(address_city("address")).alias("_gaz_city"),
-        F.lower(address_country("address")).alias("_gaz_country"))
+        F.lower(city_from_parts(parts)).alias("_gaz_city"),
+        F.lower(country_from_parts(parts)).alias("_gaz_country"))
 
 
 def resolve_locations(df: DataFrame, location_col: str, gazetteer: DataFrame,

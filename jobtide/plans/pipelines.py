@@ -13,6 +13,7 @@ from __future__ import annotations
 import traceback
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ DELIVERY_ORDER = schemas.DELIVERY_ORDER + ["position"]
 JOB_TABLE_ORDER = DELIVERY_ORDER
 
 
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent steps from separate threads and return their results.
+
+    Each step submits its own Spark jobs; the scheduler runs them side by side
+    on the cluster instead of one after another. The first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def logged_run(log: RunLog, pipeline: str, config: dict,
                body: Callable[[], tuple[DataFrame, str]]) -> DataFrame:
     """Run ``body`` between a ``start`` row and a ``success``/``fail`` row."""
@@ -79,11 +91,13 @@ def ingest_feed_pages(wh: Warehouse, pages: DataFrame, raw_table: str = "jobs_ra
     a batch row replaces the whole raw row, nulls included. Rerunning with
     the same pages changes nothing.
     """
-    loading.create_table_as(wh, quarantine_table, feed.quarantined_pages(pages))
     batch = feed.feed_deliveries(pages).select(*schemas.FEED_COLUMNS, "fetched_at", "page",
                                                "position")
     ordered = cleaning.latest_per_key(batch, schemas.RAW_KEY, ["fetched_at", "page", "position"])
-    loading.load_upsert(wh, raw_table, ordered.select(*schemas.FEED_COLUMNS), schemas.RAW_KEY)
+    run_concurrently(
+        lambda: loading.create_table_as(wh, quarantine_table, feed.quarantined_pages(pages)),
+        lambda: loading.load_upsert(wh, raw_table, ordered.select(*schemas.FEED_COLUMNS),
+                                    schemas.RAW_KEY))
     return wh.read(raw_table)
 
 
@@ -96,9 +110,11 @@ def clean_into_job_table(wh: Warehouse, deliveries: DataFrame, gazetteer: DataFr
     only replaces a row that is not newer; the public view drops them.
     """
     order = [c for c in JOB_TABLE_ORDER if c in deliveries.columns]
-    loading.create_table_as(wh, rejects_table, cleaning.null_role_rows(deliveries))
     cleaned = cleaning.clean_jobs(deliveries, gazetteer, keep_order_columns=True)
-    loading.load_upsert(wh, table, cleaned, schemas.JOBS_KEY, order=order, keep_newer=True)
+    run_concurrently(
+        lambda: loading.create_table_as(wh, rejects_table, cleaning.null_role_rows(deliveries)),
+        lambda: loading.load_upsert(wh, table, cleaned, schemas.JOBS_KEY, order=order,
+                                    keep_newer=True))
     return job_view(wh.read(table))
 
 
@@ -132,8 +148,10 @@ def load_population(wh: Warehouse, clean_pop: DataFrame, table: str = "populatio
 
 def serve_tables(wh: Warehouse, jobs: DataFrame, clean_pop: DataFrame) -> DataFrame:
     """Rebuild serving_jobs and serving_population, then jobs_per_location from both."""
-    loading.create_table_as(wh, "serving_jobs", reports.serving_jobs(jobs))
-    loading.create_table_as(wh, "serving_population", reports.serving_population(clean_pop))
+    run_concurrently(
+        lambda: loading.create_table_as(wh, "serving_jobs", reports.serving_jobs(jobs)),
+        lambda: loading.create_table_as(wh, "serving_population",
+                                        reports.serving_population(clean_pop)))
     report = reports.jobs_per_location(wh.read("serving_jobs"), wh.read("serving_population"))
     loading.create_table_as(wh, "jobs_per_location", report)
     return sorted_report(wh.read("jobs_per_location"))
@@ -153,11 +171,17 @@ def run_jobs_etl(spark: SparkSession, wh: Warehouse, log: RunLog, postings: Data
     def body() -> tuple[DataFrame, str]:
         deliveries = all_deliveries(postings, pages)
         raw = cleaning.latest_per_key(deliveries, schemas.RAW_KEY, DELIVERY_ORDER)
-        loading.load_upsert(wh, "jobs_raw", raw.select(*schemas.FEED_COLUMNS), schemas.RAW_KEY)
-        jobs = clean_into_job_table(wh, deliveries, gazetteer)
         out_dir = f"{work_dir}/population-{uuid.uuid4().hex[:12]}"
-        clean_pop, _ = prepare_population(city_population, gazetteer, out_dir)
-        population = load_population(wh, clean_pop)
+
+        def population_step() -> DataFrame:
+            clean_pop, _ = prepare_population(city_population, gazetteer, out_dir)
+            return load_population(wh, clean_pop)
+
+        _, jobs, population = run_concurrently(
+            lambda: loading.load_upsert(wh, "jobs_raw", raw.select(*schemas.FEED_COLUMNS),
+                                        schemas.RAW_KEY),
+            lambda: clean_into_job_table(wh, deliveries, gazetteer),
+            population_step)
         report = serve_tables(wh, jobs, population)
         return report, "jobs table, population and serving tables rebuilt"
 
@@ -185,15 +209,20 @@ def replicate_and_report(spark: SparkSession, replica: Warehouse, log: RunLog,
     config = config or {"extract_type": "full", "chunksize": 1000}
 
     def body() -> tuple[DataFrame, str]:
-        loading.replicate_table(jobs, reports.replica_jobs(jobs), replica, "replica_jobs",
-                                schemas.JOBS_KEY)
-        loading.replicate_table(clean_pop, reports.replica_population(clean_pop), replica,
-                                "replica_population", schemas.POPULATION_KEY)
+        run_concurrently(
+            lambda: loading.replicate_table(jobs, reports.replica_jobs(jobs), replica,
+                                            "replica_jobs", schemas.JOBS_KEY),
+            lambda: loading.replicate_table(clean_pop, reports.replica_population(clean_pop),
+                                            replica, "replica_population",
+                                            schemas.POPULATION_KEY))
         r_jobs, r_pop = replica.read("replica_jobs"), replica.read("replica_population")
-        counts = []
-        for name, build in REPLICA_REPORTS.items():
+
+        def rebuild(name: str, build) -> tuple[str, int]:
             loading.create_table_as(replica, name, build(r_jobs, r_pop))
-            counts.append((name, replica.read(name).count()))
+            return name, replica.read(name).count()
+
+        counts = run_concurrently(*[
+            (lambda n=name, b=build: rebuild(n, b)) for name, build in REPLICA_REPORTS.items()])
         summary = spark.createDataFrame(counts, "report string, num_rows bigint")
         return summary, f"replicated and rebuilt {len(counts)} reports"
 

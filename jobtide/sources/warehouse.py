@@ -2,12 +2,15 @@
 
 Plain Parquet has no MERGE, and Spark cannot overwrite a path it is reading in
 the same job. Every change of a table therefore writes a complete new snapshot
-folder ``<root>/<table>/v00000001``, ``v00000002`` and so on. Spark's output
-committer writes the ``_SUCCESS`` marker only when the whole write job has
-committed, so a reader takes the highest version holding that marker: a failed
-or half-written load is never visible and the previous snapshot stays
-current. Earlier snapshots are kept, which lets a team look back at any load;
-pruning them is a separate housekeeping task.
+folder ``<root>/<table>/v00000001``, ``v00000002`` and so on. A snapshot becomes
+visible only when a ``_COMMITTED`` marker is written into it, after Spark has
+committed the whole write and, for keyed tables, after the written key
+columns have been read back and found non-null and unique. A reader takes the
+highest version holding the marker, so a failed, half-written or rejected
+load is never visible and the previous snapshot stays current. The input plan
+is computed once: the check reads only the key columns of the written files.
+Earlier snapshots are kept, which lets a team look back at any load; pruning
+them is a separate housekeeping task.
 
 One writer per table is assumed, as with the run log's run ids.
 
@@ -17,11 +20,40 @@ so a copy of the table carries its key along with its column types.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 KEY_META = "primary_key"
-SUCCESS_MARKER = "_SUCCESS"
+COMMIT_MARKER = "_COMMITTED"
+
+
+class LoadKeyError(ValueError):
+    """A key violation found before a snapshot becomes visible."""
+
+
+class NullKeyError(LoadKeyError):
+    pass
+
+
+class DuplicateKeyError(LoadKeyError):
+    pass
+
+
+class KeyConflictError(DuplicateKeyError):
+    """A key of the batch is already present in the table."""
+
+
+def key_problems(df: DataFrame, key: list[str]) -> tuple[int, int]:
+    """Number of rows with a null key part, and of keys occurring more than once."""
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
+    per_key = df.groupBy(*key).agg(F.count("*").alias("_n"), F.max(any_null).alias("_null"))
+    row = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_n"))), F.lit(0)).alias("nulls"),
+        F.count_if(~F.col("_null") & (F.col("_n") > 1)).alias("repeats")).first()
+    return int(row["nulls"]), int(row["repeats"])
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -55,8 +87,8 @@ class Warehouse:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed snapshot numbers of a table, oldest first."""
+    def _snapshot_folders(self, name: str) -> list[tuple[int, bool]]:
+        """(number, committed) of every snapshot folder of a table."""
         fs, base = _fs_and_path(self.spark, self.table_path(name))
         if not fs.exists(base):
             return []
@@ -66,11 +98,14 @@ class Warehouse:
             label = folder.getName()
             if status.isDirectory() and label.startswith("v") and label[1:].isdigit():
                 marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    folder, SUCCESS_MARKER)
-                if fs.exists(marker):
-                    found.append(int(label[1:]))
+                    folder, COMMIT_MARKER)
+                found.append((int(label[1:]), bool(fs.exists(marker))))
         return sorted(found)
 
+    def versions(self, name: str) -> list[int]:
+        """Committed snapshot numbers of a table, oldest first."""
+        return [n for n, committed in self._snapshot_folders(name) if committed]
+
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
@@ -91,18 +126,38 @@ class Warehouse:
         return key_of(self.read(name).schema)
 
     def commit(self, name: str, df: DataFrame, key: list[str] | None = None,
-               max_records_per_file: int | None = None) -> int:
+               max_records_per_file: int | None = None,
+               duplicate_error: type[DuplicateKeyError] = DuplicateKeyError) -> int:
         """Write ``df`` as the next snapshot of ``name`` and return its number.
 
-        The new version becomes visible only once Spark has committed the
-        whole write; if the job fails the table keeps its previous snapshot.
+        With a key, the written snapshot must have no null key part and no
+        repeated key; otherwise the new folder is removed and the error is
+        raised, and the table keeps its previous snapshot.
         """
         if key is not None:
             df = df.select(*[df[c].alias(c, metadata={KEY_META: c in key}) for c in df.columns])
-        versions = self.versions(name)
-        version = (versions[-1] + 1) if versions else 1
+        folders = self._snapshot_folders(name)
+        version = (folders[-1][0] + 1) if folders else 1
+        path = self.snapshot_path(name, version)
         writer = df.write.mode("errorifexists")
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(self.snapshot_path(name, version))
+        writer.parquet(path)
+        if key:
+            nulls, repeats = key_problems(self.spark.read.parquet(path).select(*key), key)
+            if nulls or repeats:
+                self._discard(path)
+                if nulls:
+                    raise NullKeyError(f"{nulls} rows of {name!r} have a null key part of {key}")
+                raise duplicate_error(f"{repeats} keys of {key} occur more than once in {name!r}")
+        self._mark(path)
         return version
+
+    def _mark(self, path: str) -> None:
+        fs, hpath = _fs_and_path(self.spark, f"{path}/{COMMIT_MARKER}")
+        fs.create(hpath, False).close()
+
+    def _discard(self, path: str) -> None:
+        """Remove a snapshot folder this warehouse has just written and rejected."""
+        fs, hpath = _fs_and_path(self.spark, path)
+        fs.delete(hpath, True)
