@@ -294,10 +294,154 @@ _QUERIES = {
     "approx_top_locations": """
         SELECT location, count(*) AS est_count FROM postings WHERE location IS NOT NULL
         GROUP BY 1 HAVING count(*) >= 0.01 * (SELECT count(*) FROM postings)""",
+    "rename_columns": """
+        SELECT id AS job_id, role AS job_title, company_name, company_num_employees,
+               employment_type, location AS job_location, remote, logo, url,
+               text AS job_description, date_posted, keywords, source, fetch_id, page, fetched_at
+        FROM postings""",
+    "conform_schema": f"""
+        SELECT id AS job_id, role AS job_title, company_name, company_num_employees,
+               employment_type, location AS job_location, remote, logo, url,
+               text AS job_description, {_DATE.format(x='date_posted')} AS date_posted,
+               keywords, source, NULL::VARCHAR AS resolved_city, NULL::VARCHAR AS resolved_country,
+               NULL::VARCHAR AS location_status
+        FROM postings""",
+    "lowercase_values": """
+        SELECT id, lower(role), lower(company_name), lower(company_num_employees),
+               lower(employment_type), lower(location), remote, logo, url, lower(text),
+               lower(date_posted), list_transform(keywords, lambda k: lower(k)), lower(source)
+        FROM postings""",
+    "lowercase_values_legacy": """
+        SELECT lower(coalesce(id, 'None')), lower(coalesce(role, 'None')),
+               lower(coalesce(company_name, 'None')),
+               lower(coalesce(company_num_employees, 'None')),
+               lower(coalesce(employment_type, 'None')), lower(coalesce(location, 'None')),
+               lower(coalesce(CAST(remote AS VARCHAR), 'None')), lower(coalesce(logo, 'None')),
+               lower(coalesce(url, 'None')), lower(coalesce(text, 'None')),
+               lower(coalesce(date_posted, 'None')),
+               lower(CASE WHEN keywords IS NULL THEN 'None' ELSE '[' || array_to_string(
+                   list_transform(keywords, lambda k: CASE WHEN k IS NULL THEN 'None'
+                       WHEN contains(k, chr(39)) AND NOT contains(k, chr(34))
+                         THEN chr(34) || k || chr(34)
+                       ELSE chr(39) || replace(k, chr(39), chr(92) || chr(39)) || chr(39) END),
+                   ', ') || ']' END),
+               lower(coalesce(source, 'None'))
+        FROM postings""",
+    "clean_population_by_city": f"""
+        SELECT c.population, c.pop2024, c.pop2023, lower(g.city) AS city,
+               lower(g.country) AS country, c.growthRate AS growthrate, lower(c.type) AS type,
+               c.rank
+        FROM city_population c JOIN gaz g ON g.query = {_LK.format(x='c.city')}""",
+    "join_map_population": f"""
+        WITH m AS (
+          SELECT DISTINCT lower(location) AS job_location FROM postings
+          WHERE location IS NOT NULL AND {_TRIAGE.format(x='location')} = 'lookup'),
+        r AS (
+          SELECT m.job_location, lower(g.city) AS resolved_city,
+                 lower(g.country) AS resolved_country
+          FROM m JOIN gaz g ON g.query = {_LK.format(x='m.job_location')})
+        SELECT r.job_location, r.resolved_city, r.resolved_country, p.rank, p.population
+        FROM r LEFT JOIN clean_population p
+          ON p.resolved_city = r.resolved_city AND p.resolved_country = r.resolved_country""",
+    "order_by": """
+        WITH r AS (
+          SELECT p.population, p.rank, count(*) AS num_of_jobs
+          FROM serving_jobs j JOIN serving_population p
+            ON j.city = p.city AND j.country = p.country
+          GROUP BY ALL)
+        SELECT rank, population, num_of_jobs,
+               row_number() OVER (ORDER BY population, num_of_jobs DESC, rank) AS position
+        FROM r""",
+    "employment_timeline": """
+        SELECT year(date_posted) AS job_post_year, month(date_posted) AS job_post_month,
+               employment_type, job_id, job_title FROM clean_jobs""",
+    "feed_search": """
+        SELECT id, role, location, text, fetch_id, page, fetched_at FROM postings
+        WHERE contains(lower(role), 'data engineer') OR contains(lower(text), 'data engineer')""",
+    "extract_incremental": "SELECT id, fetch_id, page, fetched_at FROM postings",
+    "union_pages": """
+        SELECT id, role, location, fetch_id, NULL::BIGINT AS page_id FROM postings
+        UNION ALL
+        SELECT u.r.id, u.r.role, u.r.location, NULL, page_id
+        FROM feed_pages, LATERAL (SELECT unnest(results) AS r) u
+        WHERE results IS NOT NULL""",
+    "run_health": """
+        WITH h AS (
+          SELECT pipeline_name, run_id,
+                 min(timestamp) FILTER (WHERE status = 'start') AS started_at,
+                 max(timestamp) FILTER (WHERE status IN ('success', 'fail')) AS ended_at,
+                 coalesce(arg_max(status, (timestamp, status = 'fail'))
+                            FILTER (WHERE status IN ('success', 'fail')), 'running') AS final_status
+          FROM run_log GROUP BY 1, 2)
+        SELECT pipeline_name, count(DISTINCT run_id) AS runs,
+               count(*) FILTER (WHERE final_status = 'success') AS succeeded,
+               count(*) FILTER (WHERE final_status = 'fail') AS failed,
+               count(*) FILTER (WHERE final_status = 'running') AS open,
+               CASE WHEN count(*) FILTER (WHERE final_status IN ('success', 'fail')) > 0
+                    THEN (count(*) FILTER (WHERE final_status = 'fail'))::DOUBLE
+                         / count(*) FILTER (WHERE final_status IN ('success', 'fail')) END
+                 AS failure_rate,
+               max(ended_at) FILTER (WHERE final_status = 'success') AS last_success_at,
+               avg(epoch(ended_at) - epoch(started_at))
+                 FILTER (WHERE final_status = 'success') AS mean_success_seconds
+        FROM h GROUP BY 1""",
+    "fetch_completeness": """
+        WITH p AS (
+          SELECT fetch_id, search_query, location_param, page,
+                 bool_or(status_code = 200) AS ok,
+                 bool_or(status_code = 200 AND next IS NULL) AS ends,
+                 count(*) FILTER (WHERE status_code <> 200) AS failed,
+                 max(CASE WHEN status_code = 200 THEN coalesce(len(results), 0) END) AS results
+          FROM feed_pages GROUP BY 1, 2, 3, 4),
+        f AS (
+          SELECT fetch_id, search_query, location_param,
+                 count(*) FILTER (WHERE ok) AS pages_ok,
+                 max(page) FILTER (WHERE ok) AS max_page,
+                 min(page) FILTER (WHERE ends) AS end_page,
+                 sum(failed) AS failed, coalesce(sum(results), 0) AS results
+          FROM p GROUP BY 1, 2, 3),
+        upto AS (
+          SELECT f.fetch_id, f.search_query, f.location_param, count(*) AS n
+          FROM f JOIN p ON p.fetch_id = f.fetch_id AND p.search_query = f.search_query
+            AND p.location_param IS NOT DISTINCT FROM f.location_param
+          WHERE p.ok AND p.page BETWEEN 1 AND f.end_page
+          GROUP BY 1, 2, 3)
+        SELECT f.fetch_id, f.search_query, f.location_param, f.pages_ok, f.max_page,
+               coalesce(f.end_page IS NOT NULL AND upto.n = f.end_page, false) AS reached_end,
+               f.failed, f.results
+        FROM f LEFT JOIN upto ON upto.fetch_id = f.fetch_id
+          AND upto.search_query = f.search_query
+          AND upto.location_param IS NOT DISTINCT FROM f.location_param""",
+    "validate_feed_pages": """
+        SELECT page_id, fetch_id, page, status_code, reason FROM (
+          SELECT page_id, fetch_id, page, status_code, CASE
+              WHEN status_code <> 200 THEN 'status'
+              WHEN results IS NULL THEN 'no_results'
+              WHEN list_bool_or(list_transform(results, lambda r: r.id IS NULL OR r.id = ''))
+                THEN 'no_id'
+              WHEN page_id > min(page_id) OVER (PARTITION BY fetch_id, search_query, page,
+                                                fetched_at) THEN 'duplicate_landing'
+              WHEN next IS NULL AND max(page) OVER (PARTITION BY fetch_id, search_query) > page
+                THEN 'bad_next' END AS reason
+          FROM feed_pages)
+        WHERE reason IS NOT NULL""",
+    "bootstrap_or_refresh": """
+        WITH ok AS (
+          SELECT * FROM feed_pages WHERE status_code = 200
+          QUALIFY row_number() OVER (PARTITION BY fetch_id, search_query, page
+                                     ORDER BY page_id) = 1),
+        ends AS (
+          SELECT *, min(CASE WHEN next IS NULL THEN page END)
+                      OVER (PARTITION BY fetch_id, search_query) AS last_page
+          FROM ok),
+        kept AS (SELECT * FROM ends WHERE last_page IS NULL OR page <= last_page)
+        SELECT fetch_id, page, CAST(u.pos AS INTEGER) AS position, u.r.id AS id
+        FROM kept, LATERAL (SELECT unnest(results) AS r,
+                                   generate_subscripts(results, 1) AS pos) u
+        WHERE results IS NOT NULL""",
 }
 
 
-
 def _with_base(body: str) -> str:
     """Prefix the shared definitions; a body's own WITH list continues them."""
     text = body.strip()
