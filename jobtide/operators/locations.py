@@ -13,7 +13,7 @@ whose popularity is steeply skewed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.locations import (
@@ -224,25 +224,26 @@ def join_map_population(loc_map: DataFrame, clean_pop: DataFrame) -> DataFrame:
 MAX_FUZZY_DISTANCE = 2
 
 
-def _deletion_variants(df: DataFrame, text_col: str, max_deletes: int) -> DataFrame:
-    """Rows of ``df`` with every string made by deleting up to ``max_deletes`` chars.
+def _deletion_variants(text: Column, max_deletes: int) -> Column:
+    """Every distinct string made by deleting up to ``max_deletes`` chars of ``text``.
 
     Two strings within Levenshtein distance ``k`` always share such a variant
     with at most ``k`` deletions on each side, so an equi-join on the variant
-    finds every candidate pair without comparing all pairs.
+    finds every candidate pair without comparing all pairs. The variants are
+    built as one array per row, so a row is read once and exploded once.
     """
-    out = df.withColumn("_variant", F.col(text_col))
-    current = out
+    def drop_each(s: Column) -> Column:
+        n = F.char_length(s)
+        positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(positions, lambda i: F.concat(
+            F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.lit(1 << 30))))
+
+    variants = F.array(text)
     for _ in range(max_deletes):
-        n = F.char_length("_variant")
-        current = (current.where(n > 0)
-                   .withColumn("_i", F.explode(F.sequence(F.lit(1), n)))
-                   .withColumn("_variant", F.concat(F.substring("_variant", F.lit(1), F.col("_i") - 1),
-                                                    F.substring("_variant", F.col("_i") + 1,
-                                                                F.lit(1 << 30))))
-                   .drop("_i"))
-        out = out.unionByName(current)
-    return out.distinct()
+        variants = F.array_distinct(F.concat(variants, F.flatten(F.transform(variants,
+                                                                            drop_each))))
+    return variants
 
 
 def fuzzy_location_match(unmatched: DataFrame, gazetteer: DataFrame,
@@ -251,9 +252,12 @@ def fuzzy_location_match(unmatched: DataFrame, gazetteer: DataFrame,
 
     Candidates come from a join on shared deletion variants (exact for the
     bound), restricted by length first, since strings whose lengths differ by
-    more than ``max_distance`` cannot be that close. Each candidate pair is
-    then scored with Spark's Levenshtein distance in code points; the closest
-    query wins, ties to the smallest query in character order.
+    more than ``max_distance`` cannot be that close. The gazetteer's variants
+    are broadcast when their count is within the broadcast bound, so the
+    unmatched side is never shuffled on a (possibly hot) variant. Each
+    candidate pair is scored with Spark's Levenshtein distance in code
+    points; the closest query wins, ties to the smallest query in character
+    order, through one partially aggregated minimum per text.
     """
     lengths = gazetteer.agg(F.min(F.char_length("query")).alias("lo"),
                             F.max(F.char_length("query")).alias("hi")).first()
@@ -264,13 +268,18 @@ def fuzzy_location_match(unmatched: DataFrame, gazetteer: DataFrame,
     lo, hi = lengths["lo"] - max_distance, lengths["hi"] + max_distance
     texts = (unmatched.select("location").where(F.col("location").isNotNull()).distinct()
              .where(F.char_length("location").between(lo, hi)))
-    left = _deletion_variants(texts, "location", max_distance)
-    right = _deletion_variants(gazetteer.select("query", "address"), "query", max_distance)
-    pairs = (left.join(right, "_variant").select("location", "query", "address").distinct()
-             .withColumn("distance",
-                         F.levenshtein("location", "query", max_distance).cast("int"))
-             .where((F.col("distance") >= 0) & (F.col("distance") <= max_distance)))
-    w = Window.partitionBy("location").orderBy("distance", "query")
-    return (pairs.withColumn("_n", F.row_number().over(w)).where("_n = 1")
-            .select("location", "query", "distance", "address"))
+    left = texts.select("location",
+                        F.explode(_deletion_variants(F.col("location"), max_distance))
+                        .alias("_variant"))
+    right = sized_broadcast(gazetteer.where(F.col("query").isNotNull()).select(
+        "query", "address",
+        F.explode(_deletion_variants(F.col("query"), max_distance)).alias("_variant")))
+    best = (left.join(right, "_variant")
+            .select("location", "query", "address",
+                    F.levenshtein("location", "query", max_distance).cast("int")
+                    .alias("distance"))
+            .where(F.col("distance").between(0, max_distance))
+            .groupBy("location")
+            .agg(F.min(F.struct("distance", "query", "address")).alias("_best")))
+    return best.select("location", "_best.query", "_best.distance", "_best.address")
 
