@@ -491,6 +491,19 @@ def repost_clusters(spark: SparkSession, d: str) -> DataFrame:
     return clusters.repost_clusters(tables.postings(spark, d))
 
 
+def repost_lag(spark: SparkSession, d: str) -> DataFrame:
+    postings = tables.postings(spark, d)
+    return clusters.repost_spans(postings, clusters.repost_clusters(postings))
+
+
+def keyword_demand(spark: SparkSession, d: str) -> DataFrame:
+    return reports.keyword_demand(clean_job_rows(spark, d))
+
+
+def company_share(spark: SparkSession, d: str) -> DataFrame:
+    return reports.company_share(clean_job_rows(spark, d))
+
+
 def approx_distinct_companies(spark: SparkSession, d: str) -> DataFrame:
     return sketches.approx_distinct_companies(clean_job_rows(spark, d))
 

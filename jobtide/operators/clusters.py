@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.functions.text import lookup_key
+from jobtide.functions.text import lookup_key, parse_posting_date
 from jobtide.operators.cleaning import latest_per_key
 from jobtide.session import checkpoint_root
 
@@ -80,3 +80,26 @@ def repost_clusters(postings: DataFrame) -> DataFrame:
     return (labels.join(sizes, "label")
             .select("id", F.col("label").alias("cluster_id"),
                     F.col("cluster_size").cast("bigint")))
+
+
+def repost_spans(postings: DataFrame, clustered: DataFrame) -> DataFrame:
+    """How long each reposted role stayed on the boards.
+
+    ``clustered`` holds ``(id, cluster_id, cluster_size)`` rows from
+    :func:`repost_clusters`. For every cluster of two or more ids the first
+    and last posting instants (the parsed ``date_posted`` of its members'
+    deliveries) and the span between them in days; dates that do not parse
+    are left out, and a cluster with none has null bounds. Each id is first
+    reduced to its earliest and latest instant, then clusters take the
+    minimum and maximum, both with partial aggregation, so a cluster holding
+    a third of all ids is no hot spot.
+    """
+    posted = parse_posting_date("date_posted")
+    per_id = (postings.select("id", posted.alias("_posted")).groupBy("id")
+              .agg(F.min("_posted").alias("_first"), F.max("_posted").alias("_last")))
+    spans = (clustered.where(F.col("cluster_size") > 1).join(per_id, "id", "left")
+             .groupBy("cluster_id", "cluster_size")
+             .agg(F.min("_first").alias("first_posted"), F.max("_last").alias("last_posted")))
+    seconds = F.timestamp_diff("SECOND", F.col("first_posted"), F.col("last_posted"))
+    return spans.select("cluster_id", "cluster_size", "first_posted", "last_posted",
+                        (seconds / 86400.0).alias("span_days"))

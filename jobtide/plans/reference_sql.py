@@ -439,6 +439,21 @@ _QUERIES = {
         FROM kept, LATERAL (SELECT unnest(results) AS r,
                                    generate_subscripts(results, 1) AS pos) u
         WHERE results IS NOT NULL""",
+    "keyword_demand": """
+        WITH kw AS (
+          SELECT DISTINCT job_id, job_title, year(date_posted) AS year, k AS keyword
+          FROM clean_jobs, LATERAL (SELECT unnest(keywords) AS k)
+          WHERE k IS NOT NULL),
+        yt AS (SELECT year(date_posted) AS year, count(*) AS year_postings
+               FROM clean_jobs GROUP BY 1)
+        SELECT kw.year, kw.keyword, count(*) AS num_postings, yt.year_postings,
+               count(*) / yt.year_postings AS share
+        FROM kw JOIN yt ON kw.year IS NOT DISTINCT FROM yt.year
+        GROUP BY kw.year, kw.keyword, yt.year_postings""",
+    "company_share": """
+        SELECT company_name, count(*) AS num_postings,
+               count(*) / (SELECT count(*) FROM clean_jobs) AS share
+        FROM clean_jobs GROUP BY company_name""",
 }
 
 

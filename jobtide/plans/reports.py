@@ -407,3 +407,39 @@ def filter_onsite(postings: DataFrame) -> DataFrame:
     return (postings.where((F.col("remote") == F.lit(False)) & F.col("location").isNotNull()
                            & ~F.lower("location").contains("remote"))
             .select("id", "fetch_id", "location"))
+
+
+# -- market demand -----------------------------------------------------------
+
+def keyword_demand(jobs: DataFrame) -> DataFrame:
+    """Postings per keyword per posting year, with the keyword's share of that year.
+
+    Keywords are the lower-cased skill tags of each job row; a row counts once
+    per distinct keyword, and rows without keywords add only to the year total.
+    Rows whose date did not parse fall in the null year. Counts are grouped
+    with partial aggregation, so a keyword on a third of all rows costs one
+    row per task before the shuffle; the year totals (a handful of rows) are
+    broadcast back after a size check.
+    """
+    year = F.year("date_posted").alias("year")
+    totals = sized_broadcast(jobs.groupBy(year).agg(F.count("*").alias("year_postings"))
+                             .withColumnRenamed("year", "_year"))
+    counts = (jobs.select(year, F.explode(F.array_distinct("keywords")).alias("keyword"))
+              .where(F.col("keyword").isNotNull())
+              .groupBy("year", "keyword").agg(F.count("*").alias("num_postings")))
+    return (counts.join(totals, counts["year"].eqNullSafe(totals["_year"]), "left")
+            .select("year", "keyword", F.col("num_postings").cast("bigint"),
+                    F.col("year_postings").cast("bigint"),
+                    (F.col("num_postings") / F.col("year_postings")).alias("share")))
+
+
+def company_share(jobs: DataFrame) -> DataFrame:
+    """Job rows per company name and that company's share of all job rows.
+
+    Rows without a company form the null group. The total is a scalar
+    subquery, so it reaches each task as one value without a join.
+    """
+    total = jobs.agg(F.count("*")).scalar()
+    counts = jobs.groupBy("company_name").agg(F.count("*").alias("num_postings"))
+    return counts.select("company_name", F.col("num_postings").cast("bigint"),
+                         (F.col("num_postings") / total).alias("share"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from jobtide.operators.clusters import repost_clusters
+from jobtide.operators.clusters import repost_clusters, repost_spans
 from jobtide.schemas import POSTINGS
 from jobtide.sources import tables
 
@@ -73,3 +74,71 @@ def test_sample_table(spark, sf_small):
     postings = tables.postings(spark, sf_small)
     got = {r.id: (r.cluster_id, r.cluster_size) for r in repost_clusters(postings).collect()}
     assert got == brute_force([r.asDict() for r in postings.collect()])
+
+
+DATE_FORM = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:Z|[+-]\d{2}:\d{2})?)?")
+
+
+def parsed_date(text):
+    m = DATE_FORM.fullmatch(text or "")
+    if not m:
+        return None
+    try:
+        return dt.datetime.strptime(f"{m.group(1)} {m.group(2) or '00:00:00'}",
+                                    "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+def brute_spans(rows):
+    clusters = brute_force(rows)
+    dates = {}
+    for r in rows:
+        d = parsed_date(r["date_posted"])
+        if d is not None:
+            dates.setdefault(r["id"], []).append(d)
+    members = {}
+    for i, (cid, size) in clusters.items():
+        if size > 1:
+            members.setdefault((cid, size), []).extend(dates.get(i, []))
+    out = {}
+    for (cid, size), ds in members.items():
+        first, last = (min(ds), max(ds)) if ds else (None, None)
+        span = None if first is None else round((last - first).total_seconds() / 86400, 6)
+        out[cid] = (size, first, last, span)
+    return out
+
+
+def spans_of(df):
+    return {r.cluster_id: (r.cluster_size, r.first_posted, r.last_posted,
+                           None if r.span_days is None else round(r.span_days, 6))
+            for r in df.collect()}
+
+
+def test_spans_built_rows(spark):
+    # Made-up postings: a text-linked pair posted twelve and a half days
+    # apart, a pair whose dates never parse, and a singleton that has no span.
+    def dated(pid, text, date_posted, fetched=1):
+        row = list(posting(pid, text, None, None, None, fetched))
+        row[10] = date_posted
+        return tuple(row)
+
+    rows = [
+        dated("a", "same", "2024-01-01T00:00:00Z"),
+        dated("b", "same", "2024-01-13 12:00:00"),
+        dated("b", "same", "2024-01-02", fetched=2),
+        dated("c", "other", "2024-02-30"),
+        dated("d", "other", "not a date"),
+        dated("e", "alone", "2024-03-01"),
+    ]
+    df = spark.createDataFrame(rows, POSTINGS)
+    got = spans_of(repost_spans(df, repost_clusters(df)))
+    assert got == brute_spans([r.asDict() for r in df.collect()])
+    assert got["a"] == (2, dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 13, 12), 12.5)
+    assert got["c"] == (2, None, None, None) and "e" not in got
+
+
+def test_spans_sample_table(spark, sf_small):
+    postings = tables.postings(spark, sf_small)
+    got = spans_of(repost_spans(postings, repost_clusters(postings)))
+    assert got == brute_spans([r.asDict() for r in postings.collect()])
