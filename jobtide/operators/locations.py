@@ -257,15 +257,12 @@ def fuzzy_location_match(unmatched: DataFrame, gazetteer: DataFrame,
     unmatched side is never shuffled on a (possibly hot) variant. Each
     candidate pair is scored with Spark's Levenshtein distance in code
     points; the closest query wins, ties to the smallest query in character
-    order, through one partially aggregated minimum per text.
+    order, through one partially aggregated minimum per text. The length
+    bounds are scalar subqueries; an empty gazetteer gives null bounds and
+    so no rows.
     """
-    lengths = gazetteer.agg(F.min(F.char_length("query")).alias("lo"),
-                            F.max(F.char_length("query")).alias("hi")).first()
-    if lengths is None or lengths["lo"] is None:
-        return unmatched.select("location").limit(0).select(
-            "location", F.lit(None).cast("string").alias("query"),
-            F.lit(None).cast("int").alias("distance"), F.lit(None).cast("string").alias("address"))
-    lo, hi = lengths["lo"] - max_distance, lengths["hi"] + max_distance
+    lo = gazetteer.agg(F.min(F.char_length("query"))).scalar() - max_distance
+    hi = gazetteer.agg(F.max(F.char_length("query"))).scalar() + max_distance
     texts = (unmatched.select("location").where(F.col("location").isNotNull()).distinct()
              .where(F.char_length("location").between(lo, hi)))
     left = texts.select("location",
