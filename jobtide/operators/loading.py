@@ -88,14 +88,18 @@ def load_upsert(wh: Warehouse, name: str, batch: DataFrame, key: list[str],
 
     A null key always fails; a repeated key fails unless ``order`` says which
     row wins. The new snapshot is swapped in only once it is fully written and
-    its keys are checked.
+    its keys are checked; when ``order`` makes the result one row per key,
+    the check is a scan for null key parts rather than a shuffle of all keys.
     """
     if not wh.exists(name):
         first = latest_per_key(batch, key, order) if order else batch
-        return wh.commit(name, first, key, max_records_per_file)
+        return wh.commit(name, first, key, max_records_per_file, unique_keys=bool(order))
     target = wh.read(name)
     merged = upsert_frame(target, batch, key, order, keep_newer)
-    return wh.commit(name, merged, key, max_records_per_file)
+    # The newest-row merge keeps one row per key; so does a deduplicated
+    # batch over a snapshot already checked under the same key.
+    unique = keep_newer or (bool(order) and set(key_of(target.schema)) == set(key))
+    return wh.commit(name, merged, key, max_records_per_file, unique_keys=unique)
 
 
 def create_table_as(wh: Warehouse, name: str, query: DataFrame) -> int:

@@ -5,7 +5,8 @@ the same job. Every change of a table therefore writes a complete new snapshot
 folder ``<root>/<table>/v00000001``, ``v00000002`` and so on. A snapshot becomes
 visible only when a ``_COMMITTED`` marker is written into it, after Spark has
 committed the whole write and, for keyed tables, after the written key
-columns have been read back and found non-null and unique. A reader takes the
+columns have been read back and found non-null and unique (or only
+non-null, when the load's plan keeps one row per key by construction). A reader takes the
 highest version holding the marker, so a failed, half-written or rejected
 load is never visible and the previous snapshot stays current. The input plan
 is computed once: the check reads only the key columns of the written files.
@@ -56,6 +57,12 @@ def key_problems(df: DataFrame, key: list[str]) -> tuple[int, int]:
     return int(row["nulls"]), int(row["repeats"])
 
 
+def null_key_rows(df: DataFrame, key: list[str]) -> int:
+    """Number of rows with a null key part; a filtered scan, no shuffle."""
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
+    return df.where(any_null).count()
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -127,12 +134,16 @@ class Warehouse:
 
     def commit(self, name: str, df: DataFrame, key: list[str] | None = None,
                max_records_per_file: int | None = None,
-               duplicate_error: type[DuplicateKeyError] = DuplicateKeyError) -> int:
+               duplicate_error: type[DuplicateKeyError] = DuplicateKeyError,
+               unique_keys: bool = False) -> int:
         """Write ``df`` as the next snapshot of ``name`` and return its number.
 
         With a key, the written snapshot must have no null key part and no
         repeated key; otherwise the new folder is removed and the error is
-        raised, and the table keeps its previous snapshot.
+        raised, and the table keeps its previous snapshot. ``unique_keys``
+        says the plan itself keeps one row per key (a newest-row-per-key
+        merge), so only null key parts are looked for, by a filtered scan
+        instead of a shuffle of every key.
         """
         if key is not None:
             df = df.select(*[df[c].alias(c, metadata={KEY_META: c in key}) for c in df.columns])
@@ -144,7 +155,11 @@ class Warehouse:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(path)
         if key:
-            nulls, repeats = key_problems(self.spark.read.parquet(path).select(*key), key)
+            written = self.spark.read.parquet(path).select(*key)
+            if unique_keys:
+                nulls, repeats = null_key_rows(written, key), 0
+            else:
+                nulls, repeats = key_problems(written, key)
             if nulls or repeats:
                 self._discard(path)
                 if nulls:

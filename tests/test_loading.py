@@ -45,6 +45,26 @@ def test_upsert_with_order_takes_latest(spark, wh):
     assert rows(wh.read("t").select("k", "v")) == [(1, "a"), (2, "b"), (3, "d")]
 
 
+def test_ordered_upsert_still_rejects_null_keys(spark, wh):
+    before = wh.versions("t")
+    batch = spark.createDataFrame([(None, "c", 1), (4, "d", 2)], "k int, v string, o int")
+    with pytest.raises(loading.NullKeyError):
+        loading.load_upsert(wh, "t", batch, ["k"], order=["o"])
+    with pytest.raises(loading.NullKeyError):
+        loading.load_upsert(wh, "t", batch, ["k"], order=["o"], keep_newer=False)
+    assert wh.versions("t") == before
+
+
+def test_ordered_upsert_checks_repeats_of_an_unkeyed_target(spark, scratch):
+    w = Warehouse(spark, scratch)
+    loading.create_table_as(w, "t", spark.createDataFrame([(1, "a"), (1, "b")], SCHEMA))
+    before = w.versions("t")
+    batch = spark.createDataFrame([(2, "c", 1)], "k int, v string, o int")
+    with pytest.raises(loading.DuplicateKeyError):
+        loading.load_upsert(w, "t", batch, ["k"], order=["o"])
+    assert w.versions("t") == before
+
+
 def test_insert_conflict_writes_nothing(spark, wh):
     before = wh.versions("t")
     with pytest.raises(loading.KeyConflictError):
