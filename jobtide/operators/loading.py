@@ -83,22 +83,25 @@ def upsert_frame(target: DataFrame, batch: DataFrame, key: list[str],
 
 def load_upsert(wh: Warehouse, name: str, batch: DataFrame, key: list[str],
                 order: list[str] | None = None, keep_newer: bool = False,
-                max_records_per_file: int | None = None) -> int:
+                max_records_per_file: int | None = None, unique_batch: bool = False) -> int:
     """Merge ``batch`` into table ``name`` and commit the result as a new snapshot.
 
     A null key always fails; a repeated key fails unless ``order`` says which
     row wins. The new snapshot is swapped in only once it is fully written and
-    its keys are checked; when ``order`` makes the result one row per key,
-    the check is a scan for null key parts rather than a shuffle of all keys.
+    its keys are checked; when ``order`` (or ``unique_batch``: the caller's
+    plan already keeps one row per key, as :func:`latest_per_key` does) makes
+    the result one row per key, the check is a scan for null key parts rather
+    than a shuffle of all keys.
     """
+    deduplicated = bool(order) or unique_batch
     if not wh.exists(name):
         first = latest_per_key(batch, key, order) if order else batch
-        return wh.commit(name, first, key, max_records_per_file, unique_keys=bool(order))
+        return wh.commit(name, first, key, max_records_per_file, unique_keys=deduplicated)
     target = wh.read(name)
     merged = upsert_frame(target, batch, key, order, keep_newer)
     # The newest-row merge keeps one row per key; so does a deduplicated
     # batch over a snapshot already checked under the same key.
-    unique = keep_newer or (bool(order) and set(key_of(target.schema)) == set(key))
+    unique = keep_newer or (deduplicated and set(key_of(target.schema)) == set(key))
     return wh.commit(name, merged, key, max_records_per_file, unique_keys=unique)
 
 

@@ -97,7 +97,7 @@ def ingest_feed_pages(wh: Warehouse, pages: DataFrame, raw_table: str = "jobs_ra
     run_concurrently(
         lambda: loading.create_table_as(wh, quarantine_table, feed.quarantined_pages(pages)),
         lambda: loading.load_upsert(wh, raw_table, ordered.select(*schemas.FEED_COLUMNS),
-                                    schemas.RAW_KEY))
+                                    schemas.RAW_KEY, unique_batch=True))
     return wh.read(raw_table)
 
 
@@ -179,7 +179,7 @@ def run_jobs_etl(spark: SparkSession, wh: Warehouse, log: RunLog, postings: Data
 
         _, jobs, population = run_concurrently(
             lambda: loading.load_upsert(wh, "jobs_raw", raw.select(*schemas.FEED_COLUMNS),
-                                        schemas.RAW_KEY),
+                                        schemas.RAW_KEY, unique_batch=True),
             lambda: clean_into_job_table(wh, deliveries, gazetteer),
             population_step)
         report = serve_tables(wh, jobs, population)

@@ -65,6 +65,17 @@ def test_ordered_upsert_checks_repeats_of_an_unkeyed_target(spark, scratch):
     assert w.versions("t") == before
 
 
+def test_deduplicated_batch_still_rejects_null_keys(spark, wh):
+    before = wh.versions("t")
+    with pytest.raises(loading.NullKeyError):
+        loading.load_upsert(wh, "t", spark.createDataFrame([(None, "c")], SCHEMA), ["k"],
+                            unique_batch=True)
+    assert wh.versions("t") == before
+    loading.load_upsert(wh, "t", spark.createDataFrame([(2, "x"), (5, "y")], SCHEMA), ["k"],
+                        unique_batch=True)
+    assert rows(wh.read("t")) == [(1, "a"), (2, "x"), (5, "y")]
+
+
 def test_insert_conflict_writes_nothing(spark, wh):
     before = wh.versions("t")
     with pytest.raises(loading.KeyConflictError):
