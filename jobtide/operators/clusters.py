@@ -4,15 +4,10 @@ Two posting ids are linked when their descriptions are equal, or when
 company, title and location (each in key form) are all present and equal.
 Clusters are the connected components of those links.
 
-Links are never expanded into pairs. Each id points at the link groups it
-belongs to (at most two), and labels spread by alternating minimum
-aggregations: each group takes the least label of its members, each id the
-least label of its groups. Both steps are grouped aggregations with
-map-side partial aggregation, so a group holding a third of all ids costs
-no more than any other. The edge list is checkpointed once, so rounds never
-rescan the postings. Iteration stops when no label changes; lineage is cut
-with a reliable checkpoint each round so a lost executor recomputes at most
-one round.
+Links are never expanded into pairs: every member of a link group points at the
+group's least id, and the components of those links are found by contraction
+(:mod:`jobtide.operators.components`), so a long chain of reposts takes few
+rounds and a group holding a third of all ids is split like any other.
 """
 
 from __future__ import annotations
@@ -23,13 +18,12 @@ from pyspark.sql import functions as F
 from jobtide import schemas
 from jobtide.functions.text import lookup_key, parse_posting_date
 from jobtide.operators.cleaning import latest_per_key
-from jobtide.session import checkpoint_root
-
-MAX_ROUNDS = 100
+from jobtide.operators.components import connected_components, lookup_join
+from jobtide.session import stored
 
 
 def link_groups(latest: DataFrame) -> DataFrame:
-    """(id, group) edges for groups with at least two members.
+    """(id, group) rows: the text group and the company group of every posting.
 
     Texts are grouped by their SHA-256 digest so that long descriptions are
     not shuffled; the (company, title, location) triple by the digest of its
@@ -41,31 +35,8 @@ def link_groups(latest: DataFrame) -> DataFrame:
     all_present = parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
     triple_group = F.when(all_present, F.concat(F.lit("c"), F.sha2(F.to_json(F.array(*parts)),
                                                                     256)))
-    edges = latest.select("id", F.explode(F.array(text_group, triple_group)).alias("grp")) \
+    return latest.select("id", F.explode(F.array(text_group, triple_group)).alias("grp")) \
         .where(F.col("grp").isNotNull())
-    sizes = edges.groupBy("grp").agg(F.count("*").alias("_members"))
-    return edges.join(sizes.where(F.col("_members") > 1).select("grp"), "grp", "left_semi")
-
-
-def connected_labels(ids: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Least id of each id's component, by min-label propagation over groups."""
-    checkpoint_root(ids.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_min = (edges.join(labels, "id").groupBy("grp")
-                     .agg(F.min("label").alias("_glabel")))
-        offered = (edges.join(group_min, "grp").groupBy("id")
-                   .agg(F.min("_glabel").alias("_offer")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("_offer", "label")).alias("label"),
-                           (F.col("_offer") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if not changed:
-            return labels
-    raise RuntimeError(f"reposting clusters did not converge in {max_rounds} rounds")
 
 
 def repost_clusters(postings: DataFrame) -> DataFrame:
@@ -74,12 +45,17 @@ def repost_clusters(postings: DataFrame) -> DataFrame:
         postings.select("id", "text", "company_name", "role", "location",
                         *schemas.DELIVERY_ORDER),
         ["id"], schemas.DELIVERY_ORDER)
-    ids = latest.select("id")
-    labels = connected_labels(ids, link_groups(latest))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("id", F.col("label").alias("cluster_id"),
-                    F.col("cluster_size").cast("bigint")))
+    groups = stored(link_groups(latest), "repost-groups")
+    first = groups.groupBy("grp").agg(F.min("id").alias("b"), F.count("*").alias("_members"))
+    links = lookup_join(groups, first.where(F.col("_members") > 1), "grp") \
+        .select(F.col("id").alias("a"), "b")
+    clusters = stored(connected_components(links), "repost-clusters")
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("cluster_size"))
+    sized = lookup_join(clusters, sizes, "component") \
+        .select("id", F.col("component").alias("cluster_id"), "cluster_size")
+    alone = postings.select("id").distinct().join(clusters, "id", "left_anti")
+    return sized.unionByName(alone.select("id", F.col("id").alias("cluster_id"),
+                                          F.lit(1).cast("bigint").alias("cluster_size")))
 
 
 def repost_spans(postings: DataFrame, clustered: DataFrame) -> DataFrame:

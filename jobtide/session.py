@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,12 +63,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder below the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/jobtide/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """Path of a fresh folder below the checkpoint root, for one run of one job.
+
+    Spark creates the folder with the first table written into it.
+    """
+    return f"{checkpoint_root(spark)}/jobtide/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the checkpoint root and read it back.
+
+    Later steps read the written table, so its lineage is cut and the loss of an
+    executor never runs the steps before it again.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _checked_sizes: dict[tuple, int] = {}
