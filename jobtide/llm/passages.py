@@ -6,8 +6,9 @@ at the same places wherever it stands, whatever was inserted before it. Chunks a
 bytes on average, so a passage of some fifty words holds several whole ones.
 
 Chunks are compared by 64-bit digest. A chunk goes if a document with a smaller id has
-it too, and only as part of a stretch of 60 characters or more of such chunks: common
-phrases and single boilerplate lines stay.
+it too, and only as part of a stretch of such chunks with 100 characters or more, equal
+chunks counted once: common phrases, single boilerplate lines and words repeated over
+and over stay.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from jobtide.session import stored
 
 CHUNK_BYTES = 24
-LEAST_CHARS = 60
+LEAST_CHARS = 100
 GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, dtype=np.uint16)
 
 
@@ -83,15 +84,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
                 .where(F.col("first_doc_id") < F.col("last")).drop("last"))
     copies = (chunks.join(repeated, "digest").where(F.col("doc_id") > F.col("first_doc_id"))
-              .groupBy("doc_id", "start", "size").agg(F.min("first_doc_id").alias("first_doc_id")))
+              .groupBy("doc_id", "start", "size", "digest")
+              .agg(F.min("first_doc_id").alias("first_doc_id")))
     # Neighbouring chunks share the difference of their start and the sizes before them.
     before = (Window.partitionBy("doc_id").orderBy("start", "size")
               .rowsBetween(Window.unboundedPreceding, -1))
     stretch = F.col("start") - F.coalesce(F.sum("size").over(before), F.lit(0))
+    different = F.aggregate(F.collect_set(F.struct("digest", "size")), F.lit(0),
+                            lambda total, chunk: total + chunk["size"])
     return (copies.withColumn("stretch", stretch).groupBy("doc_id", "stretch")
             .agg(F.min("start").alias("start"), F.sum("size").cast("int").alias("size"),
-                 F.max_by("first_doc_id", F.struct("size", "start")).alias("first_doc_id"))
-            .where(F.col("size") >= least_chars)
+                 F.max_by("first_doc_id", F.struct("size", "start")).alias("first_doc_id"),
+                 different.alias("different"))
+            .where(F.col("different") >= least_chars)
             .select("doc_id", "start", "size", "first_doc_id"))
 
 

@@ -27,7 +27,7 @@ def test_cuts_follow_the_content():
 
 def test_shared_passages_go_and_other_text_stays(spark):
     rnd = random.Random(2)
-    shared = [words(rnd, 60) + " Straße 日本" for _ in range(20)]
+    shared = [words(rnd, 80) + " Straße 日本" for _ in range(20)]
     line = "This text may be shared under the same terms."  # an invented notice
     rows = []
     for i in range(200):
