@@ -7,7 +7,7 @@ write holds it:
   canonical: they follow from the lengths alone, shorter codes first, then by id.
 * ``blocks``: the documents in ascending id order, cut into blocks of whole documents.
   A block has its part and place, the ids and token counts of its documents, the number
-  of tokens before it in its part, the code bits, and the bit offset of every 512th
+  of tokens before it in its part, the code bits, and the bit offset of every 128th
   token. Each block decodes on its own, and within it all stretches decode side by side.
 
 Code lengths come from the counts of all ids in the corpus.
@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from jobtide.session import scratch_dir, stored
 
 MAX_CODE_BITS = 16
-STRETCH = 512
+STRETCH = 128
 BLOCK_TOKENS = 1 << 18
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 600_000
 BATCH_CHARS = 2_000_000
 BLOCK_SCHEMA = ("part int, block long, before long, doc_ids array<long>, counts array<int>, "
                 "offsets array<long>, bits binary")
@@ -51,29 +51,67 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.last_of_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last_of_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         one, two = (self.encode([t])[0] for t in ("bad", "word"))
         self.by_word = self.encode([" bad \n word ", "bad,", "word."]) == [
             one + two, one + self.encode([","])[0], two + self.encode(["."])[0]]
         self.clear()
 
     def clear(self) -> None:
+        # Words and their stems by number; a number's ids lie one after another.
         self.words: dict[str, int] = {}
-        self.stems: dict[str, list[int]] = {}
-        self.pool = [np.empty(0, np.int32)]
-        self.sizes = [0]
+        self.stems: dict[str, int] = {}
+        self.ids_of = np.empty(0, np.int32)
+        self.start = np.empty(0, np.int64)
+        self.size = np.empty(0, np.int64)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words``, all or none of letters only, and each word's number of ids."""
+        if words[0].isalpha():  # then all are, and none is split before the ids are found
+            lines = [" ".join(words[at:at + 200]) for at in range(0, len(words), 200)]
+            ids = np.concatenate([np.array(i, np.int32) for i in self.encode(lines)])
+            ends = np.flatnonzero(self.last_of_word[ids])
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        found = self.encode(words)
+        return (np.array([i for each in found for i in each], np.int32),
+                np.fromiter(map(len, found), np.int64, len(found)))
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> range:
+        """Remember ids under new numbers."""
+        first = len(self.size)
+        self.start = np.append(self.start, len(self.ids_of) + np.cumsum(sizes) - sizes)
+        self.size = np.append(self.size, sizes)
+        self.ids_of = np.append(self.ids_of, ids)
+        return range(first, len(self.size))
+
+    def gather(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered numbers in one array, and the number of each one's ids."""
+        sizes = self.size[numbers]
+        ends = np.cumsum(sizes)
+        shift = self.start[numbers] - ends + sizes
+        return self.ids_of[np.repeat(shift, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
     def learn(self, new: list[str]) -> None:
-        parts = [(w[:-1], w[-1]) if w[-1:] in (".", ",") and w[:-1].isalpha() else (w, "")
-                 for w in new]
-        unknown = list({p for pair in parts for p in pair if p not in self.stems})
-        self.stems.update(zip(unknown, self.encode(unknown)))
-        for word, (stem, end) in zip(new, parts):
-            self.words[word] = len(self.pool)
-            self.pool.append(np.array(self.stems[stem] + self.stems[end], np.int32))
-            self.sizes.append(len(self.pool[-1]))
+        parts = []
+        for word in new:
+            stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+            if not stem.isalpha():
+                stem, end = word, ""
+            parts.append((stem.lower() if stem.isascii() and stem.isalpha() else stem, end))
+        unknown = {p for pair in parts for p in pair}.difference(self.stems)
+        for chosen in ([w for w in unknown if w.isalpha()], [w for w in unknown if not w.isalpha()]):
+            if chosen:
+                self.stems.update(zip(chosen, self.add(*self.encode_words(chosen))))
+        numbers = np.array([self.stems[p] for pair in parts for p in pair], np.int64)
+        ids, sizes = self.gather(numbers)
+        ended = self.add(ids, sizes.reshape(-1, 2).sum(1))
+        self.words.update(zip(new, ended))
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of each text's ids."""
@@ -83,14 +121,13 @@ class WordEncoder:
                     np.fromiter(map(len, found), np.int64, len(found)))
         if len(self.words) > MEMO_WORDS:
             self.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn([w for w in {w for words in split for w in words} if w not in self.words])
-        at = np.fromiter((self.words[w] for words in split for w in words), np.int64)
-        sizes = np.array(self.sizes, np.int64)
-        ends = np.concatenate(([0], np.cumsum(sizes[at])))
-        places = np.concatenate(([0], np.cumsum(np.fromiter(map(len, split), np.int64, len(split)))))
-        ids = np.concatenate([self.pool[i] for i in at.tolist()]) if len(at) else self.pool[0]
-        return ids, np.diff(ends[places])
+        words = " ".join(texts).replace("\n", " ").split(" ")
+        if new := set(words).difference(self.words):
+            self.learn(list(new))
+        ids, sizes = self.gather(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+        counts = [t.count(" ") + t.count("\n") + 1 for t in texts]
+        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
+        return ids, np.diff(ends)
 
 
 @lru_cache(maxsize=2)
@@ -187,18 +224,26 @@ def pack(ids: np.ndarray, code: np.ndarray, length: np.ndarray) -> tuple[bytes,
     return (high + low).astype(">u2").tobytes(), starts[::STRETCH]
 
 
-def unpack(data: bytes, offsets: np.ndarray, count: int, symbol: np.ndarray,
-           length: np.ndarray) -> np.ndarray:
+def decoding_table(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For every 16 bits, the id whose code they begin with, and below it the code's length."""
+    order, _ = canonical_codes(ids, lengths)
+    table = np.ones(1 << MAX_CODE_BITS, np.int64)
+    entries = np.repeat((ids[order] << 5) | lengths[order], 1 << (MAX_CODE_BITS - lengths[order]))
+    table[:len(entries)] = entries
+    return table
+
+
+def unpack(data: bytes, offsets: np.ndarray, count: int, table: np.ndarray) -> np.ndarray:
     """The ids of a block; every stretch decodes in step with the others."""
-    out = np.zeros((len(offsets), STRETCH), np.uint32)
-    words = np.concatenate((np.frombuffer(data, ">u2").astype(np.int64), [0, 0]))
+    out = np.empty((STRETCH, len(offsets)), np.uint32)
+    words = np.append(np.frombuffer(data, ">u2").astype(np.int64), np.zeros(STRETCH + 2, np.int64))
     pairs = (words[:-1] << 16) | words[1:]
-    at, last = np.array(offsets, np.int64), len(pairs) - 1
-    for step in range(min(STRETCH, count)):
-        peek = (pairs[np.minimum(at >> 4, last)] >> (16 - (at & 15))) & 0xFFFF
-        out[:, step] = symbol[peek]
-        at += length[peek]
-    return out.reshape(-1)[:count]
+    at = np.array(offsets, np.int64)
+    for step in range(STRETCH):
+        entry = table[(pairs[at >> 4] >> (16 - (at & 15))) & 0xFFFF]
+        out[step] = entry >> 5
+        at += entry & 31
+    return out.T.reshape(-1)[:count]
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None,
@@ -264,17 +309,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """
     book = spark.read.parquet(f"{path}/codebook").orderBy("id").collect()
     ids, lengths = (np.array([r[k] for r in book], np.int64) for k in ("id", "length"))
-    order, codes = canonical_codes(ids, lengths)
-    steps = np.int64(1) << (MAX_CODE_BITS - lengths[order])
-    symbol, length = np.zeros(1 << MAX_CODE_BITS, np.uint32), np.zeros(1 << MAX_CODE_BITS, np.int64)
-    used = int(steps.sum())
-    symbol[:used], length[:used] = np.repeat(ids[order], steps), np.repeat(lengths[order], steps)
+    table = decoding_table(ids, lengths)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 counts = np.array(row["counts"], np.int64)
-                found = unpack(row["bits"], row["offsets"], int(counts.sum()), symbol, length)
+                found = unpack(row["bits"], row["offsets"], int(counts.sum()), table)
                 ends = np.cumsum(counts)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(row["doc_ids"], pa.int64()),
