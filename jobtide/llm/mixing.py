@@ -59,6 +59,13 @@ def source_targets(sizes: DataFrame, weights: DataFrame | None = None,
     return level.select("source", "source_size", target.alias("target"))
 
 
+def documents_before(counts: DataFrame, group: list[str], order: str) -> DataFrame:
+    """``counts`` with the sum of the counts before each row of its group, as ``before``."""
+    rows = (Window.partitionBy(*group).orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, -1))
+    return counts.withColumn("before", F.coalesce(F.sum("count").over(rows), F.lit(0)))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 max_copies: int = MAX_COPIES) -> DataFrame:
@@ -76,10 +83,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
                                 word_count(text_col).alias("size"))
                     .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices))), "sizes")
     key = ["source", "size", "slice"]
-    counts = narrow.groupBy(*key).agg(F.count("*").alias("n"))
-    before = (Window.partitionBy("source").orderBy("size", "slice")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    counts = counts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    # A window over a source has a row for each size of document, one over a size a row
+    # for each slice: neither grows with the number of documents.
+    smaller = documents_before(narrow.groupBy("source", "size").count(), ["source"], "size")
+    within = documents_before(narrow.groupBy(*key).count(), ["source", "size"], "slice")
+    smaller = smaller.select(F.col("source").alias("_source"), F.col("size").alias("_size"),
+                             F.col("before").alias("smaller"))
+    counts = (within.join(smaller, F.col("source").eqNullSafe(F.col("_source"))
+                          & (F.col("size") == F.col("_size")))
+              .select(*key, (F.col("before") + F.col("smaller")).alias("before")))
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(UNIT))
     step = F.when(F.col("source_size") > 0,
