@@ -16,7 +16,7 @@ KEY_TRIM_CHARS = " \t\n\r"
 # Posting dates the feed writes: an ISO date, optionally followed by 'T' or a
 # space and a time, optionally followed by 'Z' or a '+hh:mm' / '-hh:mm' offset.
 POSTING_DATE_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(?:Z|[+-]\d{2}:\d{2})?)?\z"
 )
 
 

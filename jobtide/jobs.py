@@ -352,7 +352,8 @@ def ingest_feed_pages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validate_postings(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.validate_postings(tables.postings(spark, d))
+    wh = warehouse(spark, "validate")
+    return pipelines.clean_valid_postings(wh, tables.postings(spark, d), tables.gazetteer(spark, d))
 
 
 # -- extracts and loads --------------------------------------------------------------
@@ -461,7 +462,12 @@ def sql_models(spark: SparkSession, d: str) -> DataFrame:
 # -- run log -----------------------------------------------------------------------------
 
 def run_history(spark: SparkSession, d: str) -> DataFrame:
-    return runlog.run_history(tables.run_log(spark, d))
+    """Record a run of reading the history, and return that of the runs before it."""
+    log = run_log_of(spark, d, "history-log")
+    before = tables.run_log(spark, d).select("pipeline_name", "run_id").distinct()
+    return pipelines.logged_run(log, "read_history", {}, lambda: (
+        runlog.run_history(log.read()).join(before, ["pipeline_name", "run_id"], "left_semi"),
+        "history read"))
 
 
 def run_health(spark: SparkSession, d: str) -> DataFrame:

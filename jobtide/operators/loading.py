@@ -38,21 +38,28 @@ def load_insert(wh: Warehouse, name: str, batch: DataFrame, key: list[str]) -> i
     """Append ``batch``, creating the table if absent.
 
     Fails, writing nothing, if a batch key is null, repeats in the batch or
-    is already in the table.
+    is already in the table. The check reads key columns only, and only the
+    batch is written.
     """
+    nulls, repeats = key_problems(batch.select(*key), key)
+    if nulls:
+        raise NullKeyError(f"{nulls} rows have a null key part of {key}")
+    if repeats:
+        raise KeyConflictError(f"{repeats} keys of {key} occur more than once in the batch")
     if not wh.exists(name):
-        return wh.commit(name, batch, key, duplicate_error=KeyConflictError)
+        return wh.commit(name, batch, key, unique_keys=True)
     target = wh.read(name)
-    return wh.commit(name, target.unionByName(batch.select(*target.columns)), key,
-                     duplicate_error=KeyConflictError)
+    if not key_conflicts(target, batch.select(*key), key).isEmpty():
+        raise KeyConflictError(f"keys of {key} are already in {name!r}")
+    return wh.append(name, batch.select(*target.columns))
 
 
 def load_overwrite(wh: Warehouse, name: str, rows: DataFrame,
                    key: list[str] | None = None) -> int:
     """Replace the table with exactly ``rows`` (column set and types of ``rows``).
 
-    With a key, a null or repeated key fails the load before anything is
-    written.
+    With a key, a null or repeated key fails the load: the new rows are written
+    once, checked, and dropped again, and the table keeps its content.
     """
     return wh.commit(name, rows, key)
 
@@ -83,7 +90,7 @@ def upsert_frame(target: DataFrame, batch: DataFrame, key: list[str],
 
 def load_upsert(wh: Warehouse, name: str, batch: DataFrame, key: list[str],
                 order: list[str] | None = None, keep_newer: bool = False,
-                max_records_per_file: int | None = None, unique_batch: bool = False) -> int:
+                unique_batch: bool = False) -> int:
     """Merge ``batch`` into table ``name`` and commit the result as a new snapshot.
 
     A null key always fails; a repeated key fails unless ``order`` says which
@@ -96,13 +103,13 @@ def load_upsert(wh: Warehouse, name: str, batch: DataFrame, key: list[str],
     deduplicated = bool(order) or unique_batch
     if not wh.exists(name):
         first = latest_per_key(batch, key, order) if order else batch
-        return wh.commit(name, first, key, max_records_per_file, unique_keys=deduplicated)
+        return wh.commit(name, first, key, unique_keys=deduplicated)
     target = wh.read(name)
     merged = upsert_frame(target, batch, key, order, keep_newer)
     # The newest-row merge keeps one row per key; so does a deduplicated
     # batch over a snapshot already checked under the same key.
     unique = keep_newer or (deduplicated and set(key_of(target.schema)) == set(key))
-    return wh.commit(name, merged, key, max_records_per_file, unique_keys=unique)
+    return wh.commit(name, merged, key, unique_keys=unique)
 
 
 def create_table_as(wh: Warehouse, name: str, query: DataFrame) -> int:
@@ -111,18 +118,18 @@ def create_table_as(wh: Warehouse, name: str, query: DataFrame) -> int:
 
 
 def replicate_table(source: DataFrame, selected: DataFrame, replica: Warehouse, name: str,
-                    key: list[str], batch_rows: int = 1000) -> int:
+                    key: list[str]) -> int:
     """Upsert ``selected`` rows into a replica with the source's columns, types and key.
 
     The replica is created with every source column; columns the selection
     lacks are null in the upserted rows, even where an earlier copy had
-    values. Each write task emits files of at most ``batch_rows`` rows.
+    values.
     """
     schema = with_key(source.schema, key)
     rows = conform_schema(selected, schema)
     if replica.exists(name) and key_of(replica.read(name).schema) not in ([], key):
         raise KeyConflictError(f"replica {name!r} has a different key")
-    return load_upsert(replica, name, rows, key, max_records_per_file=batch_rows)
+    return load_upsert(replica, name, rows, key)
 
 
 def keys_exist(candidates: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:

@@ -118,6 +118,16 @@ def clean_into_job_table(wh: Warehouse, deliveries: DataFrame, gazetteer: DataFr
     return job_view(wh.read(table))
 
 
+def clean_valid_postings(wh: Warehouse, postings: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Write the deliveries that fail a check to a table of their own and clean the others.
+
+    Returns the written quarantine rows: id, fetch_id, page and the first failed check.
+    """
+    loading.create_table_as(wh, "quarantined_postings", cleaning.validate_postings(postings))
+    clean_into_job_table(wh, cleaning.valid_postings(postings), gazetteer)
+    return wh.read("quarantined_postings")
+
+
 def job_view(stored: DataFrame) -> DataFrame:
     return stored.select(*schemas.JOBS_COLUMNS)
 
@@ -142,6 +152,7 @@ def load_population(wh: Warehouse, clean_pop: DataFrame, table: str = "populatio
 
     A repeated or null rank fails before anything is written.
     """
+    loading.check_keys(clean_pop.select(*schemas.POPULATION_KEY), schemas.POPULATION_KEY)
     loading.load_overwrite(wh, table, clean_pop, schemas.POPULATION_KEY)
     return wh.read(table)
 
@@ -166,7 +177,7 @@ def run_jobs_etl(spark: SparkSession, wh: Warehouse, log: RunLog, postings: Data
                  pages: DataFrame, city_population: DataFrame, gazetteer: DataFrame,
                  work_dir: str, config: dict | None = None) -> DataFrame:
     """The whole scheduled ingest-and-serve run; returns the flagship report."""
-    config = config or {"search_query": "data engineer", "refresh_pages": 1}
+    config = config or {"pages": "all landed", "failed_pages": "quarantined_pages"}
 
     def body() -> tuple[DataFrame, str]:
         deliveries = all_deliveries(postings, pages)
@@ -177,7 +188,9 @@ def run_jobs_etl(spark: SparkSession, wh: Warehouse, log: RunLog, postings: Data
             clean_pop, _ = prepare_population(city_population, gazetteer, out_dir)
             return load_population(wh, clean_pop)
 
-        _, jobs, population = run_concurrently(
+        _, _, jobs, population = run_concurrently(
+            lambda: loading.create_table_as(wh, "quarantined_pages",
+                                            feed.quarantined_pages(pages)),
             lambda: loading.load_upsert(wh, "jobs_raw", raw.select(*schemas.FEED_COLUMNS),
                                         schemas.RAW_KEY, unique_batch=True),
             lambda: clean_into_job_table(wh, deliveries, gazetteer),
@@ -206,7 +219,7 @@ def replicate_and_report(spark: SparkSession, replica: Warehouse, log: RunLog,
 
     Returns one row per report with its row count.
     """
-    config = config or {"extract_type": "full", "chunksize": 1000}
+    config = config or {"extract_type": "full"}
 
     def body() -> tuple[DataFrame, str]:
         run_concurrently(

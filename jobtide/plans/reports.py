@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.locations import RESOLVED
 from jobtide.functions.text import year_month_label
 from jobtide.operators.locations import largest_per_city
-from jobtide.session import sized_broadcast
+from jobtide.session import sized_broadcast, stored
 
 # Year buckets: June 2023 to June 2024 is the current year, June 2022 to May
 # 2023 the last year (both ends inclusive, earlier bucket wins on overlap).
@@ -128,7 +128,7 @@ def with_group_total(df: DataFrame, group_col: str, total_col: str) -> DataFrame
     value set is fixed by its definition, so the broadcast side is bounded.
     """
     totals = df.groupBy(group_col).agg(F.count("*").alias(total_col))
-    totals = sized_broadcast(totals.withColumnRenamed(group_col, "_grp"))
+    totals = F.broadcast(totals.withColumnRenamed(group_col, "_grp"))
     return (df.join(totals, df[group_col].eqNullSafe(totals["_grp"]), "left")
             .drop("_grp"))
 
@@ -153,8 +153,9 @@ def running_count(jobs: DataFrame, num_ranges: int | None = None) -> DataFrame:
     order = [F.col("date_posted").asc_nulls_last(), F.col("job_id").asc_nulls_last(),
              F.col("job_title").asc_nulls_last()]
     rows = jobs.select("employment_type", "date_posted", "job_id", "job_title")
-    sliced = (rows.repartitionByRange(n, F.col("employment_type").asc_nulls_first(), *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    # The slices come from sampled bounds; written once, every later step sees the same.
+    sliced = stored(rows.repartitionByRange(n, F.col("employment_type").asc_nulls_first(), *order)
+                    .withColumn("_slice", F.spark_partition_id()), "date-slices")
     per_slice = sliced.groupBy("employment_type", "_slice").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("employment_type").orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -163,7 +164,7 @@ def running_count(jobs: DataFrame, num_ranges: int | None = None) -> DataFrame:
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("employment_type", "_slice").orderBy(*order)
     counted = sliced.withColumn("_local", F.row_number().over(within))
-    offsets = sized_broadcast(offsets)
+    offsets = F.broadcast(offsets)  # one row per slice and type in it
     joined = counted.join(offsets,
                           counted["employment_type"].eqNullSafe(offsets["_type"])
                           & (counted["_slice"] == offsets["_s"]), "left")
@@ -418,12 +419,12 @@ def keyword_demand(jobs: DataFrame) -> DataFrame:
     per distinct keyword, and rows without keywords add only to the year total.
     Rows whose date did not parse fall in the null year. Counts are grouped
     with partial aggregation, so a keyword on a third of all rows costs one
-    row per task before the shuffle; the year totals (a handful of rows) are
-    broadcast back after a size check.
+    row per task before the shuffle; the year totals, one row a year, are
+    broadcast back.
     """
     year = F.year("date_posted").alias("year")
-    totals = sized_broadcast(jobs.groupBy(year).agg(F.count("*").alias("year_postings"))
-                             .withColumnRenamed("year", "_year"))
+    totals = F.broadcast(jobs.groupBy(year).agg(F.count("*").alias("year_postings"))
+                         .withColumnRenamed("year", "_year"))
     counts = (jobs.select(year, F.explode(F.array_distinct("keywords")).alias("keyword"))
               .where(F.col("keyword").isNotNull())
               .groupBy("year", "keyword").agg(F.count("*").alias("num_postings")))

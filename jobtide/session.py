@@ -21,10 +21,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Largest row count we are willing to ship to every executor as a broadcast
-# hash table. The gazetteer and the population listing are dimension tables
-# of a few thousand rows; anything above this falls back to a shuffled join.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension table that is shipped to every executor as a broadcast hash
+# table, measured as JSON text. Anything above falls back to a shuffled join.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
 def build_session(master: str = "local[*]", app: str = "jobtide",
@@ -84,28 +83,24 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 _checked_sizes: dict[tuple, int] = {}
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> int:
-    """Row count of ``df``, counting at most ``max_rows + 1`` rows.
+def text_bytes(df: DataFrame) -> int:
+    """Size of all rows of ``df`` as JSON text, summed where the rows are.
 
-    The result is remembered for the session under the plan's semantic hash
-    and the exact input files, so a dimension read by many jobs is checked
-    once, and a rewritten input (new files) is checked again.
+    The result is remembered for the session under the plan's semantic hash, so
+    a dimension that many jobs read is measured once.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
-           tuple(sorted(df.inputFiles())), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     if key not in _checked_sizes:
-        _checked_sizes[key] = df.limit(max_rows + 1).count()
+        size = F.octet_length(F.to_json(F.struct("*"))).cast("long")
+        _checked_sizes[key] = df.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
     return _checked_sizes[key]
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a dimension for broadcast only if it has at most ``max_bytes``.
 
-    The count stops after ``max_rows + 1`` rows, so checking a large input
-    costs little; above the bound the plain DataFrame is returned and the
-    planner shuffles both sides (adaptive execution may still broadcast it
-    once runtime sizes are known).
+    Above the bound the plain DataFrame is returned and the planner shuffles both
+    sides. Measuring runs the plan of ``df`` once: use it for dimension tables, and
+    plain ``F.broadcast`` where a definition bounds the rows.
     """
-    if bounded_rows(df, max_rows) <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if text_bytes(df) <= max_bytes else df

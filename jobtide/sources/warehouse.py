@@ -21,6 +21,7 @@ so a copy of the table carries its key along with its column types.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,7 +134,6 @@ class Warehouse:
         return key_of(self.read(name).schema)
 
     def commit(self, name: str, df: DataFrame, key: list[str] | None = None,
-               max_records_per_file: int | None = None,
                duplicate_error: type[DuplicateKeyError] = DuplicateKeyError,
                unique_keys: bool = False) -> int:
         """Write ``df`` as the next snapshot of ``name`` and return its number.
@@ -150,10 +150,7 @@ class Warehouse:
         folders = self._snapshot_folders(name)
         version = (folders[-1][0] + 1) if folders else 1
         path = self.snapshot_path(name, version)
-        writer = df.write.mode("errorifexists")
-        if max_records_per_file:
-            writer = writer.option("maxRecordsPerFile", max_records_per_file)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         if key:
             written = self.spark.read.parquet(path).select(*key)
             if unique_keys:
@@ -168,6 +165,30 @@ class Warehouse:
         self._mark(path)
         return version
 
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows, whose keys the caller has checked, to the current snapshot."""
+        version = self.versions(name)[-1]
+        df.write.mode("append").parquet(self.snapshot_path(name, version))
+        return version
+
+    def land(self, name: str, df: DataFrame) -> None:
+        """Write rows beside a table, to be merged into it later."""
+        df.write.parquet(f"{self.table_path(name)}_landed/{uuid.uuid4().hex}")
+
+    def landed(self, name: str) -> list[str]:
+        """Folders of landed rows, completely written and not yet merged."""
+        fs, base = _fs_and_path(self.spark, f"{self.table_path(name)}_landed")
+        if not fs.exists(base):
+            return []
+        path_of = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        folders = [s.getPath() for s in fs.listStatus(base)]
+        return sorted(f.toString() for f in folders if fs.exists(path_of(f, "_SUCCESS"))
+                      and not fs.exists(path_of(f, COMMIT_MARKER)))
+
+    def mark_merged(self, folders: list[str]) -> None:
+        for folder in folders:
+            self._mark(folder)
+
     def _mark(self, path: str) -> None:
         fs, hpath = _fs_and_path(self.spark, f"{path}/{COMMIT_MARKER}")
         fs.create(hpath, False).close()

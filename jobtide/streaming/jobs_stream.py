@@ -1,7 +1,8 @@
 """Structured Streaming upserts of postings into the job table.
 
-Postings are read as a file stream. Each micro-batch is cleaned and merged
-into the keyed job table by ``foreachBatch``; the merge keeps, per key, the
+Postings are read as a file stream. ``foreachBatch`` cleans each micro-batch and
+writes it beside the keyed job table; one merge at the end of the run takes in all
+of them, so a batch costs its own rows, not the table's. The merge keeps, per key, the
 newest delivery of table and batch together, so it is idempotent and
 independent of how the stream is split: a replayed batch changes nothing and
 a late row never replaces a later delivery. Stream progress lives in the
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
 from jobtide.operators import loading
-from jobtide.operators.cleaning import clean_jobs
+from jobtide.operators.cleaning import clean_jobs, latest_per_key, null_role_rows
 from jobtide.plans import reports
 from jobtide.sources.warehouse import Warehouse
 
@@ -32,10 +33,40 @@ def postings_stream(spark: SparkSession, path: str,
 
 def upsert_batch(wh: Warehouse, batch: DataFrame, gazetteer: DataFrame,
                  table: str = JOB_TABLE) -> None:
-    """Clean one micro-batch and merge it into the job table, newest delivery wins."""
-    cleaned = clean_jobs(batch, gazetteer, keep_order_columns=True)
-    loading.load_upsert(wh, table, cleaned, schemas.JOBS_KEY, order=schemas.DELIVERY_ORDER,
-                        keep_newer=True)
+    """Clean one batch and merge it into the job table, newest delivery wins."""
+    land_batch(wh, batch, gazetteer, table)
+    merge_landed(wh, table)
+
+
+def land_batch(wh: Warehouse, batch: DataFrame, gazetteer: DataFrame,
+               table: str = JOB_TABLE) -> None:
+    """Write one cleaned micro-batch beside the job table, and its untitled rows beside that.
+
+    A replayed batch lands again; merging the same deliveries twice changes nothing.
+    """
+    batch.persist()
+    wh.land(table, clean_jobs(batch, gazetteer, keep_order_columns=True))
+    untitled = null_role_rows(batch)
+    if not untitled.isEmpty():
+        wh.land(f"{table}_rejected", untitled)
+    batch.unpersist()
+
+
+def current_jobs(wh: Warehouse, folders: list[str], table: str = JOB_TABLE) -> DataFrame:
+    """The job table with the landed batches in ``folders`` merged in."""
+    landed = wh.spark.read.parquet(*folders)
+    if not wh.exists(table):
+        return latest_per_key(landed, schemas.JOBS_KEY, schemas.DELIVERY_ORDER)
+    return loading.upsert_frame(wh.read(table), landed, schemas.JOBS_KEY,
+                                schemas.DELIVERY_ORDER, keep_newer=True)
+
+
+def merge_landed(wh: Warehouse, table: str = JOB_TABLE) -> None:
+    """Merge all landed batches, also those of a stopped run, in one write of the table."""
+    folders = wh.landed(table)
+    if folders:
+        wh.commit(table, current_jobs(wh, folders, table), schemas.JOBS_KEY, unique_keys=True)
+        wh.mark_merged(folders)
 
 
 def stream_upsert(spark: SparkSession, source_path: str, gazetteer: DataFrame,
@@ -43,12 +74,13 @@ def stream_upsert(spark: SparkSession, source_path: str, gazetteer: DataFrame,
                   table: str = JOB_TABLE) -> DataFrame:
     """Run the stream over everything available now and return the job table."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(wh, batch, gazetteer, table)
+        land_batch(wh, batch, gazetteer, table)
 
     query = (postings_stream(spark, source_path, max_files_per_trigger).writeStream
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    merge_landed(wh, table)
     return wh.read(table).select(*schemas.JOBS_COLUMNS)
 
 
@@ -57,13 +89,13 @@ def stream_jobs_per_location(spark: SparkSession, source_path: str, gazetteer: D
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the flagship report current while postings stream in.
 
-    After each batch is merged into the job table the report is rebuilt from
-    the whole current table, so a posting delivered twice counts once and a
-    moved location moves its count.
+    After each batch the report is rebuilt from the job table and the batches
+    landed since, so a posting delivered twice counts once and a moved location
+    moves its count. The table itself is written once, when the run ends.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_batch(wh, batch, gazetteer)
-        jobs = wh.read(JOB_TABLE).select(*schemas.JOBS_COLUMNS)
+        land_batch(wh, batch, gazetteer)
+        jobs = current_jobs(wh, wh.landed(JOB_TABLE)).select(*schemas.JOBS_COLUMNS)
         loading.create_table_as(wh, "jobs_per_location",
                                 reports.jobs_per_location(reports.serving_jobs(jobs), serving_pop))
 
@@ -71,6 +103,7 @@ def stream_jobs_per_location(spark: SparkSession, source_path: str, gazetteer: D
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    merge_landed(wh)
     if not wh.exists("jobs_per_location"):
         empty = spark.createDataFrame([], reports.jobs_per_location(
             reports.serving_jobs(spark.createDataFrame([], schemas.JOBS)), serving_pop).schema)

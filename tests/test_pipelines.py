@@ -88,10 +88,8 @@ def test_population_csv_round_trip(spark, sf_small, scratch):
         [(1, 1, None, ' "Quoted", city ', "L'Île\nnord", 0.5, "w", 7),
          (2, 2, 2, "", "  ", None, None, 8)], schemas.CITY_POPULATION)
     sink_csv(odd, f"{scratch}/odd")
-    back = rows_of_spark(scan_csv(spark, f"{scratch}/odd"))
-    assert back == rows_of_spark(odd.toDF(*[c.lower() for c in odd.columns])
-                                 .na.replace("", None, subset=["city"])) or \
-        back == rows_of_spark(odd)
+    assert rows_of_spark(scan_csv(spark, f"{scratch}/odd")) == \
+        rows_of_spark(odd.toDF(*[c.lower() for c in odd.columns]))
 
 
 def test_sql_models(spark, sf_small, scratch):

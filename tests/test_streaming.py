@@ -31,6 +31,7 @@ def test_stream_equals_batch_for_any_split(spark, sf_small, scratch):
         got = jobs_stream.stream_upsert(spark, landing, gaz, Warehouse(spark, f"{scratch}/wh-{parts}"),
                                         f"{scratch}/ck-{parts}", max_files_per_trigger=1)
         assert rows_of_spark(got) == expected
+        assert len(Warehouse(spark, f"{scratch}/wh-{parts}").versions("jobs")) == 1
 
 
 def test_restart_and_replay_change_nothing(spark, sf_small, scratch):
