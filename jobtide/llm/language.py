@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 100
-SAMPLE_CHARS = 60_000
+SAMPLE_CHARS = 30_000
 SYMBOLS = 64  # 0: no letter, 1: letter seen in no sample
 STRETCH = 256
 SHARPNESS = 60.0
+BATCH_CHARS = 1_000_000
 RESTART = np.uint32(1 << 31)
 
 
@@ -142,8 +143,17 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """(language, confidence from 0 to 1) of every text."""
-        if not texts:
-            return []
+        out, at = [], 0
+        while at < len(texts):
+            stop, chars = at, 0
+            while stop < len(texts) and (stop == at or chars + len(texts[stop]) <= BATCH_CHARS):
+                chars += len(texts[stop])
+                stop += 1
+            out += self.predict_batch(texts[at:stop])
+            at = stop
+        return out
+
+    def predict_batch(self, texts: list[str]) -> list[tuple[str, float]]:
         counts, letters_in = self.phrases(texts)
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)

@@ -29,8 +29,8 @@ from jobtide.session import scratch_dir, stored
 MAX_CODE_BITS = 16
 STRETCH = 128
 BLOCK_TOKENS = 1 << 18
-MEMO_WORDS = 600_000
-BATCH_CHARS = 2_000_000
+MEMO_WORDS = 400_000
+BATCH_CHARS = 1_000_000
 BLOCK_SCHEMA = ("part int, block long, before long, doc_ids array<long>, counts array<int>, "
                 "offsets array<long>, bits binary")
 
