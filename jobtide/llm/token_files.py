@@ -16,6 +16,7 @@ Code lengths come from the counts of all ids in the corpus.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,8 +30,10 @@ from jobtide.session import scratch_dir, stored
 MAX_CODE_BITS = 16
 STRETCH = 128
 BLOCK_TOKENS = 1 << 18
-MEMO_WORDS = 400_000
+MEMO_WORDS = 600_000
 BATCH_CHARS = 1_000_000
+# Letters of other scripts, which a tokenizer may split one by one.
+BEYOND_LATIN = re.compile("[^\\x00-\\u024f]")
 BLOCK_SCHEMA = ("part int, block long, before long, doc_ids array<long>, counts array<int>, "
                 "offsets array<long>, bits binary")
 
@@ -39,8 +42,7 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, one word at a time.
 
     Such a tokenizer gives each word, between blanks or line feeds, the same ids
-    wherever it stands, so a word is encoded once and remembered. Letters followed by
-    one full stop or comma are remembered as the two pieces that they are split into.
+    wherever it stands, so a word is encoded once and remembered.
     A tokenizer that keeps white space encodes whole texts.
     """
 
@@ -60,9 +62,8 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        # Words and their stems by number; a number's ids lie one after another.
+        # Words by number; a number's ids lie one after another.
         self.words: dict[str, int] = {}
-        self.stems: dict[str, int] = {}
         self.ids_of = np.empty(0, np.int32)
         self.start = np.empty(0, np.int64)
         self.size = np.empty(0, np.int64)
@@ -70,14 +71,19 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``words``, all or none of letters only, and each word's number of ids."""
-        if words[0].isalpha():  # then all are, and none is split before the ids are found
+    def encode_words(self, words: list[str], pieces: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``words`` and each word's number of ids.
+
+        ``pieces`` says into how many pieces the tokenizer splits each word, 0 if that
+        is not known. Words of known pieces are encoded many at a time. A piece whose
+        end is not in the vocabulary lacks its mark, and then each is encoded by itself.
+        """
+        if pieces:
             lines = [" ".join(words[at:at + 200]) for at in range(0, len(words), 200)]
             ids = np.concatenate([np.array(i, np.int32) for i in self.encode(lines)])
             ends = np.flatnonzero(self.last_of_word[ids])
-            if len(ends) == len(words):
-                return ids, np.diff(ends, prepend=-1)
+            if len(ends) == len(words) * pieces:
+                return ids, np.diff(ends[pieces - 1::pieces], prepend=-1)
         found = self.encode(words)
         return (np.array([i for each in found for i in each], np.int32),
                 np.fromiter(map(len, found), np.int64, len(found)))
@@ -97,21 +103,15 @@ class WordEncoder:
         shift = self.start[numbers] - ends + sizes
         return self.ids_of[np.repeat(shift, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
 
-    def learn(self, new: list[str]) -> None:
-        parts = []
-        for word in new:
-            stem, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-            if not stem.isalpha():
-                stem, end = word, ""
-            parts.append((stem.lower() if stem.isascii() and stem.isalpha() else stem, end))
-        unknown = {p for pair in parts for p in pair}.difference(self.stems)
-        for chosen in ([w for w in unknown if w.isalpha()], [w for w in unknown if not w.isalpha()]):
-            if chosen:
-                self.stems.update(zip(chosen, self.add(*self.encode_words(chosen))))
-        numbers = np.array([self.stems[p] for pair in parts for p in pair], np.int64)
-        ids, sizes = self.gather(numbers)
-        ended = self.add(ids, sizes.reshape(-1, 2).sum(1))
-        self.words.update(zip(new, ended))
+    def learn(self, new: set[str]) -> None:
+        """Encode and remember ``new`` words."""
+        latin = [w for w in new if w.isascii() or not BEYOND_LATIN.search(w)]
+        plain = [w for w in latin if w.isalpha()]
+        ended = [w for w in latin if w[-1:] in (".", ",") and w[:-1].isalpha()]
+        other = list(new.difference(plain, ended))
+        for words, pieces in ((plain, 1), (ended, 2), (other, 0)):
+            if words:
+                self.words.update(zip(words, self.add(*self.encode_words(words, pieces))))
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of each text's ids."""
@@ -123,7 +123,7 @@ class WordEncoder:
             self.clear()
         words = " ".join(texts).replace("\n", " ").split(" ")
         if new := set(words).difference(self.words):
-            self.learn(list(new))
+            self.learn(new)
         ids, sizes = self.gather(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
         counts = [t.count(" ") + t.count("\n") + 1 for t in texts]
         ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
@@ -135,9 +135,15 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, id_col: str = "doc_id",
-             text_col: str = "text") -> DataFrame:
-    """``(doc_id, ids)`` with the ids as little-endian unsigned 32-bit integers."""
+def id_type(tokenizer: str, end_id: int | None) -> str:
+    """The narrowest unsigned integers, of 16 or 32 bits, that hold every id."""
+    top = max(len(encoder(tokenizer).last_of_word) - 1, end_id or 0)
+    return "<u2" if top < 1 << 16 else "<u4"
+
+
+def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, width: str = "<u4",
+             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(doc_id, ids)`` with the ids as little-endian unsigned integers of type ``width``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = [] if end_id is None else [end_id]
         for batch in batches:
@@ -149,8 +155,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, id_col: str =
                     chars += len(texts[stop])
                     stop += 1
                 ids, counts = encoder(tokenizer).ids(texts[at:stop])
-                parts = np.split(ids.astype("<u4"), np.cumsum(counts)[:-1])
-                tail = np.array(end, "<u4").tobytes()
+                parts = np.split(ids.astype(width), np.cumsum(counts)[:-1])
+                tail = np.array(end, width).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, stop - at),
                      pa.array([p.tobytes() + tail for p in parts], pa.binary())], ["doc_id", "ids"])
@@ -160,13 +166,13 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, id_col: str =
             .mapInArrow(run, "doc_id long, ids binary"))
 
 
-def count_ids(tokens: DataFrame) -> DataFrame:
+def count_ids(tokens: DataFrame, width: str = "<u4") -> DataFrame:
     """``(id, n)`` over all documents, summed within each task before the shuffle."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_py(), "<u4"))
+                found = np.bincount(np.frombuffer(ids.as_py(), width))
                 if len(found) > len(total):
                     total, found = found, total
                 total[:len(found)] += found
@@ -255,9 +261,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     first. An empty table gives an empty file set. Other columns are not read.
     """
     spark = docs.sparkSession
-    tokens = stored(tokenize(docs, tokenizer, end_id, id_col, text_col), "token-ids")
+    width = id_type(tokenizer, end_id)
+    tokens = stored(tokenize(docs, tokenizer, end_id, width, id_col, text_col), "token-ids")
     # The codebook is as long as the tokenizer's vocabulary, whatever the corpus.
-    counts = count_ids(tokens).orderBy("id").collect()
+    counts = count_ids(tokens, width).orderBy("id").collect()
     ids = np.array([r.id for r in counts], np.int64)
     lengths = np.array(code_lengths([r.n for r in counts]), np.int64)
     spark.createDataFrame(list(zip(ids.tolist(), lengths.tolist())), "id long, length long") \
@@ -287,7 +294,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
         for batch in batches:
             for name, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
                 names.append(name)
-                parts.append(np.frombuffer(ids.as_py(), "<u4"))
+                parts.append(np.frombuffer(ids.as_py(), width))
                 size += len(parts[-1])
                 if size >= BLOCK_TOKENS:
                     yield flush()
