@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
-from jobtide.operators import cleaning, clusters, loading, locations, runlog, sketches
+from jobtide.operators import (
+    cleaning, clusters, history, loading, locations, named_places, runlog, sketches)
 from jobtide.plans import pipelines, reports, sql_model
 from jobtide.session import scratch_dir
 from jobtide.sources import extract as extracts
@@ -510,6 +511,28 @@ def company_share(spark: SparkSession, d: str) -> DataFrame:
     return reports.company_share(clean_job_rows(spark, d))
 
 
+def skill_pairs(spark: SparkSession, d: str) -> DataFrame:
+    return reports.skill_pairs(clean_job_rows(spark, d))
+
+
+def report_coverage(spark: SparkSession, d: str) -> DataFrame:
+    return reports.report_coverage(
+        clean_job_rows(spark, d), reports.serving_population(clean_population_rows(spark, d)))
+
+
+def posting_history(spark: SparkSession, d: str) -> DataFrame:
+    return history.posting_history(tables.postings(spark, d))
+
+
+def named_city_jobs(spark: SparkSession, d: str) -> DataFrame:
+    return named_places.named_city_jobs(clean_job_rows(spark, d), tables.city_population(spark, d))
+
+
+def remote_job_countries(spark: SparkSession, d: str) -> DataFrame:
+    return named_places.remote_job_countries(clean_job_rows(spark, d),
+                                             tables.city_population(spark, d))
+
+
 def approx_distinct_companies(spark: SparkSession, d: str) -> DataFrame:
     return sketches.approx_distinct_companies(clean_job_rows(spark, d))
 

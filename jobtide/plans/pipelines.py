@@ -22,6 +22,7 @@ from jobtide import schemas
 from jobtide.operators import cleaning, loading, locations
 from jobtide.operators.runlog import FAIL, SUCCESS, RunLog
 from jobtide.plans import reports
+from jobtide.session import stored
 from jobtide.sources import extract as extracts
 from jobtide.sources import feed
 from jobtide.sources.files import sink_csv
@@ -256,3 +257,16 @@ def incremental_replica(replica: Warehouse, jobs: DataFrame,
     selected = extracts.extract(source, "incremental", "date_posted", mark)
     loading.replicate_table(jobs, selected, replica, table, schemas.JOBS_KEY)
     return selected
+
+
+def repair_replica(replica: Warehouse, jobs: DataFrame, table: str = "replica_jobs") -> DataFrame:
+    """Find and mend the replica rows that copying by latest posting date leaves wrong.
+
+    Such a copy misses jobs that arrive late and changes to jobs already copied.
+    Returns the keys that were wrong; only their rows are written.
+    """
+    source = reports.replica_jobs(jobs)
+    wrong = stored(reports.replica_differences(source, replica.read(table)), "replica-differences")
+    rows = source.join(wrong.select(*schemas.JOBS_KEY), schemas.JOBS_KEY, "left_semi")
+    loading.replicate_table(jobs, rows, replica, table, schemas.JOBS_KEY)
+    return wrong

@@ -454,6 +454,28 @@ _QUERIES = {
         SELECT company_name, count(*) AS num_postings,
                count(*) / (SELECT count(*) FROM clean_jobs) AS share
         FROM clean_jobs GROUP BY company_name""",
+    "skill_pairs": """
+        WITH skill AS (
+          SELECT DISTINCT job_id, job_title, k
+          FROM clean_jobs, LATERAL (SELECT unnest(keywords) AS k) WHERE k IS NOT NULL),
+        per_skill AS (SELECT k, count(*) AS n FROM skill GROUP BY k),
+        pair AS (
+          SELECT x.k AS skill_a, y.k AS skill_b, count(*) AS num_jobs
+          FROM skill x JOIN skill y USING (job_id, job_title) WHERE x.k < y.k GROUP BY ALL)
+        SELECT skill_a, skill_b, num_jobs,
+               num_jobs * (SELECT count(DISTINCT (job_id, job_title)) FROM skill) / (a.n * b.n)
+                 AS lift
+        FROM pair JOIN per_skill a ON a.k = skill_a JOIN per_skill b ON b.k = skill_b""",
+    "report_coverage": """
+        WITH judged AS (
+          SELECT source, CASE WHEN location_status <> 'resolved' THEN location_status
+              WHEN EXISTS (SELECT 1 FROM serving_population p
+                           WHERE p.city = resolved_city AND p.country = resolved_country)
+                THEN 'counted' ELSE 'not_listed' END AS outcome
+          FROM clean_jobs)
+        SELECT source, outcome, count(*) AS num_jobs,
+               count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
+        FROM judged GROUP BY source, outcome""",
 }
 
 

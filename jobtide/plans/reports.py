@@ -444,3 +444,59 @@ def company_share(jobs: DataFrame) -> DataFrame:
     counts = jobs.groupBy("company_name").agg(F.count("*").alias("num_postings"))
     return counts.select("company_name", F.col("num_postings").cast("bigint"),
                          (F.col("num_postings") / total).alias("share"))
+
+
+def skill_pairs(jobs: DataFrame) -> DataFrame:
+    """Jobs that ask for two skills together, and how much more often than by chance.
+
+    ``lift`` is the pair's share of the jobs with any skill over the product of both
+    skills' shares. The cleaned skill lists are written once and read for the pairs,
+    the single skills and the total.
+    """
+    skills = F.array_distinct(F.array_compact("keywords"))
+    listed = stored(jobs.select(skills.alias("skills")).where(F.size("skills") > 0), "skills")
+    total = listed.agg(F.count("*")).scalar()
+    single = listed.select(F.explode("skills").alias("skill")).groupBy("skill").count()
+    pairs = (listed.select("skills", F.explode("skills").alias("skill_a"))
+             .select("skill_a", F.explode(F.filter("skills", lambda s: s > F.col("skill_a")))
+                     .alias("skill_b"))
+             .groupBy("skill_a", "skill_b").agg(F.count("*").alias("num_jobs")))
+    return (pairs.join(single.toDF("skill_a", "_a"), "skill_a")
+            .join(single.toDF("skill_b", "_b"), "skill_b")
+            .select("skill_a", "skill_b", "num_jobs",
+                    (F.col("num_jobs").cast("double") * total
+                     / (F.col("_a").cast("double") * F.col("_b"))).alias("lift")))
+
+
+def report_coverage(jobs: DataFrame, s_pop: DataFrame) -> DataFrame:
+    """Per job board, how many jobs the flagship city report counts or leaves out, and why.
+
+    Outcomes: the location's status where it is not resolved, ``counted`` for a listed
+    city and ``not_listed`` for any other. Jobs are counted per place before they meet
+    the listing, and a city listed under several ranks counts a job once.
+    """
+    listed = sized_broadcast(s_pop.select(F.col("city").alias("resolved_city"),
+                                          F.col("country").alias("resolved_country"))
+                             .distinct().withColumn("_listed", F.lit(True)))
+    outcome = (F.when(F.col("location_status") != RESOLVED, F.col("location_status"))
+               .when(F.col("_listed"), F.lit("counted")).otherwise(F.lit("not_listed")))
+    counts = (jobs.groupBy("source", "location_status", "resolved_city", "resolved_country")
+              .agg(F.count("*").alias("_jobs"))
+              .join(listed, ["resolved_city", "resolved_country"], "left")
+              .groupBy("source", outcome.alias("outcome")).agg(F.sum("_jobs").alias("num_jobs")))
+    of_source = F.sum("num_jobs").over(Window.partitionBy("source"))
+    return counts.select("source", "outcome", "num_jobs",
+                         (F.col("num_jobs") / of_source).alias("share"))
+
+
+def replica_differences(source: DataFrame, replica: DataFrame) -> DataFrame:
+    """Keys of ``source`` that the job replica lacks (``missing``) or holds outdated (``stale``)."""
+    key = ["job_id", "job_title"]
+    values = [c for c in source.columns if c not in key]
+    held = replica.select(*key, F.struct(*values).alias("_held"))
+    differs = ~F.struct(*values).eqNullSafe(F.col("_held"))
+    return (source.join(held, key, "left").where(differs)
+            .select(*key, F.when(F.col("_held").isNull(), F.lit("missing"))
+                    .otherwise(F.lit("stale")).alias("problem"),
+                    F.col("date_posted").alias("source_date"),
+                    F.col("_held.date_posted").alias("replica_date")))
