@@ -19,6 +19,27 @@ from jobtide.session import stored
 
 CUT_ONE_IN = 3
 LEAST_LINES = 2
+# Bitmaps of 4 KB that mark the documents a join needs: 4 MB, whatever the corpus.
+BITMAPS = 1024
+BITS = 1 << 15
+
+
+def with_any(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` may be in ``wanted``; all that are in it stay.
+
+    Ids are marked by hash in broadcast bitmaps, so documents that a following join
+    would drop never reach its shuffle. Few others pass until some ten million are wanted.
+    """
+    code = F.xxhash64("doc_id")
+    bitmap, bit = F.pmod(code, F.lit(BITMAPS)), F.pmod(F.shiftright(code, 10), F.lit(BITS))
+    marks = (wanted.select(bitmap.alias("_map"), bit.alias("_bit")).repartition("_map")
+             .groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))),
+                  16, 10).cast("int")
+    marked = byte.bitwiseAND(F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]),
+                                          (F.pmod(bit, F.lit(8)) + 1).cast("int"))) != 0
+    return (docs.withColumn("_map", bitmap).join(F.broadcast(marks), "_map").where(marked)
+            .select(*docs.columns))
 
 
 def line_chunks(lines: str) -> Column:
@@ -44,7 +65,7 @@ def repeated_line_chunks(docs: DataFrame) -> DataFrame:
              .select("digest"))
     found = stored(chunks.join(again, "digest").select("doc_id", "start", "size"), "line-chunks")
     per_doc = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
-    bodies = (docs.join(per_doc, "doc_id").select("doc_id", "lines", F.explode("spans").alias("c"))
+    bodies = (with_any(docs, found).join(per_doc, "doc_id").select("doc_id", "lines", F.explode("spans").alias("c"))
               .select(F.struct("doc_id", "c.start").alias("place"),
                       F.slice("lines", F.col("c.start") + 1, F.col("c.size")).alias("body")))
     first = bodies.groupBy("body").agg(F.min("place").alias("place")).select("place.*")
@@ -60,10 +81,11 @@ def shortened_documents(docs: DataFrame, id_col: str = "doc_id",
     """
     lines = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("lines")) \
         .where(F.col("doc_id").isNotNull() & F.col("lines").isNotNull())
-    gone = repeated_line_chunks(lines).groupBy("doc_id").agg(F.flatten(F.collect_list(
+    chunks = stored(repeated_line_chunks(lines), "repeated-lines")
+    gone = chunks.groupBy("doc_id").agg(F.flatten(F.collect_list(
         F.sequence(F.col("start"), F.col("start") + F.col("size") - 1))).alias("gone"))
     kept = F.filter("lines", lambda line, i: ~F.array_contains("gone", i))
-    return (lines.join(gone, "doc_id")
+    return (with_any(lines, chunks).join(gone, "doc_id")
             .select("doc_id", F.array_join(kept, "\n").alias("text"),
                     (F.size("lines") - F.size(kept)).alias("lines_removed"))
             .where(F.col("lines_removed") > 0))

@@ -81,3 +81,12 @@ def test_repeated_runs_of_lines(spark):
     assert got == want and len(want) == 19
     assert repeated_lines.shortened_documents(docs.limit(0)).collect() == []
     assert "Python" not in repeated_lines.shortened_documents(docs)._jdf.queryExecution().toString()
+
+
+def test_marked_documents_are_all_found(spark):
+    docs = spark.range(-20_000, 20_000).toDF("doc_id")
+    wanted = docs.where("doc_id % 7 = 0")
+    found = repeated_lines.with_any(docs, wanted)
+    assert wanted.join(found, "doc_id", "left_anti").isEmpty()
+    assert found.count() < wanted.count() * 1.02
+    assert repeated_lines.with_any(docs, wanted.limit(0)).isEmpty()
