@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,11 @@ MAX_CODE_BITS = 16
 STRETCH = 128
 BLOCK_TOKENS = 1 << 18
 MEMO_WORDS = 600_000
-BATCH_CHARS = 1_000_000
+BATCH_BYTES = 8_000_000
 # Letters of other scripts, which a tokenizer may split one by one.
 BEYOND_LATIN = re.compile("[^\\x00-\\u024f]")
+# A full stop or comma that ends a word is a word of its own to the tokenizer.
+MARK_AFTER_WORD = ("([A-Za-zÀ-ÖØ-öø-ÿ])([.,])( |$)", r"\1 \2\3")
 BLOCK_SCHEMA = ("part int, block long, before long, doc_ids array<long>, counts array<int>, "
                 "offsets array<long>, bits binary")
 
@@ -71,19 +74,19 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(self, words: list[str], pieces: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: list[str], letters: bool) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``words`` and each word's number of ids.
 
-        ``pieces`` says into how many pieces the tokenizer splits each word, 0 if that
-        is not known. Words of known pieces are encoded many at a time. A piece whose
-        end is not in the vocabulary lacks its mark, and then each is encoded by itself.
+        Words of letters only are encoded many at a time, as the tokenizer marks the last
+        id of each. A word whose end is not in the vocabulary lacks its mark, and then each
+        is encoded by itself.
         """
-        if pieces:
+        if letters:
             lines = [" ".join(words[at:at + 200]) for at in range(0, len(words), 200)]
             ids = np.concatenate([np.array(i, np.int32) for i in self.encode(lines)])
             ends = np.flatnonzero(self.last_of_word[ids])
-            if len(ends) == len(words) * pieces:
-                return ids, np.diff(ends[pieces - 1::pieces], prepend=-1)
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
         found = self.encode(words)
         return (np.array([i for each in found for i in each], np.int32),
                 np.fromiter(map(len, found), np.int64, len(found)))
@@ -103,30 +106,30 @@ class WordEncoder:
         shift = self.start[numbers] - ends + sizes
         return self.ids_of[np.repeat(shift, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
 
-    def learn(self, new: set[str]) -> None:
+    def learn(self, new: list[str]) -> None:
         """Encode and remember ``new`` words."""
-        latin = [w for w in new if w.isascii() or not BEYOND_LATIN.search(w)]
-        plain = [w for w in latin if w.isalpha()]
-        ended = [w for w in latin if w[-1:] in (".", ",") and w[:-1].isalpha()]
-        other = list(new.difference(plain, ended))
-        for words, pieces in ((plain, 1), (ended, 2), (other, 0)):
+        plain = [w for w in new if w.isalpha() and (w.isascii() or not BEYOND_LATIN.search(w))]
+        for words, letters in ((plain, True), (list(set(new).difference(plain)), False)):
             if words:
-                self.words.update(zip(words, self.add(*self.encode_words(words, pieces))))
+                self.words.update(zip(words, self.add(*self.encode_words(words, letters))))
 
-    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the number of each text's ids."""
         if not self.by_word:
-            found = self.encode(texts)
+            found = self.encode(texts.to_pylist())
             return (np.array([i for ids in found for i in ids], np.int32),
                     np.fromiter(map(len, found), np.int64, len(found)))
         if len(self.words) > MEMO_WORDS:
             self.clear()
-        words = " ".join(texts).replace("\n", " ").split(" ")
-        if new := set(words).difference(self.words):
+        spaced = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), *MARK_AFTER_WORD)
+        split = pc.split_pattern(spaced, " ")
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [w for w in words if w not in self.words]:
             self.learn(new)
-        ids, sizes = self.gather(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
-        counts = [t.count(" ") + t.count("\n") + 1 for t in texts]
-        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(counts))]
+        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        ids, sizes = self.gather(numbers[found.indices.to_numpy()])
+        ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(pc.list_value_length(split)))]
         return ids, np.diff(ends)
 
 
@@ -147,20 +150,18 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int | None, width: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = [] if end_id is None else [end_id]
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            at = 0
+            texts = pc.fill_null(batch.column(1), "")
+            ends = np.cumsum(pc.binary_length(texts), dtype=np.int64)
+            at = done = 0
             while at < len(texts):
-                stop, chars = at, 0
-                while stop < len(texts) and (stop == at or chars + len(texts[stop]) <= BATCH_CHARS):
-                    chars += len(texts[stop])
-                    stop += 1
-                ids, counts = encoder(tokenizer).ids(texts[at:stop])
+                stop = max(at + 1, int(np.searchsorted(ends, done + BATCH_BYTES, "right")))
+                ids, counts = encoder(tokenizer).ids(texts.slice(at, stop - at))
                 parts = np.split(ids.astype(width), np.cumsum(counts)[:-1])
                 tail = np.array(end, width).tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, stop - at),
                      pa.array([p.tobytes() + tail for p in parts], pa.binary())], ["doc_id", "ids"])
-                at = stop
+                at, done = stop, int(ends[stop - 1])
 
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(run, "doc_id long, ids binary"))

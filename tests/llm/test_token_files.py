@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobtide.llm import token_files as tf
@@ -40,10 +41,10 @@ def test_code_lengths_are_best_and_limited():
 @pytest.mark.parametrize("name", [WORD, BYTE])
 def test_ids_equal_the_tokenizer(name):
     texts = ["Hello, world.", "", "a  b\n\nc\t", "Ünïcode. ΣΑΣ, x.y, 'tis <|endoftext|> 12,5.", ".", ", ,",
-             "́ é. \x1c　x", "word. " * 700]
+             "́ é. \x1c　x", "word. " * 700, "É. ß, ÷. a., b.. c.\nd, 's. A<|ENDOFTEXT|>. ẖ, H̱.", "ends,"]
     enc = tf.WordEncoder(tokenizer_path(name))
     assert enc.by_word == (name == WORD)
-    ids, counts = enc.ids(texts)
+    ids, counts = enc.ids(pa.array(texts))
     want = [e.ids for e in enc.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == want
 
