@@ -62,17 +62,25 @@ def logged_run(log: RunLog, pipeline: str, config: dict,
     return result
 
 
-def all_deliveries(postings: DataFrame, pages: DataFrame) -> DataFrame:
-    """Landed posting rows plus the results of successful feed pages.
+def posting_deliveries(postings: DataFrame) -> DataFrame:
+    """Landed posting rows in the columns of all deliveries; they have no place on a page."""
+    return postings.select(*schemas.FEED_COLUMNS, *schemas.LANDING_COLUMNS,
+                           F.lit(None).cast("int").alias("position"))
+
 
-    Feed results take their page's ``fetch_id``, ``page`` and ``fetched_at``
-    and keep their place on the page.
+def page_deliveries(pages: DataFrame) -> DataFrame:
+    """The results of successful feed pages.
+
+    They take their page's ``fetch_id``, ``page`` and ``fetched_at`` and keep
+    their place on the page.
     """
-    landed = postings.select(*schemas.FEED_COLUMNS, *schemas.LANDING_COLUMNS,
-                             F.lit(None).cast("int").alias("position"))
-    fresh = feed.feed_deliveries(pages).select(*schemas.FEED_COLUMNS, *schemas.LANDING_COLUMNS,
-                                               "position")
-    return landed.unionByName(fresh)
+    return feed.feed_deliveries(pages).select(*schemas.FEED_COLUMNS, *schemas.LANDING_COLUMNS,
+                                              "position")
+
+
+def all_deliveries(postings: DataFrame, pages: DataFrame) -> DataFrame:
+    """Landed posting rows plus the results of successful feed pages."""
+    return posting_deliveries(postings).unionByName(page_deliveries(pages))
 
 
 def latest_raw(postings: DataFrame) -> DataFrame:
