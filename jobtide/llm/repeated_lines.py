@@ -1,9 +1,10 @@
 """Removal of runs of lines that the corpus holds already, in column expressions only.
 
-Texts are cut into chunks of whole lines. A hash over every two neighbouring lines decides
-whether a chunk ends there, one time in three, so the same lines are cut alike wherever
-they stand. Chunks of two lines or more that occur again, anywhere in the corpus, are
-removed; the first occurrence by document id and line stays.
+A run of two or more lines that occurs again, anywhere in the corpus, consists of pairs of
+neighbouring lines that occur again. So every such pair is looked up and both its lines are
+removed, whatever stands around them; the first occurrence by document id and line stays,
+and single repeated lines stay. Blank lines belong to the line before them: they neither
+make a run nor part one.
 
 Candidates are found by digest, in rows of a few bytes. Only their text is then grouped,
 and the text itself is the key: that compares the bytes, so a chance equality of digests
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from jobtide.session import stored
 
-CUT_ONE_IN = 3
-LEAST_LINES = 2
+BLANKS = " \t\r\n"
+# A line feed before a line that is not blank.
+LINE_END = r"\n(?=[ \t\r]*[^ \t\r\n])"
 # Bitmaps of 4 KB that mark the documents a join needs: 4 MB, whatever the corpus.
 BITMAPS = 1024
 BITS = 1 << 15
@@ -42,50 +44,61 @@ def with_any(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .select(*docs.columns))
 
 
-def line_chunks(lines: str) -> Column:
-    """``(digest, start, size)`` of the chunks of at least two lines; 0-based lines."""
-    hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    two = F.arrays_zip(hashes.alias("a"), F.slice(hashes, 2, F.size(lines)).alias("b"))
-    marks = F.transform(two, lambda p, i: F.when(
-        p["b"].isNull() | (F.pmod(F.xxhash64(p["a"], p["b"]), F.lit(CUT_ONE_IN)) == 0), i + 1))
-    ends = F.array_compact(marks)
-    spans = F.transform(F.arrays_zip(F.concat(F.array(F.lit(0)), ends).alias("a"),
-                                     ends.alias("b")),
-                        lambda p: F.struct(p["a"].alias("start"), (p["b"] - p["a"]).alias("size")))
-    return F.filter(spans, lambda s: s["size"] >= LEAST_LINES)
-
-
-def repeated_line_chunks(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, size)`` of every chunk to remove, from ``(doc_id, lines)``."""
-    chunks = (docs.select("doc_id", "lines", F.explode(line_chunks("lines")).alias("c"))
-              .select("doc_id", "c.start", "c.size",
-                      F.xxhash64(F.slice("lines", F.col("c.start") + 1, F.col("c.size")))
-                      .alias("digest")))
-    again = (chunks.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+def trimmed(line: Column) -> Column:
+    return F.rtrim(line, F.lit(BLANKS))
+
+
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start, same_as, digest)`` of every two neighbouring lines; 0-based lines.
+
+    ``same_as`` is ``start``, or the pair before if that is equal and so shares a line.
+    """
+    hashes = docs.select("doc_id", F.transform("lines", lambda line: F.when(
+        trimmed(line) != "", F.xxhash64(trimmed(line)))).alias("hashes"))
+    three = F.arrays_zip(F.concat(F.array(F.lit(None).cast("long")), "hashes").alias("before"),
+                         F.col("hashes").alias("a"),
+                         F.slice("hashes", F.lit(2), F.size("hashes")).alias("b"))
+    pairs = F.transform(three, lambda p, i: F.when(p["a"].isNotNull() & p["b"].isNotNull(), F.struct(
+        i.alias("start"),
+        F.when((p["before"] == p["a"]) & (p["a"] == p["b"]), i - 1).otherwise(i).alias("same_as"),
+        F.xxhash64(p["a"], p["b"]).alias("digest"))))
+    return hashes.select("doc_id", F.explode(F.array_compact(pairs)).alias("p")).select("doc_id", "p.*")
+
+
+def repeated_line_pairs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start)`` of every pair of lines to remove, from ``(doc_id, lines)``."""
+    pairs = line_pairs(docs)
+    again = (pairs.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1)
              .select("digest"))
-    found = stored(chunks.join(again, "digest").select("doc_id", "start", "size"), "line-chunks")
-    per_doc = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
-    bodies = (with_any(docs, found).join(per_doc, "doc_id").select("doc_id", "lines", F.explode("spans").alias("c"))
-              .select(F.struct("doc_id", "c.start").alias("place"),
-                      F.slice("lines", F.col("c.start") + 1, F.col("c.size")).alias("body")))
-    first = bodies.groupBy("body").agg(F.min("place").alias("place")).select("place.*")
-    return found.distinct().join(first, ["doc_id", "start"], "left_anti")
+    found = stored(pairs.join(again, "digest").select("doc_id", "start", "same_as"), "line-pairs")
+    per_doc = found.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    text = lambda i: trimmed(F.get("lines", i))
+    bodies = (with_any(docs, found).join(per_doc, "doc_id")
+              .select("doc_id", F.explode(F.transform("starts", lambda i: F.struct(
+                  i.alias("start"), text(i).alias("a"), text(i + 1).alias("b")))).alias("p"))
+              .select(F.struct("doc_id", "p.start").alias("place"), "p.a", "p.b"))
+    first = (bodies.groupBy("a", "b").agg(F.min("place").alias("place"))
+             .select("place.doc_id", F.col("place.start").alias("same_as")))
+    return found.distinct().join(first, ["doc_id", "same_as"], "left_anti").select("doc_id", "start")
 
 
 def shortened_documents(docs: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
     """``(doc_id, text, lines_removed)`` for each row of ``docs`` that loses lines.
 
-    Documents that are not in the result stay as they are. Lines end at line feeds. Rows
-    with equal ids count as one document; rows without an id and null texts are left out.
+    Documents that are not in the result stay as they are. Lines end at line feeds, and
+    white space at their ends is not compared. Rows with equal ids count as one document;
+    rows without an id and null texts are left out.
     """
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("lines")) \
+    lines = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, LINE_END).alias("lines")) \
         .where(F.col("doc_id").isNotNull() & F.col("lines").isNotNull())
-    chunks = stored(repeated_line_chunks(lines), "repeated-lines")
-    gone = chunks.groupBy("doc_id").agg(F.flatten(F.collect_list(
-        F.sequence(F.col("start"), F.col("start") + F.col("size") - 1))).alias("gone"))
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("gone", i))
-    return (with_any(lines, chunks).join(gone, "doc_id")
-            .select("doc_id", F.array_join(kept, "\n").alias("text"),
-                    (F.size("lines") - F.size(kept)).alias("lines_removed"))
-            .where(F.col("lines_removed") > 0))
+    pairs = stored(repeated_line_pairs(lines), "repeated-lines")
+    starts = pairs.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    gone = F.array_intersect(F.sequence(F.lit(0), F.size("lines") - 1),
+                             F.concat("starts", F.transform("starts", lambda i: i + 1)))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    text = lambda places: F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
+    return (with_any(lines, pairs).join(starts, "doc_id").select("doc_id", "lines", gone.alias("gone"))
+            .where(F.size("gone") > 0)
+            .select("doc_id", text(kept).alias("text"),
+                    F.size(F.split(text("gone"), "\n")).alias("lines_removed")))

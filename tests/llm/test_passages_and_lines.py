@@ -52,35 +52,61 @@ def test_shared_passages_go_and_other_text_stays(spark):
     assert passages.shortened_documents(docs.limit(0)).collect() == []
 
 
-def plain_chunks(lines, spark):
-    return [(c.start, c.size) for c in spark.createDataFrame([(lines,)], "lines array<string>")
-            .select(repeated_lines.line_chunks("lines").alias("c")).first().c]
+def without_repeated_runs(texts):
+    """Texts that lose lines, by trying every run of lines at every place in order."""
+    seen, left = {}, {}
+    for i, lines in sorted(texts.items()):
+        gone = set()
+        for start in range(len(lines)):
+            for stop in range(start + 2, len(lines) + 1):
+                first = seen.setdefault(tuple(lines[start:stop]), (i, stop))
+                if first[0] < i or first[1] <= start:
+                    gone.update(range(start, stop))
+        if gone:
+            left[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    return left
+
+
+def lines_left(spark, texts):
+    docs = spark.createDataFrame([("\n".join(t), i, 1) for i, t in texts.items()]
+                                 + [(None, 9000, 1), ("", 9001, 1), ("a\nb", None, 1)],
+                                 "text string, doc_id long, lines int")
+    assert repeated_lines.shortened_documents(docs.limit(0)).collect() == []
+    found = repeated_lines.shortened_documents(docs)
+    assert "Python" not in found._jdf.queryExecution().toString()
+    return {r.doc_id: (r.text, r.lines_removed) for r in found.collect()}
 
 
 def test_repeated_runs_of_lines(spark):
     rnd = random.Random(3)
     block = [words(rnd, 6) for _ in range(12)]
-    rows = []
+    texts = {}
     for i in range(60):
         own = [words(rnd, 6) for _ in range(rnd.randrange(1, 10))]
-        rows.append((i, own + (block if i % 3 == 0 else [block[0]]) + [words(rnd, 5)]))
-    seen, want = set(), {}
-    for i, lines in rows:
-        gone = set()
-        for start, size in plain_chunks(lines, spark) if i < 12 or i % 3 == 0 else []:
-            body = tuple(lines[start:start + size])
-            if body in seen:
-                gone.update(range(start, start + size))
-            seen.add(body)
-        if gone:
-            want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
-    docs = spark.createDataFrame([("\n".join(t), i, 1) for i, t in rows]
-                                 + [(None, 70, 1), ("", 71, 1), ("a\nb", None, 1)],
-                                 "text string, doc_id long, lines int")
-    got = {r.doc_id: r.text for r in repeated_lines.shortened_documents(docs).collect()}
-    assert got == want and len(want) == 19
-    assert repeated_lines.shortened_documents(docs.limit(0)).collect() == []
-    assert "Python" not in repeated_lines.shortened_documents(docs)._jdf.queryExecution().toString()
+        texts[i] = own + (block if i % 3 == 0 else [block[0]]) + [words(rnd, 5)]
+    want = without_repeated_runs(texts)
+    assert lines_left(spark, texts) == want and len(want) == 19
+
+
+def test_short_runs_between_other_lines(spark):
+    rnd = random.Random(4)
+    runs = [[words(rnd, 6) for _ in range(n)] for n in range(2, 11) for _ in range(6)]
+    texts = {}
+    for i in range(3 * len(runs)):
+        own = [[words(rnd, 6) for _ in range(rnd.randrange(1, 4))] for _ in range(2)]
+        texts[i] = own[0] + runs[i % len(runs)] + own[1]
+    few = ["x", "y", "z"]
+    texts |= {i: [rnd.choice(few) for _ in range(rnd.randrange(1, 7))] for i in range(500, 520)}
+    texts |= {600: ["la"] * 3, 601: ["la"] * 6, 602: texts[0], 603: ["lo"] * 5}
+    want = without_repeated_runs(texts)
+    assert all(want[i][1] == len(runs[i % len(runs)]) for i in range(len(runs), 3 * len(runs)))
+    assert lines_left(spark, texts) == want and want[602][0] == "" and want[603] == ("lo\nlo", 3)
+
+
+def test_blank_lines_neither_make_nor_part_a_run(spark):
+    texts = {1: ["", "one", "", "two", "", "", "own"], 2: ["mine", "", "one", "", "two"],
+             3: ["", "one", "", "", "more"], 4: ["two", "", "", "last", ""]}
+    assert lines_left(spark, texts) == {2: ("mine\n", 3)}
 
 
 def test_marked_documents_are_all_found(spark):
