@@ -6,7 +6,9 @@ long phrases, other text into many short ones. The language that needs the fewes
 phrases a character wins.
 
 The automata are small dense tables, and texts are parsed in stretches that move side by
-side, one character of each at a time. Every character of every text is parsed.
+side, one symbol of each at a time. Every character of every text is parsed. The most
+frequent letters are one symbol each and all others are sequences of symbols, so tables
+stay narrow and every letter of the samples stays apart, whatever the scripts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 SAMPLE_DOCS = 100
 SAMPLE_CHARS = 30_000
-SYMBOLS = 64  # 0: no letter, 1: letter seen in no sample
+SYMBOLS = 64  # 0: no letter, 1: letter seen in no sample, then LAST that end a letter
+LAST = 40
 STRETCH = 256
 SHARPNESS = 60.0
 BATCH_CHARS = 1_000_000
@@ -45,6 +48,26 @@ def code_points(texts: list[str]) -> np.ndarray:
     return np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def letter_codes(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of ``count`` letters, one row each, and how many of each row are used.
+
+    A letter is any number of leading symbols and one that ends it, so none is the start
+    of another. The first two rows are for no letter and for letters seen in no sample.
+    """
+    rows = [[0], [1]]
+    for number in range(count):
+        lead, last = divmod(number, LAST)
+        row = [2 + last]
+        while lead:
+            lead, symbol = divmod(lead - 1, SYMBOLS - 2 - LAST)
+            row.insert(0, 2 + LAST + symbol)
+        rows.append(row)
+    sizes = np.array([len(row) for row in rows])
+    codes = np.zeros((len(rows), sizes.max()), np.uint8)
+    codes[np.arange(sizes.max()) < sizes[:, None]] = np.concatenate(rows)
+    return codes, sizes
+
+
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
     """Transitions of the automaton that accepts every substring of ``text``."""
     steps: list[dict[int, int]] = [{}]
@@ -87,15 +110,15 @@ class LanguageModel:
             texts[language] = found[np.concatenate(([True], ~gap))] if len(found) else found
         seen, counts = np.unique(np.concatenate([*texts.values(), [0]]), return_counts=True)
         seen = seen[np.argsort(-counts, kind="stable")]
-        self.symbol = np.where(letters() > 0, 1, 0).astype(np.uint8)
-        codes = {int(c): i + 2 for i, c in enumerate(seen[seen > 0][: SYMBOLS - 2])}
-        lower = letters()
-        for code, number in codes.items():
-            self.symbol[lower == code] = number
+        seen = seen[seen > 0]
+        self.codes, self.code_sizes = letter_codes(len(seen))
+        number = np.ones(sys.maxunicode + 1, np.min_scalar_type(len(seen) + 1))
+        number[0] = 0
+        number[seen] = np.arange(len(seen)) + 2
+        self.letter = number[letters()]
         tables, self.roots = [], []
         for language in self.languages:
-            text = [codes.get(int(c), 1 if c else 0) for c in texts[language]]
-            steps = suffix_automaton(text)
+            steps = suffix_automaton(self.symbols(number[texts[language]]).tolist())
             root = sum(map(len, tables))
             table = np.full((len(steps), SYMBOLS), root * SYMBOLS, np.uint32)
             for symbol, state in steps[0].items():
@@ -108,15 +131,23 @@ class LanguageModel:
             self.roots.append(root * SYMBOLS)
         self.table = np.concatenate(tables).reshape(-1) if tables else np.zeros(0, np.uint32)
 
+    def symbols(self, found: np.ndarray) -> np.ndarray:
+        """The symbols of some letters, given by number, in a row."""
+        if self.codes.shape[1] == 1:
+            return self.codes[:, 0][found]
+        return self.codes[found][np.arange(self.codes.shape[1]) < self.code_sizes[found][:, None]]
+
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases of each text in each language, and each text's number of letters."""
-        symbols = self.symbol[code_points(texts)]
+        found = self.letter[code_points(texts)]
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         owner = np.repeat(np.arange(len(texts)), sizes)
-        keep = np.ones(len(symbols), bool)
-        keep[1:] = (symbols[1:] > 0) | (symbols[:-1] > 0) | (owner[1:] != owner[:-1])
-        symbols, sizes = symbols[keep], np.bincount(owner[keep], minlength=len(texts))
-        letters_in = np.bincount(owner[keep], symbols > 0, len(texts)).astype(np.int64)
+        keep = np.ones(len(found), bool)
+        keep[1:] = (found[1:] > 0) | (found[:-1] > 0) | (owner[1:] != owner[:-1])
+        found, owner = found[keep], owner[keep]
+        letters_in = np.bincount(owner, found > 0, len(texts)).astype(np.int64)
+        sizes = np.bincount(owner, self.code_sizes[found], len(texts)).astype(np.int64)
+        symbols = self.symbols(found)
         # Stretches never span texts; the longest come first, so those that still run
         # at any step are the first ones.
         stretches = -(-sizes // STRETCH)

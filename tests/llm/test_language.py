@@ -30,6 +30,19 @@ def speech(rnd, letters, n):
     return " ".join("".join(rnd.choice(letters) for _ in range(rnd.randrange(2, 5))) for _ in range(n))
 
 
+def test_languages_with_many_letters_stay_apart():
+    rnd = random.Random(3)
+    alphabets = {"el": "αβγδεζηθικλμνξοπρστυφχψω", "en": "abcdefghijklmnopqrstuvwxyz",
+                 "ru": "абвгдежзийклмнопрстуфхцчшщъыьэюя",
+                 "ja": [chr(0x5000 + i) for i in range(900)], "zh": [chr(0x6000 + i) for i in range(900)]}
+    model = lg.LanguageModel({k: [speech(rnd, a, 900 if len(a) > 99 else 5000)]
+                              for k, a in alphabets.items()})
+    texts = [(k, speech(rnd, a, 40)) for k, a in alphabets.items() for _ in range(20)]
+    assert [found for found, _ in model.predict([t for _, t in texts])] == [k for k, _ in texts]
+    codes, sizes = lg.letter_codes(30_000)
+    assert len({bytes(c[:n]) for c, n in zip(codes, sizes)}) == 30_002 and codes.max() < lg.SYMBOLS
+
+
 def test_identify(spark):
     rnd = random.Random(2)
     tongues = {"aa": ["ba", "ke", "lo"], "bb": ["ut", "iz", "ba"], "cc": ["жу", "ло", "ба"]}
