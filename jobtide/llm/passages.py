@@ -7,8 +7,10 @@ bytes on average, so a passage of some fifty words holds several whole ones.
 
 Chunks are compared by 64-bit digest. A chunk goes if a document with a smaller id has
 it too, and only as part of a stretch of such chunks with 100 characters or more, equal
-chunks counted once: common phrases, single boilerplate lines and words repeated over
-and over stay.
+chunks counted once: common phrases and single boilerplate lines stay. Where chunks recur
+within 100 characters, as in a sentence repeated over and over, the chunks of 100
+characters are also compared as one, and go if a document with a smaller id has them in
+the same order.
 """
 
 from __future__ import annotations
@@ -40,9 +42,35 @@ def cut_points(data: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
     return np.append(ends, len(data))
 
 
+def recurring_series(digests: np.ndarray, chars: np.ndarray,
+                     least_chars: int = LEAST_CHARS) -> np.ndarray:
+    """``(first, stop)`` of the shortest series of chunks with ``least_chars`` characters
+    from each chunk on and up to each chunk, if a chunk occurs twice in them.
+
+    ``chars`` has the start of every chunk and the end of the last.
+    """
+    n = len(digests)
+    order = np.argsort(digests, kind="stable")
+    again = np.full(n, n)
+    same = digests[order[1:]] == digests[order[:-1]]
+    again[order[:-1][same]] = order[1:][same]
+    if not same.any():
+        return np.zeros((0, 2), np.int64)
+    again = np.minimum.accumulate(again[::-1])[::-1]
+    each = np.arange(n)
+    first = np.concatenate((each, np.searchsorted(chars, chars[1:] - least_chars, "right") - 1))
+    stop = np.concatenate((np.searchsorted(chars, chars[:-1] + least_chars), each + 1))
+    found = (first >= 0) & (stop <= n)
+    first, stop = first[found], stop[found]
+    return np.unique(np.stack((first, stop), 1)[again[first] < stop], axis=0)
+
+
 def chunk_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``(doc_id, digest, start, size)`` of every chunk, in characters."""
+                chunk_bytes: int = CHUNK_BYTES, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """``(doc_id, digest, start, size, series)`` of every chunk, in characters.
+
+    Rows with ``series`` are for series of chunks in which a chunk recurs.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -57,17 +85,40 @@ def chunk_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                        zip([0, *places], places)), np.uint64, len(places))
                 chars = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)[ends - 1]))
                 found.append((np.full(len(places), row), digests.view(np.int64),
-                              chars[:-1].astype(np.int32), np.diff(chars).astype(np.int32)))
+                              chars[:-1].astype(np.int32), np.diff(chars).astype(np.int32),
+                              np.zeros(len(places), bool)))
+                series = recurring_series(digests, chars, least_chars)
+                if len(series):
+                    at = np.concatenate(([0], ends))[series].tolist()
+                    codes = np.array([xxhash.xxh64_intdigest(data[a:b], 1) for a, b in at], np.uint64)
+                    start, stop = chars[series].astype(np.int32).T
+                    found.append((np.full(len(at), row), codes.view(np.int64), start, stop - start,
+                                  np.ones(len(at), bool)))
             if found:
-                row, digest, start, size = (np.concatenate(c) for c in zip(*found))
+                row, digest, start, size, series = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row)), pa.array(digest), pa.array(start),
-                     pa.array(size)], ["doc_id", "digest", "start", "size"])
+                     pa.array(size), pa.array(series)],
+                    ["doc_id", "digest", "start", "size", "series"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
             .where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-            .mapInArrow(run, f"doc_id {kind}, digest long, start int, size int"))
+            .mapInArrow(run, f"doc_id {kind}, digest long, start int, size int, series boolean"))
+
+
+def joined_spans(spans: str, kind: str) -> F.Column:
+    """Sorted ``(start, stop, first_doc_id)`` spans, those that touch or overlap as one."""
+    def add(done: F.Column, span: F.Column) -> F.Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["stop"], span["stop"]).alias("stop"),
+                          last["first_doc_id"].alias("first_doc_id"))
+        return F.when(span["start"] <= last["stop"], F.concat(
+            F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))
+        ).otherwise(F.concat(done, F.array(span)))
+
+    none = F.array().cast(f"array<struct<start:int,stop:int,first_doc_id:{kind}>>")
+    return F.aggregate(spans, none, add)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,29 +126,41 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``(doc_id, start, size, first_doc_id)`` of every passage to remove, in characters.
 
-    ``first_doc_id`` is the smallest id that has the passage's longest chunk. The document with
+    ``first_doc_id`` is the smallest id that has the passage's longest chunk, or its first
+    series of recurring chunks. The document with
     the smallest id keeps it, and repeats within one document stay. Rows with equal ids
     count as one document. Rows without an id and null or empty texts have no passages.
     """
-    chunks = chunk_table(docs, id_col, text_col, chunk_bytes)
+    chunks = chunk_table(docs, id_col, text_col, chunk_bytes, least_chars)
     repeated = (chunks.groupBy("digest")
                 .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
                 .where(F.col("first_doc_id") < F.col("last")).drop("last"))
     copies = (chunks.join(repeated, "digest").where(F.col("doc_id") > F.col("first_doc_id"))
-              .groupBy("doc_id", "start", "size", "digest")
+              .groupBy("doc_id", "start", "size", "digest", "series")
               .agg(F.min("first_doc_id").alias("first_doc_id")))
     # Neighbouring chunks share the difference of their start and the sizes before them.
-    before = (Window.partitionBy("doc_id").orderBy("start", "size")
+    # All chunks of a repeated series are repeated, so it lies in one stretch.
+    before = (Window.partitionBy("doc_id").orderBy("start", F.desc("series"), "size")
               .rowsBetween(Window.unboundedPreceding, -1))
-    stretch = F.col("start") - F.coalesce(F.sum("size").over(before), F.lit(0))
-    different = F.aggregate(F.collect_set(F.struct("digest", "size")), F.lit(0),
+    chunk = lambda value: F.when(~F.col("series"), value)
+    stretch = F.col("start") - F.coalesce(F.sum(chunk(F.col("size"))).over(before), F.lit(0))
+    different = F.aggregate(F.collect_set(chunk(F.struct("digest", "size"))), F.lit(0),
                             lambda total, chunk: total + chunk["size"])
-    return (copies.withColumn("stretch", stretch).groupBy("doc_id", "stretch")
-            .agg(F.min("start").alias("start"), F.sum("size").cast("int").alias("size"),
-                 F.max_by("first_doc_id", F.struct("size", "start")).alias("first_doc_id"),
-                 different.alias("different"))
-            .where(F.col("different") >= least_chars)
-            .select("doc_id", "start", "size", "first_doc_id"))
+    stop = (F.col("start") + F.col("size")).alias("stop")
+    stretches = (copies.withColumn("stretch", stretch).groupBy("doc_id", "stretch")
+                 .agg(F.struct(F.min("start").alias("start"), F.max(stop).alias("stop"),
+                               F.max_by("first_doc_id", chunk(F.struct("size", "start")))
+                               .alias("first_doc_id")).alias("whole"),
+                      F.sort_array(F.collect_list(F.when(F.col("series"), F.struct(
+                          "start", stop, "first_doc_id")))).alias("series"),
+                      different.alias("different"))
+                 .where((F.col("different") >= least_chars) | (F.size("series") > 0)))
+    kind = docs.schema[id_col].dataType.simpleString()
+    return (stretches.select("doc_id", F.explode(
+        F.when(F.col("different") >= least_chars, F.array("whole"))
+        .otherwise(joined_spans("series", kind))).alias("p"))
+        .select("doc_id", "p.start", (F.col("p.stop") - F.col("p.start")).alias("size"),
+                "p.first_doc_id"))
 
 
 def without_spans(text: str, spans: str) -> F.Column:

@@ -52,6 +52,23 @@ def test_shared_passages_go_and_other_text_stays(spark):
     assert passages.shortened_documents(docs.limit(0)).collect() == []
 
 
+def test_passages_of_few_words_go_too(spark):
+    rnd = random.Random(5)
+    few = words(rnd, 6).split()
+    shared = [" ".join(rnd.choice(few) for _ in range(80)), (words(rnd, 9) + ". ") * 9]
+    texts = {i: f"{words(rnd, 60)} {shared[i % 2]} {words(rnd, 60)}" for i in range(6)}
+    texts |= {6: shared[0], 7: shared[0], 8: shared[1], 9: shared[1], 10: words(rnd, 60) + few[0] * 2}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in passages.shortened_documents(docs).collect()}
+    assert set(got) == set(range(2, 10))
+    for i, r in got.items():
+        passage = shared[i % 2 if i < 6 else i // 8]
+        cut = sum(s.size for s in r.removed)
+        assert 0.6 * len(passage) < cut <= len(passage) + 1 and len(r.text) == len(texts[i]) - cut
+        assert all(texts[i][s.start:s.start + s.size] in f" {passage} " for s in r.removed)
+    assert got[7].text == got[9].text == ""
+
+
 def without_repeated_runs(texts):
     """Texts that lose lines, by trying every run of lines at every place in order."""
     seen, left = {}, {}
