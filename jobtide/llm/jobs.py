@@ -11,13 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import (benchmark_overlap, language, main_text, mixing, near_duplicates, passages,
-                         repeated_lines, token_counts, token_files)
+from jobtide.llm import (benchmark_overlap, collocations, language, main_text, mixing,
+                         near_duplicates, passages, quality, repeated_lines, token_alignment,
+                         token_counts, token_files)
+from jobtide.session import stored
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 TOKEN_LIMIT = 4096
+GOOD_SCORE = 0.7
+TOP_PHRASES = 2000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -89,3 +94,30 @@ def leaked_test_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold test items of the benchmark, and how much of each item."""
     return benchmark_overlap.benchmark_overlap(table(spark, tables_dir, "documents"),
                                                table(spark, tables_dir, "benchmark"))
+
+
+def token_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how well the corpus
+    supports the matches."""
+    aligned = token_alignment.align_tokens(table(spark, tables_dir, "documents"),
+                                           tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_TOKENIZER))
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.with_link_support(
+        aligned.withColumn("groups_sha256", groups).drop("groups"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from ``labels``; one in four is held out."""
+    stats = stored(quality.document_statistics(table(spark, tables_dir, "documents")),
+                   "document-statistics")
+    held_out = quality.held_out("doc_id")
+    labels = table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit(stats.where(~held_out).join(labels, "doc_id"))
+    return quality.score(stats, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(table(spark, tables_dir, "documents"), TOP_PHRASES)
