@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from jobtide.session import sized_broadcast, stored
 
 # Texts aligned at a time, in bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 WORD_BOUNDARY = re.compile(r"(?<=[!-~\w]) (?=[!-~\w])")
 # Rows sent back at a time; a row holds about five times its text.
 ROWS_OUT = 256
