@@ -29,6 +29,8 @@ MIN_COUNT = 10
 # A phrase is left out if a longer one holds this share of its occurrences, in percent.
 ABSORBED_PERCENT = 50
 NO_LANG = "und"
+# Texts whose runs are counted together, in bytes.
+SLICE_BYTES = 8 << 20
 PIECE_ENDS = "[.,;:!?\n-\r]"
 
 # A node that begins more than this share of the runs in a sample of the documents is dealt
@@ -63,7 +65,7 @@ def runs_of(docs: DataFrame, lang_col: str, text_col: str, max_words: int) -> Da
     """Runs counted within parts of the documents; the same run may come several times."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, 1):
+            for rows in slices(batch, 1, SLICE_BYTES):
                 yield from count_runs(rows.column(1), rows.column(0), max_words) \
                     .combine_chunks().to_batches(max_chunksize=1 << 16)
 
@@ -75,7 +77,7 @@ def first_words(phrase: str, k: int) -> Column:
     return F.substring_index(phrase, " ", k)
 
 
-def n_words(phrase: str) -> Column:
+def n_words(phrase: str | Column) -> Column:
     return F.size(F.split(phrase, " "))
 
 
@@ -98,20 +100,22 @@ def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
              .select("lang", "node", part.alias("part"), "run", "n")
              .repartition("lang", "node", "part"))
 
+    # Every level reads the one shuffle: each needs all its columns and filters only on sums.
     frequent = F.col("a") >= min_count
-    levels = [edges.groupBy("lang", "node", "part", "run").agg(F.sum("n").alias("a"))
-              .where(frequent & (n_words("run") == max_words)).drop("node", "part")
-              .withColumnRenamed("run", "node")]
-    flow = edges.groupBy("lang", "node", "part").agg(F.sum("n").alias("a"))
-    dealt_out = flow.where("part > 0").groupBy("lang", "node").agg(F.sum("a").alias("a"))
-    flow = flow.where("part = 0").drop("part").unionByName(dealt_out)
+    flow = edges.groupBy("lang", "node", "part", "run").agg(
+        F.sum("n").alias("a"), F.max(n_words("run")).alias("words"))
+    levels = [flow.where(frequent & (F.col("words") == max_words))
+              .select("lang", F.col("run").alias("node"), "words", "a")]
+    flow = flow.groupBy("lang", "node", "part").agg(F.sum("a").alias("a"))
+    # A node dealt over several tasks may be frequent though its parts are not.
+    often = flow.where(frequent | (F.col("part") > 0))
     for k in range(max_words - 1, 0, -1):
-        if k < max_words - 1:
-            flow = (flow.groupBy("lang", first_words("node", k).alias("node"))
-                    .agg(F.sum("a").alias("a")))
-        levels.append(flow if k == 1 else flow.where(frequent & (n_words("node") == k)))
-    return reduce(DataFrame.unionByName, levels).select(
-        "lang", F.col("node").alias("phrase"), n_words("node").alias("words"), "a")
+        node = first_words("node", k)
+        nodes = (often if 1 < k == max_words - 1 else flow).groupBy("lang", node.alias("node")).agg(
+            F.max(n_words(node)).alias("words"), F.sum("a").alias("a"))
+        levels.append(nodes if k == 1 else nodes.where(frequent & (F.col("words") == k)))
+        flow = flow if k == max_words - 1 else nodes
+    return reduce(DataFrame.unionByName, levels).withColumnRenamed("node", "phrase")
 
 
 def part_of(phrase: Column, start: Column, length: Column) -> Column:
