@@ -4,7 +4,8 @@ The corpus is a weighted de Bruijn graph: each run of ``max_words`` words is an
 the two runs, one word shorter, that begin and end it. Only edges are counted. What flows out
 of a node is the count of its shorter phrase, once the pieces that end in the node are added:
 every word begins one run, which is shorter where its piece ends. So all shorter counts follow
-from the counted edges without another look at the texts.
+from the counted edges. Most runs of a corpus are rare; runs are cut short before a rare pair
+of words, which keeps every count that matters and leaves few rows to shuffle.
 
 Where a node lets all its flow through from one edge to one other, the two are parts of a
 longer fixed passage. Such unbranched paths are joined, so that a phrase cut out of a repeated
@@ -13,13 +14,16 @@ passage can be told from a term.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from jobtide.llm.token_alignment import slices
 from jobtide.session import stored
@@ -33,89 +37,127 @@ NO_LANG = "und"
 SLICE_BYTES = 8 << 20
 PIECE_ENDS = "[.,;:!?\n-\r]"
 
-# A node that begins more than this share of the runs in a sample of the documents is dealt
-# over several tasks. The sample only decides where rows are counted, never which.
-HOT_SHARE, SAMPLE_SHARE, HOT_SLICES = 0.002, 0.01, 64
+# Cells in which pairs of words are counted before their text is looked at. Pairs that share a
+# cell only look more frequent than they are, which costs time and never changes a count.
+PAIR_CELLS = 1 << 27
 
 
-def count_runs(texts: pa.Array, langs: pa.Array, max_words: int) -> pa.Table:
-    """``(lang, run, n)``: the runs of up to ``max_words`` words that begin at each word.
+@dataclass
+class Words:
+    """The words of some texts: codes into ``known``, and what each next word belongs to."""
 
-    A run is shorter than ``max_words`` only where its piece ends.
-    """
+    known: pa.StringArray
+    code: np.ndarray
+    lang: pa.StringArray
+    # Hash of each word with the next one, and whether both stand in the same piece.
+    pair: np.ndarray
+    joined: np.ndarray
+
+
+def words_of(texts: pa.Array, langs: pa.Array) -> Words:
     pieces = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), PIECE_ENDS)
     words = pc.ascii_split_whitespace(pieces.flatten())
-    word, piece = words.flatten(), pc.list_parent_indices(words)
+    word = words.flatten()
     filled = pc.not_equal(word, "")
-    coded, piece = word.filter(filled).dictionary_encode(), piece.filter(filled)
-    n = len(piece)
-    columns = {"lang": langs.take(pc.list_parent_indices(pieces).take(piece)), "w0": coded.indices}
-    for k in range(1, max_words):
-        same = pc.equal(piece.slice(k), piece.slice(0, max(n - k, 0)))
-        follower = pc.if_else(same, coded.indices.slice(k), None)
-        columns[f"w{k}"] = pa.concat_arrays([follower, pa.nulls(min(k, n), pa.int32())])
-    names = list(columns)
-    runs = pa.table(columns).group_by(names, use_threads=False).aggregate([([], "count_all")])
-    parts = [coded.dictionary.take(runs[w].combine_chunks()) for w in names[1:]]
-    run = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-    return pa.table({"lang": runs["lang"], "run": run, "n": runs["count_all"]})
-
-
-def runs_of(docs: DataFrame, lang_col: str, text_col: str, max_words: int) -> DataFrame:
-    """Runs counted within parts of the documents; the same run may come several times."""
+    coded = word.filter(filled).dictionary_encode()
+    code = coded.indices.to_numpy()
+    piece = pc.list_parent_indices(words).filter(filled)
+    lang = langs.take(pc.list_parent_indices(pieces).take(piece)).dictionary_encode()
+
+    def hashes(values: pa.Array) -> np.ndarray:
+        return np.array([xxh3_64_intdigest(v) for v in values.to_pylist()], np.uint64)
+
+    first = hashes(coded.dictionary)[code] ^ hashes(lang.dictionary)[lang.indices.to_numpy()]
+    second = np.roll(hashes(coded.dictionary)[code], -1)
+    pair = first * np.uint64(0x9E3779B97F4A7C15) + second
+    piece = piece.to_numpy()
+    joined = np.append(piece[1:] == piece[:-1], False)[:len(code)]
+    return Words(coded.dictionary, code, lang, pair, joined)
+
+
+def map_texts(docs: DataFrame, lang_col: str, text_col: str, schema: str,
+              count: Callable[[Words], pa.Table]) -> DataFrame:
+    """``count`` applied to the words of about ``SLICE_BYTES`` of text at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, 1, SLICE_BYTES):
-                yield from count_runs(rows.column(1), rows.column(0), max_words) \
-                    .combine_chunks().to_batches(max_chunksize=1 << 16)
+                counted = count(words_of(rows.column(1), rows.column(0)))
+                yield from counted.combine_chunks().to_batches(max_chunksize=1 << 16)
 
     return docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(NO_LANG)).alias("lang"),
-                       F.col(text_col).alias("text")).mapInArrow(run, "lang string, run string, n long")
-
+                       F.col(text_col).alias("text")).mapInArrow(run, schema)
 
-def first_words(phrase: str, k: int) -> Column:
-    return F.substring_index(phrase, " ", k)
 
+def frequent_pairs(docs: DataFrame, lang_col: str, text_col: str, min_count: int,
+                   pair_cells: int) -> np.ndarray:
+    """One bit for each cell: whether its pairs of words occur often enough taken together.
 
-def n_words(phrase: str | Column) -> Column:
-    return F.size(F.split(phrase, " "))
+    The bits have a fixed size (16 MB) however large the corpus is.
+    """
+    def count(words: Words) -> pa.Table:
+        cell, n = np.unique(words.pair[words.joined] % np.uint64(pair_cells), return_counts=True)
+        return pa.table({"cell": cell.astype(np.int64), "n": n})
+
+    cells = (map_texts(docs, lang_col, text_col, "cell long, n long", count)
+             .groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    # Spark's bitmaps number their values from 1.
+    value = F.col("cell") + 1
+    blocks = cells.groupBy(F.bitmap_bucket_number(value).alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+    bits = np.zeros(pair_cells // 8, np.uint8)
+    for row in blocks.toLocalIterator():
+        block = np.frombuffer(row.bits, np.uint8)
+        bits[(row.block - 1) * len(block):row.block * len(block)] = block
+    return bits
+
+
+def runs_of(docs: DataFrame, lang_col: str, text_col: str, max_words: int,
+            min_count: int, pair_cells: int) -> DataFrame:
+    """``(lang, run, n)``: the run of up to ``max_words`` words that begins at each word.
+
+    A run is cut short where its piece ends, or before a word that forms a rare pair with the
+    one before it: no frequent phrase holds that pair, and the shorter run still counts towards
+    the node it has come to.
+    """
+    pairs = docs.sparkSession.sparkContext.broadcast(
+        frequent_pairs(docs, lang_col, text_col, min_count, pair_cells))
+
+    def count(words: Words) -> pa.Table:
+        cell = (words.pair % np.uint64(pair_cells)).astype(np.int64)
+        on = words.joined & (pairs.value[cell >> 3] >> (cell & 7) & 1).astype(bool)
+        columns = {"lang": words.lang.indices, "w0": words.code}
+        reached = on
+        for k in range(1, max_words):
+            columns[f"w{k}"] = pa.array(np.roll(words.code, -k), mask=~reached)
+            reached = reached & np.roll(on, -k)
+        runs = pa.table(columns).group_by(list(columns), use_threads=False) \
+            .aggregate([([], "count_all")]).combine_chunks()
+        parts = [words.known.take(runs[w].combine_chunks()) for w in list(columns)[1:]]
+        return pa.table({"lang": words.lang.dictionary.take(runs["lang"].combine_chunks()),
+                         "run": pc.binary_join_element_wise(*parts, " ", null_handling="skip"),
+                         "n": runs["count_all"]})
+
+    return map_texts(docs, lang_col, text_col, "lang string, run string, n long", count)
 
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
-                  max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
+                  max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
+                  pair_cells: int = PAIR_CELLS) -> DataFrame:
     """``(lang, phrase, words, a)``: every word, and every phrase that occurs often enough.
 
-    Counts are exact and include overlaps. The runs are shuffled once, by the node they begin
-    with, so that the flow of a node is added up where its edges are.
+    Counts are exact and include overlaps. ``pair_cells`` is a multiple of 32,768.
     """
-    node = first_words("run", max_words - 1).alias("node")
-    sample = runs_of(docs.sample(SAMPLE_SHARE, seed=0), lang_col, text_col, max_words)
-    sample = sample.groupBy("lang", node).agg(F.sum("n").alias("n"))
-    total = sample.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # At most 1 / HOT_SHARE nodes are hot.
-    hot = sample.where(F.col("n") > total * HOT_SHARE).select("lang", "node", F.lit(True).alias("hot"))
-    part = F.when(F.col("hot"), 1 + F.pmod(F.xxhash64("run"), F.lit(HOT_SLICES))).otherwise(0)
-    edges = (runs_of(docs, lang_col, text_col, max_words).select("lang", node, "run", "n")
-             .join(F.broadcast(hot), ["lang", "node"], "left")
-             .select("lang", "node", part.alias("part"), "run", "n")
-             .repartition("lang", "node", "part"))
-
-    # Every level reads the one shuffle: each needs all its columns and filters only on sums.
-    frequent = F.col("a") >= min_count
-    flow = edges.groupBy("lang", "node", "part", "run").agg(
-        F.sum("n").alias("a"), F.max(n_words("run")).alias("words"))
-    levels = [flow.where(frequent & (F.col("words") == max_words))
-              .select("lang", F.col("run").alias("node"), "words", "a")]
-    flow = flow.groupBy("lang", "node", "part").agg(F.sum("a").alias("a"))
-    # A node dealt over several tasks may be frequent though its parts are not.
-    often = flow.where(frequent | (F.col("part") > 0))
-    for k in range(max_words - 1, 0, -1):
-        node = first_words("node", k)
-        nodes = (often if 1 < k == max_words - 1 else flow).groupBy("lang", node.alias("node")).agg(
-            F.max(n_words(node)).alias("words"), F.sum("a").alias("a"))
-        levels.append(nodes if k == 1 else nodes.where(frequent & (F.col("words") == k)))
-        flow = flow if k == max_words - 1 else nodes
-    return reduce(DataFrame.unionByName, levels).withColumnRenamed("node", "phrase")
+    flow = stored(runs_of(docs, lang_col, text_col, max_words, min_count, pair_cells)
+                  .groupBy("lang", F.col("run").alias("phrase")).agg(F.sum("n").alias("a")), "runs")
+    levels = []
+    for k in range(max_words, 0, -1):
+        if k < max_words:
+            flow = (flow.groupBy("lang", F.substring_index("phrase", " ", k).alias("phrase"))
+                    .agg(F.sum("a").alias("a")))
+        words = F.size(F.split("phrase", " "))
+        levels.append(flow.withColumn("words", words).where(
+            (words == k) & ((words == 1) | (F.col("a") >= min_count))))
+    return reduce(DataFrame.unionByName, levels).select("lang", "phrase", "words", "a")
 
 
 def part_of(phrase: Column, start: Column, length: Column) -> Column:

@@ -76,10 +76,9 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert collocations.weakest_cuts(counts).first().score == 1000000 * a * a // (l * r)
 
 
-def test_a_hot_node_is_dealt_out_and_counted_whole(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "SAMPLE_SHARE", 1.0)
-    docs = spark.createDataFrame([("en", f"hot pair w{i % 40} end{i}.") for i in range(800)],
-                                 "lang string, text string")
-    got = {r.phrase: r.a for r in collocations.phrase_counts(docs).where("words > 1").collect()}
-    assert got == {"hot pair": 800} | {f"pair w{i}": 20 for i in range(40)} \
-        | {f"hot pair w{i}": 20 for i in range(40)}
+def test_pairs_that_share_a_cell_change_no_count(spark):
+    words = [f"w{i * i % 997}" for i in range(30000)]
+    docs = spark.createDataFrame([("en", " ".join(words))], "lang string, text string")
+    few, many = (set(collocations.phrase_counts(docs, min_count=31, pair_cells=n << 15).collect())
+                 for n in (1, 4096))
+    assert few == many and len(few) > 1000
