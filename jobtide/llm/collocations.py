@@ -4,8 +4,8 @@ The corpus is a weighted de Bruijn graph: each run of ``max_words`` words is an
 the two runs, one word shorter, that begin and end it. Only edges are counted. What flows out
 of a node is the count of its shorter phrase, once the pieces that end in the node are added:
 every word begins one run, which is shorter where its piece ends. So all shorter counts follow
-from the counted edges. Most runs of a corpus are rare; runs are cut short before a rare pair
-of words, which keeps every count that matters and leaves few rows to shuffle.
+from the counted edges. Most runs of a corpus are rare; runs are cut short where they
+become rare, which keeps every count that matters and leaves few rows to shuffle.
 
 Where a node lets all its flow through from one edge to one other, the two are parts of a
 longer fixed passage. Such unbranched paths are joined, so that a phrase cut out of a repeated
@@ -37,22 +37,44 @@ NO_LANG = "und"
 SLICE_BYTES = 8 << 20
 PIECE_ENDS = "[.,;:!?\n-\r]"
 
-# Cells in which pairs of words are counted before their text is looked at. Pairs that share a
+# Cells in which runs of words are counted before their text is looked at. Runs that share a
 # cell only look more frequent than they are, which costs time and never changes a count.
-PAIR_CELLS = 1 << 27
+CELLS = 1 << 27
 
 
 @dataclass
 class Words:
-    """The words of some texts: codes into ``known``, and what each next word belongs to."""
+    """The words of some texts, one after the other."""
 
     known: pa.StringArray
     code: np.ndarray
     lang: pa.StringArray
-    # Hash of each word with the next one, and whether both stand in the same piece.
-    pair: np.ndarray
+    # Hash of each word, with and without its language, and whether its piece goes on.
+    first: np.ndarray
+    hashed: np.ndarray
     joined: np.ndarray
 
+    def cells(self, length: int, n_cells: int) -> np.ndarray:
+        """The cell of the run of ``length`` words that begins at each word."""
+        run = self.first
+        for k in range(1, length):
+            run = run * np.uint64(0x9E3779B97F4A7C15) + np.roll(self.hashed, -k)
+        return (run % np.uint64(n_cells)).astype(np.int64)
+
+    def reached(self, frequent: list[np.ndarray]) -> list[np.ndarray]:
+        """Where a run of 2, 3, ... words begins that may be frequent.
+
+        ``frequent`` has one bit for each cell, for runs of 2 words and on. The last mask is
+        for one more word: both runs without an outer word have to be frequent.
+        """
+        masks, on = [], self.joined
+        for length, bits in enumerate(frequent, 2):
+            cell = self.cells(length, 8 * len(bits))
+            on = on & (bits[cell >> 3] >> (cell & 7) & 1).astype(bool)
+            masks.append(on)
+            on = on & np.roll(on, -1)
+        return [*masks, on]
+
 
 def words_of(texts: pa.Array, langs: pa.Array) -> Words:
     pieces = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), PIECE_ENDS)
@@ -67,12 +89,11 @@ def words_of(texts: pa.Array, langs: pa.Array) -> Words:
     def hashes(values: pa.Array) -> np.ndarray:
         return np.array([xxh3_64_intdigest(v) for v in values.to_pylist()], np.uint64)
 
-    first = hashes(coded.dictionary)[code] ^ hashes(lang.dictionary)[lang.indices.to_numpy()]
-    second = np.roll(hashes(coded.dictionary)[code], -1)
-    pair = first * np.uint64(0x9E3779B97F4A7C15) + second
+    hashed = hashes(coded.dictionary)[code]
     piece = piece.to_numpy()
-    joined = np.append(piece[1:] == piece[:-1], False)[:len(code)]
-    return Words(coded.dictionary, code, lang, pair, joined)
+    return Words(coded.dictionary, code, lang,
+                 hashed ^ hashes(lang.dictionary)[lang.indices.to_numpy()], hashed,
+                 np.append(piece[1:] == piece[:-1], False)[:len(code)])
 
 
 def map_texts(docs: DataFrame, lang_col: str, text_col: str, schema: str,
@@ -88,15 +109,19 @@ def map_texts(docs: DataFrame, lang_col: str, text_col: str, schema: str,
                        F.col(text_col).alias("text")).mapInArrow(run, schema)
 
 
-def frequent_pairs(docs: DataFrame, lang_col: str, text_col: str, min_count: int,
-                   pair_cells: int) -> np.ndarray:
-    """One bit for each cell: whether its pairs of words occur often enough taken together.
+def frequent_cells(docs: DataFrame, lang_col: str, text_col: str, min_count: int, n_cells: int,
+                   shorter: list[np.ndarray]) -> np.ndarray:
+    """One bit for each cell: whether its runs occur often enough, taken together.
 
-    The bits have a fixed size (16 MB) however large the corpus is.
+    The runs have one word more than those that the last bits of ``shorter`` are for. The
+    bits have a fixed size (16 MB) however large the corpus is.
     """
+    known = docs.sparkSession.sparkContext.broadcast(shorter)
+
     def count(words: Words) -> pa.Table:
-        cell, n = np.unique(words.pair[words.joined] % np.uint64(pair_cells), return_counts=True)
-        return pa.table({"cell": cell.astype(np.int64), "n": n})
+        cell = words.cells(len(known.value) + 2, n_cells)[words.reached(known.value)[-1]]
+        cell, n = np.unique(cell, return_counts=True)
+        return pa.table({"cell": cell, "n": n})
 
     cells = (map_texts(docs, lang_col, text_col, "cell long, n long", count)
              .groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
@@ -104,32 +129,29 @@ def frequent_pairs(docs: DataFrame, lang_col: str, text_col: str, min_count: int
     value = F.col("cell") + 1
     blocks = cells.groupBy(F.bitmap_bucket_number(value).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
-    bits = np.zeros(pair_cells // 8, np.uint8)
+    bits = np.zeros(n_cells // 8, np.uint8)
     for row in blocks.toLocalIterator():
         block = np.frombuffer(row.bits, np.uint8)
         bits[(row.block - 1) * len(block):row.block * len(block)] = block
     return bits
 
 
-def runs_of(docs: DataFrame, lang_col: str, text_col: str, max_words: int,
-            min_count: int, pair_cells: int) -> DataFrame:
+def runs_of(docs: DataFrame, lang_col: str, text_col: str, max_words: int, min_count: int,
+            n_cells: int) -> DataFrame:
     """``(lang, run, n)``: the run of up to ``max_words`` words that begins at each word.
 
-    A run is cut short where its piece ends, or before a word that forms a rare pair with the
-    one before it: no frequent phrase holds that pair, and the shorter run still counts towards
-    the node it has come to.
+    A run is cut short where its piece ends, or before the word that makes it rare. No frequent
+    phrase holds that word there, and the shorter run still counts towards the node it came to.
     """
-    pairs = docs.sparkSession.sparkContext.broadcast(
-        frequent_pairs(docs, lang_col, text_col, min_count, pair_cells))
+    frequent: list[np.ndarray] = []
+    for _ in range(1, max_words):
+        frequent.append(frequent_cells(docs, lang_col, text_col, min_count, n_cells, frequent))
+    known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(words: Words) -> pa.Table:
-        cell = (words.pair % np.uint64(pair_cells)).astype(np.int64)
-        on = words.joined & (pairs.value[cell >> 3] >> (cell & 7) & 1).astype(bool)
         columns = {"lang": words.lang.indices, "w0": words.code}
-        reached = on
-        for k in range(1, max_words):
-            columns[f"w{k}"] = pa.array(np.roll(words.code, -k), mask=~reached)
-            reached = reached & np.roll(on, -k)
+        for k, on in enumerate(words.reached(known.value)[:-1], 1):
+            columns[f"w{k}"] = pa.array(np.roll(words.code, -k), mask=~on)
         runs = pa.table(columns).group_by(list(columns), use_threads=False) \
             .aggregate([([], "count_all")]).combine_chunks()
         parts = [words.known.take(runs[w].combine_chunks()) for w in list(columns)[1:]]
@@ -142,12 +164,12 @@ def runs_of(docs: DataFrame, lang_col: str, text_col: str, max_words: int,
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
                   max_words: int = MAX_WORDS, min_count: int = MIN_COUNT,
-                  pair_cells: int = PAIR_CELLS) -> DataFrame:
+                  n_cells: int = CELLS) -> DataFrame:
     """``(lang, phrase, words, a)``: every word, and every phrase that occurs often enough.
 
-    Counts are exact and include overlaps. ``pair_cells`` is a multiple of 32,768.
+    Counts are exact and include overlaps. ``n_cells`` is a multiple of 32,768.
     """
-    flow = stored(runs_of(docs, lang_col, text_col, max_words, min_count, pair_cells)
+    flow = stored(runs_of(docs, lang_col, text_col, max_words, min_count, n_cells)
                   .groupBy("lang", F.col("run").alias("phrase")).agg(F.sum("n").alias("a")), "runs")
     levels = []
     for k in range(max_words, 0, -1):

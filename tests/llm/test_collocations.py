@@ -76,9 +76,9 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert collocations.weakest_cuts(counts).first().score == 1000000 * a * a // (l * r)
 
 
-def test_pairs_that_share_a_cell_change_no_count(spark):
+def test_runs_that_share_a_cell_change_no_count(spark):
     words = [f"w{i * i % 997}" for i in range(30000)]
     docs = spark.createDataFrame([("en", " ".join(words))], "lang string, text string")
-    few, many = (set(collocations.phrase_counts(docs, min_count=31, pair_cells=n << 15).collect())
+    few, many = (set(collocations.phrase_counts(docs, min_count=30, n_cells=n << 15).collect())
                  for n in (1, 4096))
     assert few == many and len(few) > 1000
