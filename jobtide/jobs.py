@@ -10,10 +10,12 @@ never collide and every executor sees the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.operators import (
-    cleaning, clusters, history, loading, locations, named_places, runlog, sketches)
+    cleaning, clusters, history, loading, locations, named_places, openings, runlog, sketches,
+    text_search)
 from jobtide.plans import pipelines, reports, sql_model
 from jobtide.session import scratch_dir
 from jobtide.sources import extract as extracts
@@ -524,6 +526,45 @@ def posting_history(spark: SparkSession, d: str) -> DataFrame:
     return history.posting_history(tables.postings(spark, d))
 
 
+def jobs_as_of_run(spark: SparkSession, d: str) -> DataFrame:
+    return history.jobs_as_of_runs(tables.postings(spark, d),
+                                   runlog.run_history(tables.run_log(spark, d)))
+
+
+def search_openings(spark: SparkSession, d: str) -> DataFrame:
+    """When each job was first and last seen, and since when the feed no longer lists it."""
+    pages = tables.feed_pages(spark, d)
+    searched = pages.where((F.col("search_query") == FEED_SEARCH_QUERY) & F.col("location_param").isNull())
+    return openings.job_openings(pipelines.all_deliveries(tables.postings(spark, d), searched), pages,
+                                 FEED_SEARCH_QUERY)
+
+
+def close_ended_jobs(spark: SparkSession, d: str) -> DataFrame:
+    deliveries = pipelines.all_deliveries(tables.postings(spark, d), tables.feed_pages(spark, d))
+    return pipelines.close_ended_jobs(warehouse(spark, "openings"), deliveries, search_openings(spark, d),
+                                      tables.gazetteer(spark, d), clean_population_rows(spark, d))
+
+
+def open_roles_by_day(spark: SparkSession, d: str) -> DataFrame:
+    return openings.open_roles_by_day(search_openings(spark, d))
+
+
+def role_survival(spark: SparkSession, d: str) -> DataFrame:
+    return openings.role_survival(search_openings(spark, d))
+
+
+def ranked_job_search(spark: SparkSession, d: str) -> DataFrame:
+    return text_search.ranked_job_search(tables.postings(spark, d), tables.feed_pages(spark, d), TOP_N)
+
+
+def company_aliases(spark: SparkSession, d: str) -> DataFrame:
+    return text_search.company_aliases(tables.postings(spark, d))
+
+
+def demand_totals(spark: SparkSession, d: str) -> DataFrame:
+    return reports.demand_totals(clean_job_rows(spark, d))
+
+
 def named_city_jobs(spark: SparkSession, d: str) -> DataFrame:
     return named_places.named_city_jobs(clean_job_rows(spark, d), tables.city_population(spark, d))
 

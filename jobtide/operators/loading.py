@@ -51,7 +51,7 @@ def load_insert(wh: Warehouse, name: str, batch: DataFrame, key: list[str]) -> i
     target = wh.read(name)
     if not key_conflicts(target, batch.select(*key), key).isEmpty():
         raise KeyConflictError(f"keys of {key} are already in {name!r}")
-    return wh.append(name, batch.select(*target.columns))
+    return wh.append(name, batch)
 
 
 def load_overwrite(wh: Warehouse, name: str, rows: DataFrame,

@@ -278,3 +278,18 @@ def repair_replica(replica: Warehouse, jobs: DataFrame, table: str = "replica_jo
     rows = source.join(wrong.select(*schemas.JOBS_KEY), schemas.JOBS_KEY, "left_semi")
     loading.replicate_table(jobs, rows, replica, table, schemas.JOBS_KEY)
     return wrong
+
+
+def close_ended_jobs(wh: Warehouse, deliveries: DataFrame, openings: DataFrame, gazetteer: DataFrame,
+                     clean_pop: DataFrame) -> DataFrame:
+    """Mark the jobs that the feed no longer lists, and report on the open ones only.
+
+    The job table gains ``ended_at`` and loses no row; the serving tables and the city report
+    are rebuilt without ended jobs. Returns ``openings``.
+    """
+    openings = stored(openings, "openings")
+    clean_into_job_table(wh, deliveries, gazetteer)
+    ends = openings.select(F.col("id").alias("job_id"), "ended_at")
+    wh.commit("jobs", wh.read("jobs").join(ends, "job_id", "left"), schemas.JOBS_KEY, unique_keys=True)
+    serve_tables(wh, job_view(wh.read("jobs").where(F.col("ended_at").isNull())), clean_pop)
+    return openings

@@ -20,6 +20,29 @@ _DATE = ("CASE WHEN regexp_full_match({x}, "
 _LK = "trim(lower({x}), ' \t\n\r')"
 _TRIAGE = ("CASE WHEN {x} IS NULL OR upper({x}) IN ('NA', 'NONE') THEN 'missing' "
            "WHEN contains(lower({x}), 'remote') THEN 'remote' ELSE 'lookup' END")
+_WORDS = "regexp_extract_all(lower({x}), '[\\p{{L}}\\p{{Nd}}\\p{{M}}]+')"
+_OPENINGS = """
+        WITH page AS (SELECT * FROM feed_pages WHERE search_query = 'data engineer'
+                      AND location_param IS NULL AND status_code = 200),
+        sighting AS (
+          SELECT id, remote, fetched_at, fetch_id, page, 0 AS place FROM postings
+          UNION ALL
+          SELECT r.id, r.remote, fetched_at, fetch_id, page, place FROM (
+            SELECT unnest(results) AS r, generate_subscripts(results, 1) AS place, * FROM page)),
+        job AS (
+          SELECT id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
+                 CAST(nullif(arg_max(coalesce(CAST(remote AS VARCHAR), '-'),
+                                     (fetched_at, fetch_id, page, place)), '-') AS BOOLEAN) AS remote
+          FROM sighting WHERE id <> '' GROUP BY id),
+        ending AS (SELECT fetch_id, min(page) AS last_page FROM page WHERE next IS NULL GROUP BY 1),
+        whole_read AS (
+          SELECT fetch_id, min(fetched_at) AS began FROM page JOIN ending USING (fetch_id)
+          GROUP BY fetch_id, last_page
+          HAVING count(DISTINCT page) FILTER (WHERE page BETWEEN 1 AND last_page) = last_page),
+        opening AS (
+          SELECT id, first_seen, last_seen, remote,
+                 (SELECT min(began) FROM whole_read WHERE began > last_seen) AS ended_at FROM job)
+"""
 
 BASE = f"""
 WITH gparts AS (
@@ -454,6 +477,65 @@ _QUERIES = {
         SELECT company_name, count(*) AS num_postings,
                count(*) / (SELECT count(*) FROM clean_jobs) AS share
         FROM clean_jobs GROUP BY company_name""",
+    "jobs_as_of_run": """
+        WITH run AS (SELECT pipeline_name, run_id, min(timestamp) AS started_at FROM run_log
+                     WHERE status = 'start' GROUP BY 1, 2),
+        state AS (
+          SELECT pipeline_name, run_id, id, max(fetched_at) AS latest,
+                 arg_max(coalesce(CAST(remote AS VARCHAR), '-'), (fetched_at, fetch_id, page)) AS remote
+          FROM run JOIN postings ON fetched_at < started_at GROUP BY 1, 2, 3)
+        SELECT pipeline_name, run_id, started_at, count(id) AS num_jobs,
+               count(*) FILTER (WHERE remote = 'true') AS num_remote,
+               count(*) FILTER (WHERE remote = 'false') AS num_office, max(latest) AS latest_delivery
+        FROM run LEFT JOIN state USING (pipeline_name, run_id) GROUP BY 1, 2, 3""",
+    "open_roles_by_day": _OPENINGS + """
+        SELECT day, count(*) FILTER (WHERE CAST(first_seen AS DATE) = day) AS newly_seen,
+               count(*) FILTER (WHERE CAST(ended_at AS DATE) = day) AS ended,
+               count(*) FILTER (WHERE day BETWEEN CAST(first_seen AS DATE) AND CAST(last_seen AS DATE))
+                 AS surely_open,
+               count(*) FILTER (WHERE day BETWEEN CAST(first_seen AS DATE)
+                                AND coalesce(CAST(ended_at AS DATE), DATE '9999-01-01')) AS possibly_open
+        FROM opening, (SELECT CAST(unnest(generate_series(
+               CAST(min(first_seen) AS DATE), CAST(greatest(max(last_seen), max(ended_at)) AS DATE),
+               INTERVAL 1 DAY)) AS DATE) AS day FROM opening) GROUP BY day""",
+    "close_ended_jobs": _OPENINGS + "SELECT * FROM opening",
+    "demand_totals": f"""
+        SELECT CASE GROUPING_ID(resolved_country, resolved_city, employment_type)
+                 WHEN 0 THEN 'country,city,employment_type' WHEN 1 THEN 'country,city'
+                 WHEN 2 THEN 'country,employment_type' WHEN 3 THEN 'country'
+                 WHEN 6 THEN 'employment_type' ELSE 'total' END AS level,
+               resolved_country, resolved_city, employment_type, count(*) AS num_jobs,
+               count(DISTINCT {_LK.format(x='company_name')}) AS num_companies
+        FROM clean_jobs GROUP BY GROUPING SETS (
+          (resolved_country, resolved_city, employment_type), (resolved_country, resolved_city),
+          (resolved_country, employment_type), (resolved_country), (employment_type), ())""",
+    "ranked_job_search": f"""
+        WITH job AS (
+          SELECT id, {_WORDS.format(x="concat_ws(' ', role, text)")} AS words FROM postings
+          QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC, page DESC) = 1),
+        asked AS (SELECT DISTINCT search_query, unnest({_WORDS.format(x='search_query')}) AS w
+                  FROM feed_pages),
+        hit AS (SELECT id, w, len(words) AS l, len(list_filter(words, lambda x: x = w)) AS f
+                FROM job, (SELECT DISTINCT w FROM asked) WHERE list_contains(words, w)),
+        held AS (SELECT w, count(*) AS d FROM hit GROUP BY w),
+        scored AS (
+          SELECT search_query, id, round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f
+                   / (f + 1.2 * (0.25 + 0.75 * l / a))), 6) AS score
+          FROM asked JOIN hit USING (w) JOIN held USING (w),
+               (SELECT count(*) AS n, avg(len(words)) AS a FROM job) GROUP BY ALL)
+        SELECT search_query, row_number() OVER (PARTITION BY search_query ORDER BY score DESC, id) AS rank,
+               id, score FROM scored QUALIFY rank <= 10""",
+    "company_aliases": f"""
+        WITH name AS (SELECT DISTINCT company_name AS n, list_distinct({_WORDS.format(x='company_name')}) AS ws
+                      FROM postings WHERE company_name IS NOT NULL),
+        worded AS (SELECT * FROM name WHERE len(ws) > 0),
+        word AS (SELECT n, unnest(ws) AS w FROM worded),
+        heavy AS (SELECT w, ln(1 + (SELECT count(*) FROM worded) / count(*)) AS g FROM word GROUP BY w),
+        whole AS (SELECT n, sum(g) AS g FROM word JOIN heavy USING (w) GROUP BY n),
+        both_ AS (SELECT x.n AS a, y.n AS b, sum(g) AS g
+                  FROM word x JOIN word y ON x.w = y.w AND x.n < y.n JOIN heavy ON heavy.w = x.w GROUP BY ALL)
+        SELECT a, b, round(both_.g / (x.g + y.g - both_.g), 6) AS similarity
+        FROM both_ JOIN whole x ON x.n = a JOIN whole y ON y.n = b WHERE similarity > 0.5""",
     "skill_pairs": """
         WITH skill AS (
           SELECT DISTINCT job_id, job_title, k

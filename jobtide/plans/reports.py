@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.locations import RESOLVED
-from jobtide.functions.text import year_month_label
+from jobtide.functions.text import lookup_key, year_month_label
 from jobtide.operators.locations import largest_per_city
 from jobtide.session import sized_broadcast, stored
 
@@ -500,3 +500,32 @@ def replica_differences(source: DataFrame, replica: DataFrame) -> DataFrame:
                     .otherwise(F.lit("stale")).alias("problem"),
                     F.col("date_posted").alias("source_date"),
                     F.col("_held.date_posted").alias("replica_date")))
+
+
+# Columns of each level of the dashboard's totals, the most detailed first.
+TOTAL_LEVELS = [["country", "city", "employment_type"], ["country", "city"],
+                ["country", "employment_type"], ["country"], ["employment_type"], []]
+
+
+def demand_totals(jobs: DataFrame) -> DataFrame:
+    """Jobs and hiring companies by country, city and employment type, with all subtotals.
+
+    ``level`` names the columns that a row's figures are broken down by; the others are null.
+    Null is a value of its own, as for remote jobs' country. Company names count once however
+    they are capitalised or padded. Jobs are counted by company first, so all levels come from
+    one scan and a table without repeats.
+    """
+    names = TOTAL_LEVELS[0]
+    counted = jobs.groupBy(F.col("resolved_country").alias("country"), F.col("resolved_city").alias("city"),
+                           "employment_type", lookup_key("company_name").alias("company")).agg(
+        F.count("*").alias("jobs"))
+    # grouping_id has one bit for each column, set where the level leaves the column out.
+    level = F.create_map(*[F.lit(x) for columns in TOTAL_LEVELS for x in (
+        sum(1 << i for i, c in enumerate(reversed(names)) if c not in columns),
+        ",".join(columns) or "total")])
+    totals = counted.groupingSets(TOTAL_LEVELS, *names).agg(
+        F.grouping_id().cast("int").alias("_left_out"), F.sum("jobs").alias("num_jobs"),
+        F.count_distinct("company").alias("num_companies"))
+    # Without jobs Spark still gives a total, of null.
+    return totals.where(F.col("num_jobs").isNotNull()).select(
+        level[F.col("_left_out")].alias("level"), *names, "num_jobs", "num_companies")

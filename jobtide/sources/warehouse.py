@@ -166,9 +166,15 @@ class Warehouse:
         return version
 
     def append(self, name: str, df: DataFrame) -> int:
-        """Add rows, whose keys the caller has checked, to the current snapshot."""
+        """Add rows, whose keys the caller has checked, to the current snapshot.
+
+        They are written with the table's columns and key marks: Spark may read the
+        schema of a snapshot from any of its files.
+        """
         version = self.versions(name)[-1]
-        df.write.mode("append").parquet(self.snapshot_path(name, version))
+        fields = self.read(name, version).schema.fields
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in fields])
+        rows.write.mode("append").parquet(self.snapshot_path(name, version))
         return version
 
     def land(self, name: str, df: DataFrame) -> None:

@@ -106,3 +106,17 @@ def test_load_population_rejects_repeated_rank(spark, scratch):
     with pytest.raises(loading.DuplicateKeyError):
         pipelines.load_population(wh, df)
     assert not wh.exists("population")
+
+
+def test_searches_of_one_fetch_are_read_apart(spark):
+    # Made-up pages: one fetch searched two places, and the first search ended sooner.
+    pages = spark.createDataFrame([
+        page(1, 10, 1, nxt=None, results=["a"], loc="Berlin"),
+        page(2, 10, 1, results=["b"], loc="Paris"),
+        page(3, 10, 2, nxt=None, results=["c"], loc="Paris"),
+        page(4, 10, 1, results=["d"]),
+        page(5, 10, 1, results=["d"]),
+        page(6, 10, 3, results=["e"]),
+    ], schemas.FEED_PAGES)
+    assert rows(feed.bootstrap_or_refresh(pages, False).select("id")) == [(x,) for x in "abcde"]
+    assert rows(feed.bootstrap_or_refresh(pages, True).select("id")) == [("a",), ("b",), ("d",)]

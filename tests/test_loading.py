@@ -85,6 +85,15 @@ def test_insert_conflict_writes_nothing(spark, wh):
     assert rows(wh.read("t")) == [(1, "a"), (2, "b"), (4, "x")]
 
 
+def test_inserts_keep_the_recorded_key(spark, scratch):
+    for table in range(6):
+        w = Warehouse(spark, f"{scratch}/{table}")
+        for i in range(3):
+            batch = spark.createDataFrame([(str(i), 10 * i), ("x", 10 * i + 1)], "v string, k long")
+            loading.load_insert(w, "t", batch.select("k", "v"), ["k"])
+        assert w.key("t") == ["k"] and w.read("t").count() == 6
+
+
 def test_overwrite_keeps_only_new_rows(spark, wh):
     loading.load_overwrite(wh, "t", spark.createDataFrame([(3, "c")], SCHEMA), ["k"])
     assert rows(wh.read("t")) == [(3, "c")]
