@@ -3,7 +3,7 @@
 Posting deliveries and feed pages land as files in two folders. Structured
 Streaming remembers which files a run has read, so a late delivery is taken like
 any other new one: no time mark decides what is new. A run cleans its new
-deliveries, writes them beside the job table, merges them in one write, and tells
+deliveries, lets them wait beside the job table, merges them in one write, and tells
 which jobs that added or changed. What a stopped run left behind is merged by the
 next one.
 """
@@ -29,20 +29,29 @@ CHANGE_COLUMNS = [*schemas.JOBS_KEY, "change", "location_status", "resolved_city
 
 
 def take_new_files(wh: Warehouse, folder: str, schema: T.StructType, progress: str,
-                   take: Callable[[DataFrame], None]) -> None:
-    """Pass the rows of all files that ``progress`` does not list yet to ``take``."""
+                   take: Callable[[DataFrame, str], None]) -> None:
+    """Pass the rows of all files that ``progress`` does not list yet to ``take``.
+
+    The rows come with a name, by which a replayed batch can replace what it wrote before.
+    """
     (wh.spark.readStream.schema(schema).parquet(folder).writeStream
-     .foreachBatch(lambda rows, _: take(rows)).option("checkpointLocation", progress)
+     .foreachBatch(lambda rows, epoch: take(rows, f"{progress.rsplit('/', 1)[1]}-{epoch}")).option("checkpointLocation", progress)
      .trigger(availableNow=True).start().awaitTermination())
 
 
-def land_deliveries(wh: Warehouse, deliveries: DataFrame, gazetteer: DataFrame) -> None:
-    """Write cleaned deliveries beside the job table, and those without a key apart."""
+def write_beside(wh: Warehouse, name: str, rows: DataFrame, label: str) -> None:
+    """Write rows that are reported and never merged, once for each batch."""
+    run = wh.pending_path(JOB_TABLE).rsplit("/", 1)[1]
+    rows.write.mode("overwrite").parquet(f"{wh.table_path(name)}/{run}-{label}")
+
+
+def write_deliveries(wh: Warehouse, deliveries: DataFrame, gazetteer: DataFrame, label: str) -> None:
+    """Write cleaned deliveries to wait for the merge, and those without a key apart."""
     has_key = F.col("id").isNotNull() & F.col("role").isNotNull()
-    wh.land(REJECTED, deliveries.where(~has_key).select(
-        "id", "role", *schemas.LANDING_COLUMNS, F.lit("null_key").alias("reason")))
-    wh.land(JOB_TABLE, cleaning.clean_jobs(deliveries.where(has_key), gazetteer,
-                                           keep_order_columns=True))
+    write_beside(wh, REJECTED, deliveries.where(~has_key).select(
+        "id", "role", *schemas.LANDING_COLUMNS, F.lit("null_key").alias("reason")), label)
+    cleaning.clean_jobs(deliveries.where(has_key), gazetteer, keep_order_columns=True).write.mode(
+        "overwrite").parquet(f"{wh.pending_path(JOB_TABLE)}/{label}")
 
 
 def job_changes(before: DataFrame | None, after: DataFrame, keys: DataFrame) -> DataFrame:
@@ -76,27 +85,26 @@ def incremental_run(wh: Warehouse, log: RunLog, postings_folder: str, pages_fold
     merged. The serving tables and the flagship report are rebuilt after the merge;
     a run that finds nothing new writes no table.
     """
-    def take_pages(pages: DataFrame) -> None:
-        wh.land(FAILED_PAGES, feed.quarantined_pages(pages))
-        land_deliveries(wh, pipelines.page_deliveries(pages), gazetteer)
+    def take_postings(rows: DataFrame, label: str) -> None:
+        write_deliveries(wh, pipelines.posting_deliveries(rows), gazetteer, label)
+
+    def take_pages(pages: DataFrame, label: str) -> None:
+        write_beside(wh, FAILED_PAGES, feed.quarantined_pages(pages), label)
+        write_deliveries(wh, pipelines.page_deliveries(pages), gazetteer, label)
 
     def body() -> tuple[DataFrame, str]:
-        take_new_files(wh, postings_folder, schemas.POSTINGS, f"{progress}/postings",
-                       lambda rows: land_deliveries(wh, pipelines.posting_deliveries(rows),
-                                                    gazetteer))
+        take_new_files(wh, postings_folder, schemas.POSTINGS, f"{progress}/postings", take_postings)
         take_new_files(wh, pages_folder, schemas.FEED_PAGES, f"{progress}/feed_pages", take_pages)
-        folders = wh.landed(JOB_TABLE)
-        if not folders:
+        waiting = wh.pending(JOB_TABLE)
+        if waiting is None:
             nothing = wh.spark.createDataFrame([], ", ".join(f"{c} string" for c in CHANGE_COLUMNS))
             return nothing, "no new deliveries"
-        landed = wh.spark.read.parquet(*folders)
         before = wh.read(JOB_TABLE) if wh.exists(JOB_TABLE) else None
-        loading.load_upsert(wh, JOB_TABLE, landed, schemas.JOBS_KEY,
+        loading.load_upsert(wh, JOB_TABLE, waiting, schemas.JOBS_KEY,
                             order=pipelines.JOB_TABLE_ORDER, keep_newer=True)
         after = wh.read(JOB_TABLE)
-        loading.create_table_as(wh, "job_changes", job_changes(before, after, landed))
+        loading.create_table_as(wh, "job_changes", job_changes(before, after, waiting))
         pipelines.serve_tables(wh, pipelines.job_view(after), clean_pop)
-        wh.mark_merged(folders)
-        return wh.read("job_changes"), f"merged {len(folders)} batches of new deliveries"
+        return wh.read("job_changes"), "merged the new deliveries"
 
     return pipelines.logged_run(log, pipelines.JOBS_ETL, {"pages": "new"}, body)

@@ -21,7 +21,6 @@ so a copy of the table carries its key along with its column types.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,23 +176,19 @@ class Warehouse:
         rows.write.mode("append").parquet(self.snapshot_path(name, version))
         return version
 
-    def land(self, name: str, df: DataFrame) -> None:
-        """Write rows beside a table, to be merged into it later."""
-        df.write.parquet(f"{self.table_path(name)}_landed/{uuid.uuid4().hex}")
+    def pending_path(self, name: str) -> str:
+        """Folder for rows that wait to be merged into a table's next snapshot.
 
-    def landed(self, name: str) -> list[str]:
-        """Folders of landed rows, completely written and not yet merged."""
-        fs, base = _fs_and_path(self.spark, f"{self.table_path(name)}_landed")
-        if not fs.exists(base):
-            return []
-        path_of = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        folders = [s.getPath() for s in fs.listStatus(base)]
-        return sorted(f.toString() for f in folders if fs.exists(path_of(f, "_SUCCESS"))
-                      and not fs.exists(path_of(f, COMMIT_MARKER)))
-
-    def mark_merged(self, folders: list[str]) -> None:
-        for folder in folders:
-            self._mark(folder)
+        It is named for the current snapshot: rows of a stopped run are still there for the
+        next one, and the merge that takes them also begins a new folder.
+        """
+        return f"{self.table_path(name)}_pending/after-{max(self.versions(name), default=0):08d}"
+
+    def pending(self, name: str) -> DataFrame | None:
+        """All waiting rows of a table; none if nothing waits."""
+        path = self.pending_path(name)
+        fs, folder = _fs_and_path(self.spark, path)
+        return self.spark.read.parquet(f"{path}/*") if fs.exists(folder) else None
 
     def _mark(self, path: str) -> None:
         fs, hpath = _fs_and_path(self.spark, f"{path}/{COMMIT_MARKER}")

@@ -1,10 +1,10 @@
 """Structured Streaming upserts of postings into the job table.
 
 Postings are read as a file stream. ``foreachBatch`` cleans each micro-batch and
-writes it beside the keyed job table; one merge at the end of the run takes in all
-of them, so a batch costs its own rows, not the table's. The merge keeps, per key, the
-newest delivery of table and batch together, so it is idempotent and
-independent of how the stream is split: a replayed batch changes nothing and
+writes it to a folder of its own, which a replayed batch overwrites; one merge at the
+end of the run takes in all of them, so a batch costs its own rows, not the table's. The
+merge keeps, per key, the newest delivery of table and batch together, so it is idempotent
+and independent of how the stream is split: a batch merged twice changes nothing and
 a late row never replaces a later delivery. Stream progress lives in the
 checkpoint location, so a stopped query resumes where it stopped.
 """
@@ -31,42 +31,34 @@ def postings_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def upsert_batch(wh: Warehouse, batch: DataFrame, gazetteer: DataFrame,
-                 table: str = JOB_TABLE) -> None:
-    """Clean one batch and merge it into the job table, newest delivery wins."""
-    land_batch(wh, batch, gazetteer, table)
-    merge_landed(wh, table)
+def write_batch(wh: Warehouse, batch: DataFrame, gazetteer: DataFrame, label: str,
+                table: str = JOB_TABLE) -> None:
+    """Write one cleaned batch to wait for the merge, and its untitled rows to a table beside.
 
-
-def land_batch(wh: Warehouse, batch: DataFrame, gazetteer: DataFrame,
-               table: str = JOB_TABLE) -> None:
-    """Write one cleaned micro-batch beside the job table, and its untitled rows beside that.
-
-    A replayed batch lands again; merging the same deliveries twice changes nothing.
+    ``label`` names the batch within its run; the same batch written again replaces itself.
     """
-    batch.persist()
-    wh.land(table, clean_jobs(batch, gazetteer, keep_order_columns=True))
-    untitled = null_role_rows(batch)
-    if not untitled.isEmpty():
-        wh.land(f"{table}_rejected", untitled)
-    batch.unpersist()
+    pending = wh.pending_path(table)
+    clean_jobs(batch, gazetteer, keep_order_columns=True).write.mode("overwrite").parquet(
+        f"{pending}/{label}")
+    null_role_rows(batch).write.mode("overwrite").parquet(
+        f"{wh.table_path(table)}_rejected/{pending.rsplit('/', 1)[1]}-{label}")
 
 
-def current_jobs(wh: Warehouse, folders: list[str], table: str = JOB_TABLE) -> DataFrame:
-    """The job table with the landed batches in ``folders`` merged in."""
-    landed = wh.spark.read.parquet(*folders)
+def current_jobs(wh: Warehouse, table: str = JOB_TABLE) -> DataFrame | None:
+    """The job table with the waiting batches merged in; none if there is neither."""
+    waiting = wh.pending(table)
     if not wh.exists(table):
-        return latest_per_key(landed, schemas.JOBS_KEY, schemas.DELIVERY_ORDER)
-    return loading.upsert_frame(wh.read(table), landed, schemas.JOBS_KEY,
+        return waiting and latest_per_key(waiting, schemas.JOBS_KEY, schemas.DELIVERY_ORDER)
+    if waiting is None:
+        return wh.read(table)
+    return loading.upsert_frame(wh.read(table), waiting, schemas.JOBS_KEY,
                                 schemas.DELIVERY_ORDER, keep_newer=True)
 
 
-def merge_landed(wh: Warehouse, table: str = JOB_TABLE) -> None:
-    """Merge all landed batches, also those of a stopped run, in one write of the table."""
-    folders = wh.landed(table)
-    if folders:
-        wh.commit(table, current_jobs(wh, folders, table), schemas.JOBS_KEY, unique_keys=True)
-        wh.mark_merged(folders)
+def merge_batches(wh: Warehouse, table: str = JOB_TABLE) -> None:
+    """Merge all waiting batches, also those of a stopped run, in one write of the table."""
+    if wh.pending(table) is not None:
+        wh.commit(table, current_jobs(wh, table), schemas.JOBS_KEY, unique_keys=True)
 
 
 def stream_upsert(spark: SparkSession, source_path: str, gazetteer: DataFrame,
@@ -74,13 +66,13 @@ def stream_upsert(spark: SparkSession, source_path: str, gazetteer: DataFrame,
                   table: str = JOB_TABLE) -> DataFrame:
     """Run the stream over everything available now and return the job table."""
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        land_batch(wh, batch, gazetteer, table)
+        write_batch(wh, batch, gazetteer, f"batch-{epoch_id}", table)
 
     query = (postings_stream(spark, source_path, max_files_per_trigger).writeStream
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    merge_landed(wh, table)
+    merge_batches(wh, table)
     return wh.read(table).select(*schemas.JOBS_COLUMNS)
 
 
@@ -90,12 +82,12 @@ def stream_jobs_per_location(spark: SparkSession, source_path: str, gazetteer: D
     """Keep the flagship report current while postings stream in.
 
     After each batch the report is rebuilt from the job table and the batches
-    landed since, so a posting delivered twice counts once and a moved location
+    written since, so a posting delivered twice counts once and a moved location
     moves its count. The table itself is written once, when the run ends.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        land_batch(wh, batch, gazetteer)
-        jobs = current_jobs(wh, wh.landed(JOB_TABLE)).select(*schemas.JOBS_COLUMNS)
+        write_batch(wh, batch, gazetteer, f"batch-{epoch_id}")
+        jobs = current_jobs(wh).select(*schemas.JOBS_COLUMNS)
         loading.create_table_as(wh, "jobs_per_location",
                                 reports.jobs_per_location(reports.serving_jobs(jobs), serving_pop))
 
@@ -103,7 +95,7 @@ def stream_jobs_per_location(spark: SparkSession, source_path: str, gazetteer: D
              .foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    merge_landed(wh)
+    merge_batches(wh)
     if not wh.exists("jobs_per_location"):
         empty = spark.createDataFrame([], reports.jobs_per_location(
             reports.serving_jobs(spark.createDataFrame([], schemas.JOBS)), serving_pop).schema)

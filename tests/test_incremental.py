@@ -50,9 +50,9 @@ def test_runs_take_only_new_files(spark, sf_small, scratch):
     assert set(want.values()) == {"inserted", "updated"}
     assert all(r.resolved_city == after[k].resolved_city for k, r in changes.items())
 
-    rejected = spark.read.parquet(*wh.landed("jobs_rejected"))
+    rejected = spark.read.parquet(f"{wh.table_path('jobs_rejected')}/*")
     assert rejected.where("id is null").count() == 2 * no_id.select(F.explode("results")).count()
-    failed = spark.read.parquet(*wh.landed("quarantined_pages"))
+    failed = spark.read.parquet(f"{wh.table_path('quarantined_pages')}/*")
     assert failed.count() == pages.where("status_code <> 200 or results is null").count()
 
     versions = [wh.versions(t) for t in ("jobs", "jobs_per_location")]

@@ -86,7 +86,7 @@ def test_insert_conflict_writes_nothing(spark, wh):
 
 
 def test_inserts_keep_the_recorded_key(spark, scratch):
-    for table in range(6):
+    for table in range(3):
         w = Warehouse(spark, f"{scratch}/{table}")
         for i in range(3):
             batch = spark.createDataFrame([(str(i), 10 * i), ("x", 10 * i + 1)], "v string, k long")

@@ -46,8 +46,10 @@ def test_restart_and_replay_change_nothing(spark, sf_small, scratch):
     postings.where(first_half).write.parquet(f"{landing}/earlier")
     got = jobs_stream.stream_upsert(spark, f"{landing}/*", gaz, wh, f"{scratch}/ck")
     assert rows_of_spark(got) == expected
-    # Replaying every batch again into the same table changes nothing.
-    jobs_stream.upsert_batch(wh, postings, gaz)
+    # Merging every delivery again, from a batch that is written twice, changes nothing.
+    for _ in range(2):
+        jobs_stream.write_batch(wh, postings, gaz, "again")
+    jobs_stream.merge_batches(wh)
     assert rows_of_spark(wh.read("jobs").select(*schemas.JOBS_COLUMNS)) == expected
 
 
