@@ -1,10 +1,14 @@
 """Removal of runs of lines that the corpus holds already, in column expressions only.
 
-A run of two or more lines that occurs again, anywhere in the corpus, consists of pairs of
-neighbouring lines that occur again. So every such pair is looked up and both its lines are
-removed, whatever stands around them; the first occurrence by document id and line stays,
-and single repeated lines stay. Blank lines belong to the line before them: they neither
-make a run nor part one.
+Documents are cut into chunks of lines. A rolling hash over each two neighbouring lines decides
+whether a cut falls between them, so copies of a passage are cut alike whatever stands around
+them. Chunks that occur again are joined to their neighbours wherever most of their copies have
+that neighbour too. That depends on the two chunks alone, so copies also form the same runs.
+
+Of each run of two or more lines the first copy, by document id and line, stays whole, and the
+others go. Runs never overlap, so no removal touches a copy that another one relies on. Single
+repeated lines stay. Blank lines belong to the line before them: they neither make a run nor
+part one.
 
 Candidates are found by digest, in rows of a few bytes. Only their text is then grouped,
 and the text itself is the key: that compares the bytes, so a chance equality of digests
@@ -13,14 +17,18 @@ removes nothing, and copies within a task are one row before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.operators.components import lookup_join
 from jobtide.session import stored
 
 BLANKS = " \t\r\n"
 # A line feed before a line that is not blank.
 LINE_END = r"\n(?=[ \t\r]*[^ \t\r\n])"
+# One in so many places between two lines is no cut. A passage is only found whole if cuts fall
+# at both its ends, so they have to be frequent.
+UNCUT_ONE_IN = 64
 # Bitmaps of 4 KB that mark the documents a join needs: 4 MB, whatever the corpus.
 BITMAPS = 1024
 BITS = 1 << 15
@@ -48,38 +56,71 @@ def trimmed(line: Column) -> Column:
     return F.rtrim(line, F.lit(BLANKS))
 
 
-def line_pairs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, same_as, digest)`` of every two neighbouring lines; 0-based lines.
+def line_chunks(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start, end, digest, next_end, pair)`` of every chunk, from ``(doc_id, lines)``.
 
-    ``same_as`` is ``start``, or the pair before if that is equal and so shares a line.
+    Lines count from 0 and ``end`` is the line after the chunk. ``pair`` is the digest of the
+    chunk and the next one, null for the last; a blank first line is in no chunk.
     """
     hashes = docs.select("doc_id", F.transform("lines", lambda line: F.when(
         trimmed(line) != "", F.xxhash64(trimmed(line)))).alias("hashes"))
-    three = F.arrays_zip(F.concat(F.array(F.lit(None).cast("long")), "hashes").alias("before"),
-                         F.col("hashes").alias("a"),
-                         F.slice("hashes", F.lit(2), F.size("hashes")).alias("b"))
-    pairs = F.transform(three, lambda p, i: F.when(p["a"].isNotNull() & p["b"].isNotNull(), F.struct(
-        i.alias("start"),
-        F.when((p["before"] == p["a"]) & (p["a"] == p["b"]), i - 1).otherwise(i).alias("same_as"),
-        F.xxhash64(p["a"], p["b"]).alias("digest"))))
-    return hashes.select("doc_id", F.explode(F.array_compact(pairs)).alias("p")).select("doc_id", "p.*")
-
-
-def repeated_line_pairs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start)`` of every pair of lines to remove, from ``(doc_id, lines)``."""
-    pairs = line_pairs(docs)
-    again = (pairs.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1)
-             .select("digest"))
-    found = stored(pairs.join(again, "digest").select("doc_id", "start", "same_as"), "line-pairs")
-    per_doc = found.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    text = lambda i: trimmed(F.get("lines", i))
-    bodies = (with_any(docs, found).join(per_doc, "doc_id")
-              .select("doc_id", F.explode(F.transform("starts", lambda i: F.struct(
-                  i.alias("start"), text(i).alias("a"), text(i + 1).alias("b")))).alias("p"))
-              .select(F.struct("doc_id", "p.start").alias("place"), "p.a", "p.b"))
-    first = (bodies.groupBy("a", "b").agg(F.min("place").alias("place"))
-             .select("place.doc_id", F.col("place.start").alias("same_as")))
-    return found.distinct().join(first, ["doc_id", "same_as"], "left_anti").select("doc_id", "start")
+
+    def cut(i: Column) -> Column:
+        before = F.get("hashes", i - 1)
+        return before.isNull() | (F.pmod(F.xxhash64(before, F.get("hashes", i)), F.lit(UNCUT_ONE_IN)) != 0)
+
+    starts = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1),
+                      lambda i: F.get("hashes", i).isNotNull() & cut(i))
+    bounds = hashes.select("doc_id", "hashes", starts.alias("starts"))
+
+    def chunk(start: Column, j: Column) -> Column:
+        end = F.coalesce(F.get("starts", j + 1), F.size("hashes"))
+        return F.struct(start.alias("start"), end.alias("end"),
+                        F.xxhash64(F.slice("hashes", start + 1, end - start)).alias("digest"))
+
+    chunks = bounds.select("doc_id", F.transform("starts", chunk).alias("chunks"))
+    following = lambda j: F.get("chunks", j + 1)
+    return chunks.select("doc_id", F.inline(F.transform("chunks", lambda c, j: F.struct(
+        c["start"].alias("start"), c["end"].alias("end"), c["digest"].alias("digest"),
+        following(j)["digest"].alias("next"), following(j)["end"].alias("next_end"),
+        F.when(following(j).isNotNull(), F.xxhash64(c["digest"], following(j)["digest"])).alias("pair")))))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start, end)`` of every run of lines that may occur again."""
+    chunks = stored(line_chunks(docs), "line-chunks")
+    again = chunks.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    pairs = (chunks.where(F.col("pair").isNotNull()).groupBy("pair", "digest", "next")
+             .agg(F.count("*").alias("both")).where(F.col("both") > 1))
+    # Neighbours belong together if more than half the copies of the rarer one are neighbours.
+    joined = (pairs.join(again, "digest")
+              .join(again.select(F.col("digest").alias("next"), F.col("n").alias("next_n")), "next")
+              .where(2 * F.col("both") > F.least("n", "next_n")).select("pair").distinct())
+    long_ = chunks.where(F.col("end") - F.col("start") > 1)
+    parts = (lookup_join(chunks.select("doc_id", "start", "next_end", "pair"), joined, "pair")
+             .select("doc_id", "start", F.col("next_end").alias("end"))
+             .unionByName(long_.join(again, "digest", "left_semi").select("doc_id", "start", "end")))
+    # Parts that overlap are one run.
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start") >= F.col("reached"), F.lit(True)).cast("int")
+    return (parts.withColumn("reached", reached).withColumn("run", F.sum(opens).over(in_order))
+            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .drop("run"))
+
+
+def runs_to_remove(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start, end)`` of every run whose text an earlier place holds as a run."""
+    runs = stored(repeated_runs(docs), "line-runs")
+    per_doc = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    body = lambda r: F.array_join(F.transform(
+        F.slice("lines", r["start"] + 1, r["end"] - r["start"]), trimmed), "\n")
+    texts = (with_any(docs, runs).join(per_doc, "doc_id")
+             .select("doc_id", F.explode(F.transform("runs", lambda r: F.struct(
+                 r["start"].alias("start"), body(r).alias("text")))).alias("r"))
+             .select(F.struct("doc_id", "r.start").alias("place"), "r.text"))
+    first = texts.groupBy("text").agg(F.min("place").alias("place")).select("place.doc_id", "place.start")
+    return runs.join(first, ["doc_id", "start"], "left_anti")
 
 
 def shortened_documents(docs: DataFrame, id_col: str = "doc_id",
@@ -92,13 +133,13 @@ def shortened_documents(docs: DataFrame, id_col: str = "doc_id",
     """
     lines = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, LINE_END).alias("lines")) \
         .where(F.col("doc_id").isNotNull() & F.col("lines").isNotNull())
-    pairs = stored(repeated_line_pairs(lines), "repeated-lines")
-    starts = pairs.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
-    gone = F.array_intersect(F.sequence(F.lit(0), F.size("lines") - 1),
-                             F.concat("starts", F.transform("starts", lambda i: i + 1)))
+    runs = stored(runs_to_remove(lines), "repeated-lines")
+    per_doc = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    gone = F.array_intersect(F.sequence(F.lit(0), F.size("lines") - 1), F.flatten(F.transform(
+        "runs", lambda r: F.sequence(r["start"], r["end"] - 1))))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     text = lambda places: F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
-    return (with_any(lines, pairs).join(starts, "doc_id").select("doc_id", "lines", gone.alias("gone"))
+    return (with_any(lines, runs).join(per_doc, "doc_id").select("doc_id", "lines", gone.alias("gone"))
             .where(F.size("gone") > 0)
             .select("doc_id", text(kept).alias("text"),
                     F.size(F.split(text("gone"), "\n")).alias("lines_removed")))

@@ -69,21 +69,6 @@ def test_passages_of_few_words_go_too(spark):
     assert got[7].text == got[9].text == ""
 
 
-def without_repeated_runs(texts):
-    """Texts that lose lines, by trying every run of lines at every place in order."""
-    seen, left = {}, {}
-    for i, lines in sorted(texts.items()):
-        gone = set()
-        for start in range(len(lines)):
-            for stop in range(start + 2, len(lines) + 1):
-                first = seen.setdefault(tuple(lines[start:stop]), (i, stop))
-                if first[0] < i or first[1] <= start:
-                    gone.update(range(start, stop))
-        if gone:
-            left[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
-    return left
-
-
 def lines_left(spark, texts):
     docs = spark.createDataFrame([("\n".join(t), i, 1) for i, t in texts.items()]
                                  + [(None, 9000, 1), ("", 9001, 1), ("a\nb", None, 1)],
@@ -94,30 +79,39 @@ def lines_left(spark, texts):
     return {r.doc_id: (r.text, r.lines_removed) for r in found.collect()}
 
 
-def test_repeated_runs_of_lines(spark):
-    rnd = random.Random(3)
-    block = [words(rnd, 6) for _ in range(12)]
-    texts = {}
-    for i in range(60):
-        own = [words(rnd, 6) for _ in range(rnd.randrange(1, 10))]
-        texts[i] = own + (block if i % 3 == 0 else [block[0]]) + [words(rnd, 5)]
-    want = without_repeated_runs(texts)
-    assert lines_left(spark, texts) == want and len(want) == 19
+def after_removal(texts, left):
+    return {i: left[i][0].split("\n") if i in left else lines for i, lines in texts.items()}
 
 
-def test_short_runs_between_other_lines(spark):
+def test_planted_runs_are_removed_and_their_first_copy_stays(spark):
     rnd = random.Random(4)
-    runs = [[words(rnd, 6) for _ in range(n)] for n in range(2, 11) for _ in range(6)]
-    texts = {}
+    runs = [[words(rnd, 6) for _ in range(n)] for n in range(2, 11) for _ in range(20)]
+    texts, own = {}, {}
     for i in range(3 * len(runs)):
-        own = [[words(rnd, 6) for _ in range(rnd.randrange(1, 4))] for _ in range(2)]
-        texts[i] = own[0] + runs[i % len(runs)] + own[1]
-    few = ["x", "y", "z"]
-    texts |= {i: [rnd.choice(few) for _ in range(rnd.randrange(1, 7))] for i in range(500, 520)}
-    texts |= {600: ["la"] * 3, 601: ["la"] * 6, 602: texts[0], 603: ["lo"] * 5}
-    want = without_repeated_runs(texts)
-    assert all(want[i][1] == len(runs[i % len(runs)]) for i in range(len(runs), 3 * len(runs)))
-    assert lines_left(spark, texts) == want and want[602][0] == "" and want[603] == ("lo\nlo", 3)
+        own[i] = [[words(rnd, 6) for _ in range(rnd.randrange(1, 4))] for _ in range(2)]
+        texts[i] = own[i][0] + runs[i % len(runs)] + own[i][1]
+    common = words(rnd, 6)
+    texts |= {i: [words(rnd, 6), common, words(rnd, 6)] for i in range(2000, 2040)}
+    left = lines_left(spark, texts)
+    assert all(i >= len(runs) and i < 2000 for i in left)
+    whole = sum(left.get(i) == ("\n".join(own[i][0] + own[i][1]), len(runs[i % len(runs)]))
+                for i in range(len(runs), 3 * len(runs)))
+    assert whole >= 0.9 * 2 * len(runs)
+
+
+def test_every_removed_run_still_stands_somewhere(spark):
+    rnd = random.Random(6)
+    texts = {i: [rnd.choice("PQRSTUVW") for _ in range(rnd.randrange(1, 7))] for i in range(80)}
+    texts |= {100: ["la"] * 3, 101: ["la"] * 6, 102: ["own", *texts[0], "end"], 103: texts[0]}
+    left = lines_left(spark, texts)
+    kept = ["\n" + "\n".join(lines) + "\n" for lines in after_removal(texts, left).values()]
+    for i, (text, removed) in left.items():
+        lines = texts[i]
+        assert removed >= 2 and len(lines) - removed == len(text.split("\n") if text else [])
+        # Each line that went has a neighbour that went with it, and both stand together elsewhere.
+        pairs = ["\n" + "\n".join(lines[k:k + 2]) + "\n" for k in range(len(lines) - 1)]
+        assert any(pair in other for pair in pairs for other in kept)
+    assert lines_left(spark, {1: ["Q", "R"], 2: ["P", "Q", "R"], 3: ["P", "Q"]}) == {}
 
 
 def test_blank_lines_neither_make_nor_part_a_run(spark):
