@@ -87,7 +87,7 @@ def line_chunks(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``(doc_id, start, end)`` of every run of lines that may occur again."""
+    """``(doc_id, start, end)`` of every run of lines that occurs again, by its digest."""
     chunks = stored(line_chunks(docs), "line-chunks")
     again = chunks.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     pairs = (chunks.where(F.col("pair").isNotNull()).groupBy("pair", "digest", "next")
@@ -98,20 +98,25 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
               .where(2 * F.col("both") > F.least("n", "next_n")).select("pair").distinct())
     long_ = chunks.where(F.col("end") - F.col("start") > 1)
     parts = (lookup_join(chunks.select("doc_id", "start", "next_end", "pair"), joined, "pair")
-             .select("doc_id", "start", F.col("next_end").alias("end"))
-             .unionByName(long_.join(again, "digest", "left_semi").select("doc_id", "start", "end")))
+             .select("doc_id", "start", F.col("next_end").alias("end"), F.col("pair").alias("part"))
+             .unionByName(long_.join(again, "digest", "left_semi")
+                          .select("doc_id", "start", "end", F.col("digest").alias("part"))))
     # Parts that overlap are one run.
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("start") >= F.col("reached"), F.lit(True)).cast("int")
-    return (parts.withColumn("reached", reached).withColumn("run", F.sum(opens).over(in_order))
-            .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .drop("run"))
+    runs = stored(parts.withColumn("reached", reached).withColumn("run", F.sum(opens).over(in_order))
+                  .groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                                                F.bit_xor("part").alias("parts"))
+                  .select("doc_id", "start", "end", F.xxhash64("parts", F.col("end") - F.col("start"))
+                          .alias("digest")), "line-runs")
+    twice = runs.groupBy("digest").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("digest")
+    return lookup_join(runs, twice, "digest").select("doc_id", "start", "end")
 
 
 def runs_to_remove(docs: DataFrame) -> DataFrame:
     """``(doc_id, start, end)`` of every run whose text an earlier place holds as a run."""
-    runs = stored(repeated_runs(docs), "line-runs")
+    runs = stored(repeated_runs(docs), "repeated-runs")
     per_doc = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     body = lambda r: F.array_join(F.transform(
         F.slice("lines", r["start"] + 1, r["end"] - r["start"]), trimmed), "\n")
