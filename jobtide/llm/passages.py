@@ -5,12 +5,10 @@ below a threshold. The hash forgets all but the last 16 bytes, so the same passa
 at the same places wherever it stands, whatever was inserted before it. Chunks are 24
 bytes on average, so a passage of some fifty words holds several whole ones.
 
-Chunks are compared by 64-bit digest. A chunk goes if a document with a smaller id has
-it too, and only as part of a stretch of such chunks with 100 characters or more, equal
-chunks counted once: common phrases and single boilerplate lines stay. Where chunks recur
-within 100 characters, as in a sentence repeated over and over, the chunks of 100
-characters are also compared as one, and go if a document with a smaller id has them in
-the same order.
+Common phrases fill single chunks, so chunks are compared in series: from each chunk on,
+as many as make 100 characters. A series goes if a document with a smaller id has it in
+one piece. Whatever is removed thus stands, 100 characters or more in a row, in one earlier
+document, however many short phrases a large corpus repeats.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.operators.components import HOT_SHARE
 from jobtide.session import stored
 
 CHUNK_BYTES = 24
@@ -42,125 +41,87 @@ def cut_points(data: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
     return np.append(ends, len(data))
 
 
-def recurring_series(digests: np.ndarray, chars: np.ndarray,
-                     least_chars: int = LEAST_CHARS) -> np.ndarray:
-    """``(first, stop)`` of the shortest series of chunks with ``least_chars`` characters
-    from each chunk on and up to each chunk, if a chunk occurs twice in them.
+def series_of_chunks(chars: np.ndarray, least_chars: int = LEAST_CHARS) -> tuple[np.ndarray, np.ndarray]:
+    """First and last boundary of the shortest series with ``least_chars`` from each chunk on.
 
-    ``chars`` has the start of every chunk and the end of the last.
+    ``chars`` has the start of every chunk and the end of the last. The text's end closes
+    a series too, so that a copied end goes whole.
     """
-    n = len(digests)
-    order = np.argsort(digests, kind="stable")
-    again = np.full(n, n)
-    same = digests[order[1:]] == digests[order[:-1]]
-    again[order[:-1][same]] = order[1:][same]
-    if not same.any():
-        return np.zeros((0, 2), np.int64)
-    again = np.minimum.accumulate(again[::-1])[::-1]
-    each = np.arange(n)
-    first = np.concatenate((each, np.searchsorted(chars, chars[1:] - least_chars, "right") - 1))
-    stop = np.concatenate((np.searchsorted(chars, chars[:-1] + least_chars), each + 1))
-    found = (first >= 0) & (stop <= n)
-    first, stop = first[found], stop[found]
-    return np.unique(np.stack((first, stop), 1)[again[first] < stop], axis=0)
-
-
-def chunk_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                chunk_bytes: int = CHUNK_BYTES, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``(doc_id, digest, start, size, series)`` of every chunk, in characters.
-
-    Rows with ``series`` are for series of chunks in which a chunk recurs.
+    stop = np.searchsorted(chars, chars[:-1] + least_chars)
+    first = np.flatnonzero(stop < len(chars))
+    stop = stop[first]
+    if len(first) and stop[-1] < len(chars) - 1:
+        last = np.searchsorted(chars, chars[-1] - least_chars, "right") - 1
+        first, stop = np.append(first, last), np.append(stop, len(chars) - 1)
+    return first, stop
+
+
+def series_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 chunk_bytes: int = CHUNK_BYTES, least_chars: int = LEAST_CHARS) -> DataFrame:
+    """``(doc_id, version, digest, start, size)`` of every series of chunks, in characters.
+
+    ``version`` tells different texts under one id apart.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for row, text in enumerate(batch.column(1)):
+            for row, text in enumerate(batch.column(2)):
                 data = text.as_py().encode()
-                if not data:
-                    continue
                 raw = np.frombuffer(data, np.uint8)
-                ends = cut_points(raw, chunk_bytes)
-                places = ends.tolist()
+                ends = np.append(0, cut_points(raw, chunk_bytes))
+                chars = np.append(0, np.cumsum((raw & 0xC0) != 0x80))[ends]
+                first, stop = series_of_chunks(chars, least_chars)
+                if not len(first):
+                    continue
                 digests = np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in
-                                       zip([0, *places], places)), np.uint64, len(places))
-                chars = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)[ends - 1]))
-                found.append((np.full(len(places), row), digests.view(np.int64),
-                              chars[:-1].astype(np.int32), np.diff(chars).astype(np.int32),
-                              np.zeros(len(places), bool)))
-                series = recurring_series(digests, chars, least_chars)
-                if len(series):
-                    at = np.concatenate(([0], ends))[series].tolist()
-                    codes = np.array([xxhash.xxh64_intdigest(data[a:b], 1) for a, b in at], np.uint64)
-                    start, stop = chars[series].astype(np.int32).T
-                    found.append((np.full(len(at), row), codes.view(np.int64), start, stop - start,
-                                  np.ones(len(at), bool)))
-            if found:
-                row, digest, start, size, series = (np.concatenate(c) for c in zip(*found))
+                                       zip(ends[first].tolist(), ends[stop].tolist())),
+                                      np.uint64, len(first))
+                same = pa.array(np.full(len(first), row))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row)), pa.array(digest), pa.array(start),
-                     pa.array(size), pa.array(series)],
-                    ["doc_id", "digest", "start", "size", "series"])
+                    [batch.column(0).take(same), batch.column(1).take(same),
+                     pa.array(digests.view(np.int64)), pa.array(chars[first].astype(np.int32)),
+                     pa.array((chars[stop] - chars[first]).astype(np.int32))],
+                    ["doc_id", "version", "digest", "start", "size"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-            .where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-            .mapInArrow(run, f"doc_id {kind}, digest long, start int, size int, series boolean"))
-
-
-def joined_spans(spans: str, kind: str) -> F.Column:
-    """Sorted ``(start, stop, first_doc_id)`` spans, those that touch or overlap as one."""
-    def add(done: F.Column, span: F.Column) -> F.Column:
-        last = F.get(done, F.size(done) - 1)
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["stop"], span["stop"]).alias("stop"),
-                          last["first_doc_id"].alias("first_doc_id"))
-        return F.when(span["start"] <= last["stop"], F.concat(
-            F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))
-        ).otherwise(F.concat(done, F.array(span)))
-
-    none = F.array().cast(f"array<struct<start:int,stop:int,first_doc_id:{kind}>>")
-    return F.aggregate(spans, none, add)
+    return (docs.select(F.col(id_col).alias("doc_id"), F.hash(text_col).alias("version"),
+                        F.col(text_col).alias("text"))
+            .where(F.col("doc_id").isNotNull() & (F.length("text") >= least_chars))
+            .mapInArrow(run, f"doc_id {kind}, version int, digest long, start int, size int"))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       least_chars: int = LEAST_CHARS,
                       chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``(doc_id, start, size, first_doc_id)`` of every passage to remove, in characters.
+    """``(doc_id, version, start, size, first_doc_id)`` of every passage to remove, in characters.
 
-    ``first_doc_id`` is the smallest id that has the passage's longest chunk, or its first
-    series of recurring chunks. The document with
-    the smallest id keeps it, and repeats within one document stay. Rows with equal ids
-    count as one document. Rows without an id and null or empty texts have no passages.
+    ``first_doc_id`` is the smallest id that has a series of the passage. The document with
+    the smallest id keeps a series, and repeats within one document stay. Texts with equal
+    ids do not take passages from each other; ``version`` is the hash of the text meant.
+    Rows without an id and null or short texts have no passages.
     """
-    chunks = chunk_table(docs, id_col, text_col, chunk_bytes, least_chars)
-    repeated = (chunks.groupBy("digest")
-                .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-                .where(F.col("first_doc_id") < F.col("last")).drop("last"))
-    copies = (chunks.join(repeated, "digest").where(F.col("doc_id") > F.col("first_doc_id"))
-              .groupBy("doc_id", "start", "size", "digest", "series")
-              .agg(F.min("first_doc_id").alias("first_doc_id")))
-    # Neighbouring chunks share the difference of their start and the sizes before them.
-    # All chunks of a repeated series are repeated, so it lies in one stretch.
-    before = (Window.partitionBy("doc_id").orderBy("start", F.desc("series"), "size")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    chunk = lambda value: F.when(~F.col("series"), value)
-    stretch = F.col("start") - F.coalesce(F.sum(chunk(F.col("size"))).over(before), F.lit(0))
-    different = F.aggregate(F.collect_set(chunk(F.struct("digest", "size"))), F.lit(0),
-                            lambda total, chunk: total + chunk["size"])
-    stop = (F.col("start") + F.col("size")).alias("stop")
-    stretches = (copies.withColumn("stretch", stretch).groupBy("doc_id", "stretch")
-                 .agg(F.struct(F.min("start").alias("start"), F.max(stop).alias("stop"),
-                               F.max_by("first_doc_id", chunk(F.struct("size", "start")))
-                               .alias("first_doc_id")).alias("whole"),
-                      F.sort_array(F.collect_list(F.when(F.col("series"), F.struct(
-                          "start", stop, "first_doc_id")))).alias("series"),
-                      different.alias("different"))
-                 .where((F.col("different") >= least_chars) | (F.size("series") > 0)))
-    kind = docs.schema[id_col].dataType.simpleString()
-    return (stretches.select("doc_id", F.explode(
-        F.when(F.col("different") >= least_chars, F.array("whole"))
-        .otherwise(joined_spans("series", kind))).alias("p"))
-        .select("doc_id", "p.start", (F.col("p.stop") - F.col("p.start")).alias("size"),
-                "p.first_doc_id"))
+    series = stored(series_table(docs, id_col, text_col, chunk_bytes, least_chars), "series")
+    repeated = stored(series.groupBy("digest")
+                      .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"),
+                           F.count("*").alias("copies"))
+                      .where(F.col("first_doc_id") < F.col("last")).drop("last"), "repeated-series")
+    # Series with very many copies, at most 1 / HOT_SHARE of them, are looked up by broadcast.
+    hot = F.col("copies") > series.count() * HOT_SHARE
+    often = F.broadcast(repeated.where(hot))
+    found = (series.join(often, "digest")
+             .unionByName(series.join(often, "digest", "left_anti")
+                          .join(repeated.where(~hot), "digest"))
+             .where(F.col("doc_id") > F.col("first_doc_id")))
+    # Series that touch or overlap are one passage.
+    text = Window.partitionBy("doc_id", "version").orderBy("start", "size")
+    reached = F.max(F.col("start") + F.col("size")).over(
+        text.rowsBetween(Window.unboundedPreceding, -1))
+    return (found.withColumn("new", F.when(F.col("start") <= reached, 0).otherwise(1))
+            .withColumn("passage", F.sum("new").over(text.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "version", "passage")
+            .agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("size")).alias("stop"),
+                 F.min("first_doc_id").alias("first_doc_id"))
+            .select("doc_id", "version", "start", (F.col("stop") - F.col("start")).alias("size"),
+                    "first_doc_id"))
 
 
 def without_spans(text: str, spans: str) -> F.Column:
@@ -181,9 +142,11 @@ def shortened_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``text`` is what is left and ``removed`` lists ``(start, size, first_doc_id)`` in
     order. Documents that are not in the result stay as they are.
     """
-    spans = stored(repeated_passages(docs, id_col, text_col, least_chars).groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("start", "size", "first_doc_id"))).alias("removed")),
+    spans = stored(
+        repeated_passages(docs, id_col, text_col, least_chars).groupBy("doc_id", "version").agg(
+            F.sort_array(F.collect_list(F.struct("start", "size", "first_doc_id"))).alias("removed")),
         "passages")
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return (texts.join(spans, "doc_id").where(F.col("text").isNotNull())
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"),
+                        F.hash(text_col).alias("version"))
+    return (texts.join(spans, ["doc_id", "version"]).where(F.col("text").isNotNull())
             .select("doc_id", without_spans("text", "removed").alias("text"), "removed"))

@@ -69,6 +69,36 @@ def test_passages_of_few_words_go_too(spark):
     assert got[7].text == got[9].text == ""
 
 
+def test_only_what_one_earlier_text_holds_in_one_piece_goes(spark):
+    rnd = random.Random(8)
+    phrases = [words(rnd, 6) for _ in range(40)]
+    texts = {i: " ".join(rnd.choice(phrases) for _ in range(30)) for i in range(150)}
+    copied = {i: texts[i - 150][200:800] for i in range(150, 160)}
+    texts |= {i: f"{words(rnd, 9)} {part} {words(rnd, 9)}" for i, part in copied.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.removed for r in passages.shortened_documents(docs).collect()}
+    assert set(copied) <= set(got)
+    for i, part in copied.items():
+        assert sum(s.size for s in got[i]) > 0.6 * len(part)
+    for i, removed in got.items():
+        earlier = [t for j, t in texts.items() if j < i]
+        for s in removed:
+            held = [False] * s.size
+            for at in range(s.size - 99):
+                if any(texts[i][s.start + at:s.start + at + 100] in t for t in earlier):
+                    held[at:at + 100] = [True] * 100
+            assert all(held)
+
+
+def test_texts_with_equal_ids_lose_only_their_own_passages(spark):
+    rnd = random.Random(9)
+    shared, own = words(rnd, 80), words(rnd, 160)
+    docs = spark.createDataFrame([(1, shared), (2, own), (2, f"{words(rnd, 9)} {shared}"), (2, own)],
+                                 "doc_id long, text string")
+    left = passages.shortened_documents(docs).collect()
+    assert [r.doc_id for r in left] == [2] and len(left[0].text) < 200
+
+
 def lines_left(spark, texts):
     docs = spark.createDataFrame([("\n".join(t), i, 1) for i, t in texts.items()]
                                  + [(None, 9000, 1), ("", 9001, 1), ("a\nb", None, 1)],
