@@ -32,16 +32,21 @@ HIDDEN = 16
 TRAINING_PAGES = 1200
 ROUNDS = 6
 PAGE_BATCH = 256
+READ_BLOCKS = 4096
 
-UNSEEN = "script|style|title|textarea|template|noscript|iframe|svg|math|select|canvas|object"
+UNSEEN = ("script|style|title|textarea|template|noscript|iframe|svg|select|canvas|object"
+          "|annotation|annotation-xml")
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
+    # Only elements of drawings and formulas may close themselves; a script runs to its end tag.
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|annotation)\b[^>]*/>|<({UNSEEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^'">]++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*+>""",
     re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data dfn em font i img ins kbd label mark q s samp small "
-             "span strike strong sub sup time tt u var wbr".split())
+             "span strike strong sub sup time tt u var wbr "
+             "math mfrac mi mn mo mover mrow ms msqrt mstyle msub msubsup msup mtext munder munderover "
+             "semantics".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -239,19 +244,39 @@ class BlockLabeller:
                     s += 0.001 * (g * g - s)
                     w -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-7)
 
+    def read(self, rows: np.ndarray) -> np.ndarray:
+        """What input rows add to the gates of both directions, ``(direction, row, gate)``."""
+        return rows @ self.weights[0] + self.weights[2]
+
+    def scores(self, pages: list[np.ndarray]) -> list[np.ndarray]:
+        """Output of every block, from what :meth:`read` gives; keeps one step's state only."""
+        _, again, _, out, shift = self.weights
+        sizes = [p.shape[1] for p in pages]
+        given = np.zeros((2, max(sizes), len(pages), 4 * HIDDEN), np.float32)
+        for i, page in enumerate(pages):
+            given[0, :sizes[i], i], given[1, :sizes[i], i] = page[0], page[1, ::-1]
+        hidden = cell = np.zeros((2, len(pages), HIDDEN), np.float32)
+        found = np.empty(given.shape[:3], np.float32)
+        for t in range(given.shape[1]):
+            g = given[:, t] + hidden @ again
+            i, f, o = np.split(sigmoid(g[..., :3 * HIDDEN]), 3, -1)
+            cell = f * cell + i * np.tanh(g[..., 3 * HIDDEN:])
+            hidden = o * np.tanh(cell)
+            found[:, t] = (hidden @ out.reshape(2, HIDDEN, 1))[..., 0]
+        return [sigmoid(found[0, :n, i] + found[1, :n, i][::-1] + shift) for i, n in enumerate(sizes)]
+
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """For each page, whether each of its blocks belongs to the article."""
+        """For each page, given as :meth:`read` returns it, which blocks belong to the article."""
         out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
+        order = sorted((i for i, p in enumerate(pages) if p.shape[1]),
+                       key=lambda i: pages[i].shape[1])
         at = 0
         while at < len(order):
             stop = at + 1  # pages of like length, and no more than some 20,000 blocks
-            while stop < len(order) and len(pages[order[stop]]) * (stop + 1 - at) < 20_000:
+            while stop < len(order) and pages[order[stop]].shape[1] * (stop + 1 - at) < 20_000:
                 stop += 1
-            block, sizes = padded([pages[i] for i in order[at:stop]])
-            found, _ = self.forward(block, sizes)
-            for i, row, size in zip(order[at:stop], found, sizes):
-                out[i] = row[:size] > 0.5
+            for i, found in zip(order[at:stop], self.scores([pages[i] for i in order[at:stop]])):
+                out[i] = found > 0.5
             at = stop
         return out
 
@@ -289,7 +314,11 @@ def trained() -> BlockLabeller:
 
 def main_texts(pages: list[str], model: BlockLabeller) -> list[str]:
     found = [blocks(p) for p in pages]
-    labels = model.label([vectors(f) if f else np.zeros((0, INPUT), np.float32) for f in found])
+    # Input rows are wide, so a long page's are made and read some thousand at a time.
+    labels = model.label([np.concatenate(
+        [np.zeros((2, 0, 4 * HIDDEN), np.float32),
+         *(model.read(vectors(f[at:at + READ_BLOCKS])) for at in range(0, len(f), READ_BLOCKS))], 1)
+        for f in found])
     return [" ".join(text for (text, _, _), keep in zip(f, k) if keep)
             for f, k in zip(found, labels)]
 

@@ -17,6 +17,21 @@ def test_blocks_of_broken_markup():
     assert [b[0] for b in mt.blocks("<script>never closed <p>no")] == []
 
 
+def test_formulas_stay_and_scripts_run_to_their_end_tag():
+    page = ("<p>Let <math><mi>x</mi><annotation encoding=tex>\\x</annotation></math> be <svg/>odd.</p>"
+            "<script src='x'/>var a = 1;</script><title-bar>Seen</title-bar>")
+    assert [b[0] for b in mt.blocks(page)] == ["Let x be odd.", "Seen"]
+
+
+def test_labelling_scores_equal_the_training_pass():
+    rnd = np.random.default_rng(3)
+    pages = [rnd.random((n, mt.INPUT)).astype(np.float32) for n in (1, 7, 4)]
+    model = mt.BlockLabeller()
+    want, _ = model.forward(*mt.padded(pages))
+    for row, found, page in zip(want, model.scores([model.read(p) for p in pages]), pages):
+        assert np.allclose(found, row[:len(page)], atol=1e-5)
+
+
 def test_gradients_match_differences():
     rnd = np.random.default_rng(0)
     pages = rnd.random((3, 5, mt.INPUT)).astype(np.float32)
@@ -43,7 +58,8 @@ def test_gradients_match_differences():
 def test_held_out_layouts():
     rnd = random.Random(12345)
     made = [m for m in (mt.labelled_page(rnd) for _ in range(300)) if len(m[1])]
-    found = mt.trained().label([m[0] for m in made])
+    model = mt.trained()
+    found = model.label([model.read(m[0]) for m in made])
     assert np.concatenate([f == (m[1] > 0) for f, m in zip(found, made)]).mean() > 0.98
 
 
