@@ -3,8 +3,8 @@
 A token file set is two Parquet tables below one folder, so any store that Spark can
 write holds it:
 
-* ``codebook``: one row per token id with its code length (at most 16 bits). Codes are
-  canonical: they follow from the lengths alone, shorter codes first, then by id.
+* ``codebook``: one row per token id with its code length (at most 16 bits, or a
+  few more where the corpus uses over 65,536 ids). Codes are canonical: they follow from the lengths alone, shorter codes first, then by id.
 * ``blocks``: the documents in ascending id order, cut into blocks of whole documents.
   A block has its part and place, the ids and token counts of its documents, the number
   of tokens before it in its part, the code bits, and the bit offset of every 128th
@@ -185,9 +185,12 @@ def count_ids(tokens: DataFrame, width: str = "<u4") -> DataFrame:
 
 
 def code_lengths(counts: list[int], limit: int = MAX_CODE_BITS) -> list[int]:
-    """Best code lengths of at most ``limit`` bits, by merging packages of coins."""
+    """Best code lengths of at most ``limit`` bits, by merging packages of coins.
+
+    Where so many ids do not fit the limit, it is two bits more than equal codes need.
+    """
     if len(counts) > 1 << limit:
-        raise ValueError(f"{len(counts)} ids do not fit codes of {limit} bits")
+        limit = (len(counts) - 1).bit_length() + 2
     if len(counts) < 2:
         return [1] * len(counts)
     order = np.argsort(np.array(counts, np.int64), kind="stable")
@@ -210,32 +213,46 @@ def code_lengths(counts: list[int], limit: int = MAX_CODE_BITS) -> list[int]:
     return out.tolist()
 
 
+def code_width(lengths: np.ndarray) -> int:
+    """Bits that hold every code of these lengths."""
+    return int(lengths.max(initial=MAX_CODE_BITS))
+
+
 def canonical_codes(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in code order and, for each, the code aligned to 16 bits."""
+    """Positions in code order and, for each, the code aligned to the code width."""
     order = np.lexsort((ids, lengths))
-    steps = np.int64(1) << (MAX_CODE_BITS - lengths[order])
+    steps = np.int64(1) << (code_width(lengths) - lengths[order])
     return order, np.cumsum(steps) - steps
 
 
+def words_of_code(width: int) -> int:
+    """16-bit words that hold a code of ``width`` bits wherever in the first it begins."""
+    return (width + 30) // 16
+
+
 def pack(ids: np.ndarray, code: np.ndarray, length: np.ndarray) -> tuple[bytes, np.ndarray]:
     """The code bits of ``ids`` and the bit offset of every stretch."""
+    width = code_width(length)
+    span = words_of_code(width)
     bits = length[ids]
     ends = np.cumsum(bits)
     starts = ends - bits
     word = starts >> 4
-    value = code[ids] << (16 - (starts & 15))  # two 16-bit words hold any code
-    size = int(ends[-1] >> 4) + 2 if len(ids) else 0
+    value = code[ids] << (16 * span - width - (starts & 15))
+    size = int(ends[-1] >> 4) + span if len(ids) else 0
     # Codes do not overlap, so adding them is the same as or-ing them.
-    high = np.bincount(word, value >> 16, size)
-    low = np.bincount(word + 1, value & 0xFFFF, size)
-    return (high + low).astype(">u2").tobytes(), starts[::STRETCH]
+    total = np.zeros(size)
+    for place in range(span):
+        total += np.bincount(word + place, (value >> 16 * (span - 1 - place)) & 0xFFFF, size)
+    return total.astype(">u2").tobytes(), starts[::STRETCH]
 
 
 def decoding_table(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For every 16 bits, the id whose code they begin with, and below it the code's length."""
+    """The id whose code any bits of the code width begin with, and below it the code's length."""
     order, _ = canonical_codes(ids, lengths)
-    table = np.ones(1 << MAX_CODE_BITS, np.int64)
-    entries = np.repeat((ids[order] << 5) | lengths[order], 1 << (MAX_CODE_BITS - lengths[order]))
+    width = code_width(lengths)
+    table = np.ones(1 << width, np.int64)
+    entries = np.repeat((ids[order] << 5) | lengths[order], 1 << (width - lengths[order]))
     table[:len(entries)] = entries
     return table
 
@@ -243,11 +260,17 @@ def decoding_table(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 def unpack(data: bytes, offsets: np.ndarray, count: int, table: np.ndarray) -> np.ndarray:
     """The ids of a block; every stretch decodes in step with the others."""
     out = np.empty((STRETCH, len(offsets)), np.uint32)
-    words = np.append(np.frombuffer(data, ">u2").astype(np.int64), np.zeros(STRETCH + 2, np.int64))
-    pairs = (words[:-1] << 16) | words[1:]
+    width = len(table).bit_length() - 1
+    span = words_of_code(width)
+    # Past the end, places read zeros for up to a stretch of the longest codes.
+    words = np.append(np.frombuffer(data, ">u2").astype(np.int64),
+                      np.zeros(STRETCH * width // 16 + span, np.int64))
+    spans = words[:len(words) - span + 1]
+    for place in range(1, span):
+        spans = (spans << 16) | words[place:len(words) - span + 1 + place]
     at = np.array(offsets, np.int64)
     for step in range(STRETCH):
-        entry = table[(pairs[at >> 4] >> (16 - (at & 15))) & 0xFFFF]
+        entry = table[(spans[at >> 4] >> (16 * span - width - (at & 15))) & (len(table) - 1)]
         out[step] = entry >> 5
         at += entry & 31
     return out.T.reshape(-1)[:count]
@@ -257,7 +280,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write the token file set to ``path``.
 
-    ``path`` must not exist. Null and empty texts hold only the end id, or nothing
+    ``path`` must not exist. Ids are whole numbers; text ids must hold one. Null and empty texts hold only the end id, or nothing
     without one. Repeated ids are written one after another; rows without an id come
     first. An empty table gives an empty file set. Other columns are not read.
     """

@@ -38,6 +38,20 @@ def test_code_lengths_are_best_and_limited():
     assert tf.code_lengths([]) == [] and tf.code_lengths([7]) == [1]
 
 
+def test_large_vocabularies_get_longer_codes():
+    rnd = np.random.default_rng(5)
+    ids = np.arange(200_000) * 3
+    counts = (1e6 / (1 + ids)).astype(np.int64) + 1
+    lengths = np.array(tf.code_lengths(counts.tolist()))
+    assert 16 < lengths.max() <= 20 and np.sum(2.0 ** -lengths) == 1
+    order, codes = tf.canonical_codes(ids, lengths)
+    code, length = np.zeros(ids[-1] + 1, np.int64), np.zeros(ids[-1] + 1, np.int64)
+    code[ids[order]], length[ids] = codes, lengths
+    text = rnd.permutation(np.append(ids, np.zeros(9999, np.int64)))
+    data, offsets = tf.pack(text, code, length)
+    assert np.array_equal(tf.unpack(data, offsets, len(text), tf.decoding_table(ids, lengths)), text)
+
+
 @pytest.mark.parametrize("name", [WORD, BYTE])
 def test_ids_equal_the_tokenizer(name):
     texts = ["Hello, world.", "", "a  b\n\nc\t", "Ünïcode. ΣΑΣ, x.y, 'tis <|endoftext|> 12,5.", ".", ", ,",
