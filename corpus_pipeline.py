@@ -14,8 +14,9 @@ from jobtide.session import stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents whose text is in a language."""
-    return language.keep_identified(docs, language.fit(docs.where(~language.held_out("doc_id"))))
+    """Keep the documents whose text is in a language, with the language found as ``lang``."""
+    model = language.fit(docs.where(~language.held_out("doc_id")))
+    return language.keep_identified(docs, model, lang_col="lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -251,19 +251,24 @@ def held_out(id_col: str = "doc_id") -> F.Column:
     return F.crc32(F.col(id_col).cast("string")) % 5 == 0
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+                    lang_col: str | None = None) -> DataFrame:
     """The rows of ``docs`` whose text is in a language; ``und`` texts go.
 
-    The rows pass through with all their columns, whatever their names.
+    The rows pass through with all their columns, whatever their names. If ``lang_col``
+    names one of them, it holds the language found.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
+    lang_place = docs.columns.index(lang_col) if lang_col else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 found = shared.value.predict([t or "" for t in part.column(place).to_pylist()])
+                if lang_place is not None:
+                    part = part.set_column(lang_place, lang_col, pa.array([f[0] for f in found], pa.string()))
                 yield part.filter(pa.array([f[0] != UNDETERMINED for f in found]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -116,11 +116,16 @@ def take_mix(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0,
              source_col: str = "source") -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them.
 
-    Ids must name one row; rows with equal ids get the copies of all of them together.
+    Rows with equal ids and sources share their copies as evenly as whole copies allow.
     """
+    columns = docs.columns
     copies = (mix_sources(docs, weights, seed, id_col, text_col, source_col)
-              .where(F.col("copies") > 0)
-              .select(F.col("doc_id").alias("_mixed_id"),
-                      F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")))
-    same = docs[id_col].eqNullSafe(copies["_mixed_id"])
-    return docs.join(copies, same).select(*(docs[c] for c in docs.columns))
+              .groupBy(F.xxhash64("doc_id", "source").alias("_key"))
+              .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
+              .where(F.col("_copies") > 0))
+    place = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64(text_col)))
+    own = F.floor((F.col("_copies") + F.col("_rows") - place) / F.col("_rows")).cast("int")
+    return (docs.withColumn("_key", F.xxhash64(id_col, source_col)).join(copies, "_key")
+            .withColumn("_own", own).where(F.col("_own") > 0)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_own"))))
+            .select(*columns))

@@ -60,6 +60,16 @@ def test_taken_rows_keep_their_columns(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == copies
 
 
+def test_repeated_rows_get_their_own_copies(spark):
+    docs = spark.createDataFrame([(1, "a b", "x")] * 2 + [(None, "c d", "x")] * 3 + [(2, "e " * 99, "y")],
+                                 "doc_id long, text string, source string")
+    mixed = Counter(r.doc_id for r in mixing.take_mix(docs).collect())
+    want = Counter()
+    for r in mixing.mix_sources(docs).collect():
+        want[r.doc_id] += r.copies
+    assert mixed == want and mixed[1] == 6 and mixed[None] == 9
+
+
 def test_given_weights_and_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, "a", "x"), (2, "c", "y"),
                                   (3, "d e", "z")], "doc_id long, text string, source string")
