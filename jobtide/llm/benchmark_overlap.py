@@ -1,7 +1,8 @@
 """Documents that hold test items of a benchmark, found by greedy string tiling.
 
-A tile is a run of at least five words that a document shares with a test item. The
-longest tiles are marked first and never overlap; the share of the item's words that
+A tile is a run of at least five words that a document shares with a test item; an item
+of three or four words is a tile only as a whole. In scripts that put no blanks between words
+each character is a word. The longest tiles are marked first and never overlap; the share of the item's words that
 they cover tells how much of it leaked, also when its passages were reordered.
 
 Tiles consist of shared five-word seeds, so only words of a document that lie in a seed of
@@ -22,35 +23,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED_WORDS = 5
+LEAST_WORDS = 3
 COVERAGE = 0.5
 FILTER_BITS = 24
 WORDS = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+WORDS_OR_CHARACTERS = re.compile(rf"[^\W{UNSPACED}]+|(?=\w)[{UNSPACED}]")
 PRIME = (1 << 61) - 1
 BASE = 1_000_003
 MEMO_WORDS = 1_000_000
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-case words of a text."""
+    text = text.lower()
+    mixed = not text.isascii() and HAS_UNSPACED.search(text)
+    return (WORDS_OR_CHARACTERS if mixed else WORDS).findall(text)
+
+
 class Seeds:
-    """Hashes of all runs of five words of a text."""
+    """Hashes of the runs of words of a text."""
 
     def __init__(self) -> None:
         self.known: dict[str, int] = {}
 
-    def of(self, text: str) -> tuple[list[str], np.ndarray]:
-        words = WORDS.findall(text.lower())
-        if len(words) < SEED_WORDS:
-            return words, np.empty(0, np.uint64)
+    def of_words(self, words: list[str]) -> np.ndarray:
         if len(self.known) > MEMO_WORDS:
             self.known.clear()
         known = self.known
         for word in set(words).difference(known):
             known[word] = xxhash.xxh64_intdigest(word)
-        each = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        seeds = np.zeros(len(words) - SEED_WORDS + 1, np.uint64)
-        for i in range(SEED_WORDS):
+        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+    @staticmethod
+    def of_runs(each: np.ndarray, size: int) -> np.ndarray:
+        """One hash for every run of ``size`` words, from the hashes of the words."""
+        seeds = np.zeros(max(len(each) - size + 1, 0), np.uint64)
+        for i in range(size):
             seeds = (seeds ^ each[i:i + len(seeds)]) * np.uint64(0x9E3779B97F4A7C15)
             seeds ^= seeds >> np.uint64(29)
-        return words, seeds
+        return seeds
 
 
 def slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,18 +74,25 @@ def slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def item_seeds(benchmark: DataFrame) -> DataFrame:
-    """``(seed, item_id)`` of ``(item_id, item)``."""
+    """``(seed, item_id, words)`` of ``(item_id, item)``; a seed has five words, or all of a
+    shorter item."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = Seeds()
         for batch in batches:
-            found = [np.unique(seeds.of(t.as_py())[1]) for t in batch.column(1)]
-            rows = np.repeat(np.arange(len(found)), list(map(len, found)))
+            items = [words_of(t.as_py()) for t in batch.column(1)]
+            sizes = [min(len(words), SEED_WORDS) for words in items]
+            found = [np.unique(seeds.of_runs(seeds.of_words(words), size))
+                     if size >= LEAST_WORDS else np.empty(0, np.uint64)
+                     for words, size in zip(items, sizes)]
+            each = list(map(len, found))
+            rows = np.repeat(np.arange(len(found)), each)
             hashes = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), batch.column(0).take(pa.array(rows))],
-                                             ["seed", "item_id"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes), batch.column(0).take(pa.array(rows)),
+                 pa.array(np.repeat(sizes, each), pa.int32())], ["seed", "item_id", "words"])
 
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.mapInArrow(run, f"seed long, item_id {kind}")
+    return benchmark.mapInArrow(run, f"seed long, item_id {kind}, words int")
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -89,8 +110,11 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return table
 
 
-def seeded_runs(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """``(doc_id, run, seeds)``: the runs of words that seeds cover, from ``(doc_id, text)``."""
+def seeded_runs(docs: DataFrame, table: np.ndarray, sizes: list[int]) -> DataFrame:
+    """``(doc_id, run, seeds)``: the runs of words that seeds cover, from ``(doc_id, text)``.
+
+    ``sizes`` lists how many words the seeds have.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(table))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,15 +122,18 @@ def seeded_runs(docs: DataFrame, table: np.ndarray) -> DataFrame:
         for batch in batches:
             rows, runs, hashes = [], [], []
             for row, text in enumerate(batch.column(1)):
-                words, found = seeds.of(text.as_py())
-                one, two = slots(found)
-                hits = np.flatnonzero(table[one] & table[two])
-                if not len(hits):
-                    continue
-                for part in np.split(hits, np.flatnonzero(np.diff(hits) > SEED_WORDS) + 1):
-                    rows.append(row)
-                    runs.append(" ".join(words[part[0]:part[-1] + SEED_WORDS]))
-                    hashes.append(np.unique(found[part]).view(np.int64).tolist())
+                words = words_of(text.as_py())
+                each = seeds.of_words(words)
+                for size in sizes:
+                    found = seeds.of_runs(each, size)
+                    one, two = slots(found)
+                    hits = np.flatnonzero(table[one] & table[two])
+                    if not len(hits):
+                        continue
+                    for part in np.split(hits, np.flatnonzero(np.diff(hits) > size) + 1):
+                        rows.append(row)
+                        runs.append(" ".join(words[part[0]:part[-1] + size]))
+                        hashes.append(np.unique(found[part]).view(np.int64).tolist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(runs, pa.string()),
                  pa.array(hashes, pa.list_(pa.int64()))], ["doc_id", "run", "seeds"])
@@ -169,15 +196,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     """``(doc_id, item_id, coverage)`` where a document holds enough of a test item.
 
     Letter case and punctuation do not count. Rows of one table with equal ids count as
-    one text in parts. Null ids, null texts and items of fewer than five words match
-    nothing. Other columns are not read.
+    one text in parts. Null ids, null texts and items of one or two words, which ordinary
+    texts hold too, match nothing. Other columns are not read.
     """
     items = (benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item"))
              .where(F.col("item_id").isNotNull() & F.col("item").isNotNull()))
     texts = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
              .where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()))
     seeds = item_seeds(items)
-    runs = seeded_runs(texts, seed_filter(seeds))
+    sizes = [r.words for r in seeds.select("words").distinct().collect()]  # three at most
+    runs = seeded_runs(texts, seed_filter(seeds), sizes)
     shared = (runs.select("doc_id", "run", F.explode("seeds").alias("seed")).join(seeds, "seed")
               .groupBy("doc_id", "item_id").agg(F.collect_set("run").alias("runs")))
     whole = items.groupBy("item_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -187,8 +215,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, coverage: float = C
             shares = []
             for texts_of, found in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 parts = [r.split(" ") for r in found]
-                each = [WORDS.findall(i.lower()) for i in texts_of]
-                covered = sum(size for item in each for _, size in tiles(item, parts))
+                each = [words_of(i) for i in texts_of]
+                covered = sum(size for item in each if len(item) >= LEAST_WORDS
+                              for _, size in tiles(item, parts, min(SEED_WORDS, len(item))))
                 shares.append(covered / sum(map(len, each)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(shares, pa.float64())],
                                              ["doc_id", "item_id", "coverage"])

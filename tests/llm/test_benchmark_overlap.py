@@ -65,3 +65,13 @@ def test_leaked_items_are_found(spark):
     assert kept.columns == docs.columns and kept.count() == 123 - len(want)
     assert bo.benchmark_overlap(docs.limit(0), tests).collect() == []
     assert bo.benchmark_overlap(docs, tests.limit(0)).collect() == []
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    items = spark.createDataFrame([(1, "Name three rivers"), (2, "水的沸点是多少度?"), (3, "Why"), (4, "in 1848 he left")],
+                                  "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Please name three rivers, said the teacher."), (2, "问题: 水的沸点是多少度? 一百"),
+                                  (3, "Why name three long rivers"), (4, "In 1848, he left."), (5, "水"), (6, "")],
+                                 "doc_id long, text string")
+    found = bo.benchmark_overlap(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.coverage) for r in found} == {(1, 1, 1.0), (2, 2, 1.0), (4, 4, 1.0)}
