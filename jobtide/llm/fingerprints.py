@@ -76,6 +76,9 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIU
 
     Both tables have a column ``fp``. A null matches nothing. The result has a pair for
     every match, so pass the fingerprints asked about, not the whole corpus, as queries.
+
+    The join is always a sort-merge join: Spark's size estimate leaves out that every
+    fingerprint has twenty keys, so it would send a whole large index to each machine.
     """
     if not 0 <= radius <= RADIUS:
         raise ValueError(f"radius must be 0 to {RADIUS}")
@@ -83,7 +86,7 @@ def near_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIU
              .select("query", block_keys("query").alias("key")))
     index = prints.select("fp").distinct().select("fp", block_keys("fp").alias("key"))
     apart = F.bit_count(F.col("query").bitwiseXOR(F.col("fp")))
-    return asked.join(index, "key").where(apart <= radius).select("query", "fp").distinct()
+    return asked.join(index.hint("merge"), "key").where(apart <= radius).select("query", "fp").distinct()
 
 
 def count_near(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:

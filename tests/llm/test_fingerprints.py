@@ -41,3 +41,11 @@ def test_search_finds_all_within_the_radius(spark):
         assert {tuple(r) for r in fp.near_fingerprints(asked, prints, radius).collect()} == want
     near = {r.fp: r.n_near for r in fp.count_near(asked, prints).collect()}
     assert near[signed(values[1])] == sum((values[1] ^ v).bit_count() <= 3 for v in values)
+
+
+def test_search_does_not_broadcast_the_index(spark):
+    prints = spark.range(1000).selectExpr("xxhash64(id) AS fp")
+    found = fp.near_fingerprints(prints.limit(10), prints)
+    assert len(found.collect()) == 10
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "Broadcast" not in plan
